@@ -35,7 +35,9 @@ from daybook.policy import (
     InterestPolicy,
 )
 
-ZERO = F.lit(0).cast("decimal(18,4)")
+def zero():
+    """A decimal(18,4) zero, the default of every balance."""
+    return F.lit(0).cast("decimal(18,4)")
 
 
 def _signed(policy: InterestPolicy):
@@ -131,8 +133,8 @@ def balance_spans(daily: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return daily.select(
         "user_id",
         F.col("date").alias("active_day"),
-        F.coalesce(F.sum("net").over(upto), ZERO).alias("closing"),
-        F.coalesce(F.sum("net").over(before), ZERO).alias("opening"),
+        F.coalesce(F.sum("net").over(upto), zero()).alias("closing"),
+        F.coalesce(F.sum("net").over(before), zero()).alias("opening"),
         F.sum("net").over(upto).alias("closing_or_null"),
         F.lag("date").over(w).alias("prev_day"),
         F.lead("date").over(w).alias("next_day"),
@@ -164,8 +166,8 @@ def expand_spans(spans: DataFrame, bounds: DataFrame, carry: tuple[str, ...] = (
     )
     return s.select(
         "user_id", "date", "active_day",
-        F.when(t >= d, F.col("closing")).otherwise(ZERO).alias("eod"),
-        F.when(t > d, F.col("closing")).when(t == d, F.col("opening")).otherwise(ZERO).alias("sod"),
+        F.when(t >= d, F.col("closing")).otherwise(zero()).alias("eod"),
+        F.when(t > d, F.col("closing")).when(t == d, F.col("opening")).otherwise(zero()).alias("sod"),
         F.coalesce(moved_prev, F.lit(False)).alias("moved_prev_day"),
         (t == d).alias("is_active"),
         "closing_or_null",
@@ -199,7 +201,7 @@ def eod_balances(ledger: DataFrame, rates: DataFrame | None = None, bounds: Data
     p = _panel(ledger, rates, bounds, policy)
     return p.select(
         "user_id", "date",
-        money(F.when(F.col("user_id").isNotNull(), F.col("eod")).otherwise(ZERO)).alias("eod_balance"),
+        money(F.when(F.col("user_id").isNotNull(), F.col("eod")).otherwise(zero())).alias("eod_balance"),
     )
 
 
@@ -217,7 +219,7 @@ def sod_balances(ledger: DataFrame, rates: DataFrame | None = None, bounds: Data
     p = _panel(ledger, rates, bounds, policy)
     return p.select(
         "user_id", F.col("date").alias("interest_date"),
-        money(F.when(F.col("user_id").isNotNull(), F.col("sod")).otherwise(ZERO)).alias("balance_sod"),
+        money(F.when(F.col("user_id").isNotNull(), F.col("sod")).otherwise(zero())).alias("balance_sod"),
     )
 
 
@@ -228,7 +230,7 @@ def previous_day_activity(ledger: DataFrame, rates: DataFrame | None = None, bou
     known = F.col("user_id").isNotNull()
     return p.select(
         "user_id", F.col("date").alias("interest_date"),
-        money(F.when(known, F.col("sod")).otherwise(ZERO)).alias("balance_sod"),
+        money(F.when(known, F.col("sod")).otherwise(zero())).alias("balance_sod"),
         (known & F.col("moved_prev_day")).alias("had_transactions_on_prev_day"),
     )
 
@@ -257,7 +259,7 @@ def balances_as_of(ledger: DataFrame, instant=None, policy: InterestPolicy = DEF
         cond = F.col("timestamp") <= F.lit(str(instant)).cast("timestamp_ntz")
     signed = _signed(policy)
     return known.groupBy("user_id").agg(
-        money(F.coalesce(F.sum(F.when(cond, signed)), ZERO)).alias("balance"),
+        money(F.coalesce(F.sum(F.when(cond, signed)), zero())).alias("balance"),
         F.count(F.when(cond, F.lit(1))).alias("transactions"),
         F.max(F.when(cond, F.col("timestamp"))).alias("last_timestamp"),
     )

@@ -12,15 +12,17 @@ measured size is under the broadcast threshold and sort-merges otherwise.
 
 from __future__ import annotations
 
+import sys
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.money import end_of_day, interest_amount, money
 from daybook.operators.balances import (
-    ZERO,
+    zero,
     balance_spans,
     daily_movements,
     expand_spans,
@@ -50,9 +52,9 @@ def eligibility(ledger: DataFrame, rates: DataFrame, bounds: DataFrame | None =
     spans, bounds = _spans_and_bounds(ledger, rates, bounds, policy)
     p = expand_spans(spans, bounds)
     known = F.col("user_id").isNotNull()
-    sod = F.when(known, F.col("sod")).otherwise(ZERO)
+    sod = F.when(known, F.col("sod")).otherwise(zero())
     moved = known & F.col("moved_prev_day")
-    principal = F.when((sod > _threshold(policy)) & ~moved, sod).otherwise(ZERO)
+    principal = F.when((sod > _threshold(policy)) & ~moved, sod).otherwise(zero())
     return p.select(
         "user_id", F.col("date").alias("interest_date"),
         money(principal).alias("eligible_principal"),
@@ -131,7 +133,7 @@ def min_balance_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame
         bounds = processing_bounds(daily, rates)
     hist = wallet_history(ledger, policy).where(F.col("user_id").isNotNull())
     day_low = hist.groupBy("user_id", F.col("transaction_date").alias("date")).agg(
-        F.min(F.coalesce(F.col("balance_after_transaction"), ZERO)).alias("day_low")
+        F.min(F.coalesce(F.col("balance_after_transaction"), zero())).alias("day_low")
     )
     known = daily.where(F.col("user_id").isNotNull()).join(day_low, ["user_id", "date"], "inner")
     spans = balance_spans(known, carry=("day_low",))
@@ -149,7 +151,7 @@ def min_balance_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame
         .when(t > d, F.col("closing"))
         .when((t == d) & (F.col("prev_day") == F.date_sub(d, 1)), F.col("prev_low"))
         .when(t == d, F.col("opening"))
-        .otherwise(ZERO)
+        .otherwise(zero())
     )
     eligible = p.select("user_id", F.col("date").alias("interest_date"), money(principal).alias("eligible_principal"))
     eligible = eligible.where(F.col("eligible_principal") > _threshold(policy))
@@ -206,7 +208,7 @@ def _credited_run(threshold: Decimal, credit_is_movement: bool):
         return pd.DataFrame({
             "user_id": out_user, "interest_date": out_day, "eligible_principal": out_principal,
             "rate": out_rate, "interest_earned": out_interest,
-        })
+        }, dtype=object)
 
     return run
 
@@ -247,6 +249,8 @@ def credited_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame | N
     p = p.join(day_rates, "interest_date", "left")
     schema = ("user_id string, interest_date date, eligible_principal decimal(18,4), "
               "rate decimal(10,8), interest_earned decimal(18,4)")
+    # Ship the per-user step by value so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     fn = _credited_run(policy.threshold, credit_is_movement)
     return p.groupBy("user_id").applyInPandas(fn, schema)
 

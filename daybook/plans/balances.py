@@ -70,11 +70,15 @@ def forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filled.select("user_id", "date", "eod_balance")
 
 
+def eod_balances_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-of-day balance of every wallet on every day of the processing range."""
+    i = inputs(spark, tables_dir)
+    return bal.eod_balances(i.ledger, i.rates)
+
+
 def eod_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End-of-day balance of every wallet on every day; saved as table daily_eod_balances."""
-    i = inputs(spark, tables_dir)
-    df = bal.eod_balances(i.ledger, i.rates)
-    location = publish_table(df, output_root(spark), "daily_eod_balances")
+    location = publish_table(eod_balances_frame(spark, tables_dir), output_root(spark), "daily_eod_balances")
     return spark.read.parquet(location)
 
 
