@@ -30,6 +30,15 @@ class Inputs:
     def raw_ledger(self) -> DataFrame:
         return read_raw_ledger(self.spark, table_path(self.tables_dir, LEDGER_TABLE))
 
+    @property
+    def stored_raw_ledger(self) -> DataFrame:
+        """The raw ledger with the schema it was stored with (read from the files)."""
+        return read_raw_ledger(self.spark, table_path(self.tables_dir, LEDGER_TABLE), declared=False)
+
+    @property
+    def stored_raw_rates(self) -> DataFrame:
+        return read_raw_rates(self.spark, table_path(self.tables_dir, RATES_TABLE), declared=False)
+
     @property
     def ledger(self) -> DataFrame:
         return type_ledger(self.raw_ledger)

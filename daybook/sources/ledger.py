@@ -16,6 +16,9 @@ RAW_LEDGER_COLUMNS = ["txn_id", "user_id", "timestamp", "transaction_type", "amo
 LEDGER_COLUMNS = [
     "txn_id", "user_id", "timestamp", "transaction_type", "amount", "transaction_date", "loaded_at",
 ]
+# The raw ledger as stored: text fields as they arrived, bound by name.
+RAW_LEDGER_SCHEMA = ("txn_id bigint, user_id string, timestamp string, transaction_type string, amount string, "
+                     "loaded_at timestamp_ntz")
 # Columns a raw ledger must carry before the batch job may read it.
 REQUIRED_LEDGER_COLUMNS = ["user_id", "timestamp", "transaction_type", "amount"]
 
@@ -31,9 +34,14 @@ def spread_scan(df: DataFrame) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
-def read_raw_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The raw ledger table at ``path`` (Parquet), its columns bound by name."""
-    return spread_scan(select_raw_ledger(spark.read.parquet(path)))
+def read_raw_ledger(spark: SparkSession, path: str, declared: bool = True) -> DataFrame:
+    """The raw ledger table at ``path`` (Parquet), its columns bound by name.
+
+    With ``declared`` the reader is given the raw schema (Parquet binds it by column
+    name), so nothing is read until an action; otherwise the stored schema is used.
+    """
+    reader = spark.read.schema(RAW_LEDGER_SCHEMA) if declared else spark.read
+    return spread_scan(select_raw_ledger(reader.parquet(path)))
 
 
 def select_raw_ledger(df: DataFrame) -> DataFrame:

@@ -15,8 +15,12 @@ RATE_COLUMNS = ["date", "rate", "published_at"]
 REQUIRED_RATE_COLUMNS = ["date", "rate"]
 
 
-def read_raw_rates(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
+RAW_RATES_SCHEMA = "date string, rate string, published_at timestamp_ntz"
+
+
+def read_raw_rates(spark: SparkSession, path: str, declared: bool = True) -> DataFrame:
+    """The raw rate table at ``path`` (Parquet), bound by name; see ``read_raw_ledger``."""
+    df = (spark.read.schema(RAW_RATES_SCHEMA) if declared else spark.read).parquet(path)
     published = F.col("published_at") if "published_at" in df.columns else F.lit(None)
     return df.select(F.col("date"), F.col("rate"), published.alias("published_at"))
 
