@@ -175,39 +175,38 @@ def _round_interest(principal_units: int, rate_units: int) -> int:
 
 
 def _credited_run(threshold: Decimal, credit_is_movement: bool):
+    """The per-user day loop, on scaled integers (money in 1/10^4, rates in 1/10^8)."""
     thr = int(Decimal(threshold) * _SCALE_MONEY)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("interest_date")
-        out_user, out_day, out_principal, out_rate, out_interest = [], [], [], [], []
+        pdf = pdf.sort_values("day_num")
+        out_day, out_principal, out_rate, out_interest = [], [], [], []
         credited = 0
         paid_prev = False
         prev_day = None
-        for user, day, sod, moved, rates in zip(pdf["user_id"], pdf["interest_date"], pdf["sod"],
-                                                pdf["moved_prev_day"], pdf["rates"]):
-            if prev_day is not None and (day - prev_day).days != 1:
+        for day, sod, moved, rates in zip(pdf["day_num"].tolist(), pdf["sod_units"].tolist(),
+                                          pdf["moved_prev_day"].tolist(), pdf["rate_units"].tolist()):
+            if prev_day is not None and day - prev_day != 1:
                 paid_prev = False
             prev_day = day
-            principal = int(Decimal(sod) * _SCALE_MONEY) + credited
-            blocked = bool(moved) or (credit_is_movement and paid_prev)
+            principal = sod + credited
             paid_today = 0
-            if principal > thr and not blocked and rates is not None:
+            if principal > thr and not moved and not (credit_is_movement and paid_prev) and rates is not None:
                 for rate in rates:
                     if rate is None:
                         continue
-                    amount = _round_interest(principal, int(Decimal(rate) * _SCALE_RATE))
+                    amount = _round_interest(principal, int(rate))
                     if amount > 0:
-                        out_user.append(user)
                         out_day.append(day)
-                        out_principal.append(Decimal(principal) / _SCALE_MONEY)
-                        out_rate.append(Decimal(rate))
-                        out_interest.append(Decimal(amount) / _SCALE_MONEY)
+                        out_principal.append(principal)
+                        out_rate.append(int(rate))
+                        out_interest.append(amount)
                         paid_today += amount
             credited += paid_today
             paid_prev = paid_today > 0
         return pd.DataFrame({
-            "user_id": out_user, "interest_date": out_day, "eligible_principal": out_principal,
-            "rate": out_rate, "interest_earned": out_interest,
+            "user_id": [pdf["user_id"].iloc[0]] * len(out_day), "day_num": out_day,
+            "principal_units": out_principal, "rate_units": out_rate, "interest_units": out_interest,
         }, dtype=object)
 
     return run
@@ -240,19 +239,33 @@ def credited_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame | N
     spans = spans.where(F.col("user_id").isNotNull()).select(
         "*", F.min(first_eligible).over(Window.partitionBy("user_id")).alias("start_day")
     ).where(F.col("start_day").isNotNull())
+    epoch = F.lit("1970-01-01").cast("date")
     p = expand_spans(spans, bounds, carry=("start_day",)).where(F.col("date") >= F.col("start_day")).select(
-        "user_id", F.col("date").alias("interest_date"), "sod", "moved_prev_day"
+        "user_id", F.col("date").alias("interest_date"),
+        (F.col("sod") * _SCALE_MONEY).cast("bigint").alias("sod_units"), "moved_prev_day",
     )
+    # Rates of each day as integer units; the rate feed is calendar-sized and joined by day.
     day_rates = rates.where(F.col("date").isNotNull()).groupBy(F.col("date").alias("interest_date")).agg(
-        F.collect_list("rate").alias("rates")
+        F.collect_list(F.coalesce((F.col("rate") * _SCALE_RATE).cast("bigint"), F.lit(None))).alias("rate_units")
+    )
+    p = p.join(day_rates, "interest_date", "left").select(
+        "user_id", F.datediff("interest_date", epoch).alias("day_num"), "sod_units", "moved_prev_day", "rate_units"
     )
-    p = p.join(day_rates, "interest_date", "left")
-    schema = ("user_id string, interest_date date, eligible_principal decimal(18,4), "
-              "rate decimal(10,8), interest_earned decimal(18,4)")
+    schema = "user_id string, day_num int, principal_units bigint, rate_units bigint, interest_units bigint"
     # Ship the per-user step by value so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     fn = _credited_run(policy.threshold, credit_is_movement)
-    return p.groupBy("user_id").applyInPandas(fn, schema)
+    out = p.groupBy("user_id").applyInPandas(fn, schema)
+
+    def scaled(col, scale, typ):
+        return (F.col(col).cast("decimal(20,0)") / F.lit(scale)).cast(typ)
+
+    return out.select(
+        "user_id", F.date_add(epoch, F.col("day_num")).alias("interest_date"),
+        scaled("principal_units", _SCALE_MONEY, "decimal(18,4)").alias("eligible_principal"),
+        scaled("rate_units", _SCALE_RATE, "decimal(10,8)").alias("rate"),
+        scaled("interest_units", _SCALE_MONEY, "decimal(18,4)").alias("interest_earned"),
+    )
 
 
 def compounded_daily_interest(ledger, rates, bounds=None, policy: InterestPolicy = DEFAULT_POLICY) -> DataFrame:
