@@ -1,6 +1,6 @@
 """Data-quality checks over the ledger, the rate feed and the balance panel.
 
-Every check is an aggregation or a filter; none collects rows to the driver.
+Every check is an aggregation or a filter; none collects rows onto one machine.
 """
 
 from __future__ import annotations
