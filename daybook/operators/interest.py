@@ -248,7 +248,9 @@ def credited_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame | N
     day_rates = rates.where(F.col("date").isNotNull()).groupBy(F.col("date").alias("interest_date")).agg(
         F.collect_list(F.coalesce((F.col("rate") * _SCALE_RATE).cast("bigint"), F.lit(None))).alias("rate_units")
     )
-    p = p.join(day_rates, "interest_date", "left").select(
+    # Days blocked by movement or without a rate can never pay; the loop reads a gap in
+    # days as "nothing paid", so they are dropped before the per-user shuffle.
+    p = p.where(~F.col("moved_prev_day")).join(day_rates, "interest_date", "inner").select(
         "user_id", F.datediff("interest_date", epoch).alias("day_num"), "sod_units", "moved_prev_day", "rate_units"
     )
     schema = "user_id string, day_num int, principal_units bigint, rate_units bigint, interest_units bigint"
