@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.money import end_of_day, interest_amount, money
+from daybook.functions.money import end_of_day, interest_amount, money, signed_amount
 from daybook.operators.balances import (
     zero,
     balance_spans,
@@ -120,13 +120,39 @@ def eligible_without_rate(ledger: DataFrame, rates: DataFrame, policy: InterestP
 
 # --------------------------------------------------------------------------- minimum balance
 
+def _held_through_previous_day(daily: DataFrame, bounds: DataFrame, rates: DataFrame, policy: InterestPolicy,
+                               held_of, extra: tuple[str, ...]) -> DataFrame:
+    """Interest on the money held through the whole previous day; no movement rule.
+
+    ``daily`` has one row per (user, active day) with ``net``, ``moved`` and the
+    ``extra`` columns; ``held_of(opening)`` gives, for an active day, the money held
+    through all of it. On day t the principal is: the held money of t-1 when t-1 is
+    active, else the balance carried since the last active day (nothing moved).
+    """
+    spans = balance_spans(daily.where(F.col("user_id").isNotNull()), carry=extra)
+    held = held_of(F.col("opening"))
+    w = Window.partitionBy("user_id").orderBy("active_day")
+    spans = spans.select("*", held.alias("held"), F.lag(held).over(w).alias("prev_held"))
+    p = expand_spans(spans, bounds, carry=("prev_day", "closing", "opening", "held", "prev_held"))
+    t, d = F.col("date"), F.col("active_day")
+    principal = (
+        F.when(t == F.date_add(d, 1), F.col("held"))
+        .when(t > d, F.col("closing"))
+        .when((t == d) & (F.col("prev_day") == F.date_sub(d, 1)), F.col("prev_held"))
+        .when(t == d, F.col("opening"))
+        .otherwise(zero())
+    )
+    eligible = p.select("user_id", F.col("date").alias("interest_date"), money(principal).alias("eligible_principal"))
+    eligible = eligible.where(F.col("eligible_principal") > _threshold(policy))
+    return price_interest(eligible, rates)
+
+
 def min_balance_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame | None = None,
                          policy: InterestPolicy = DEFAULT_POLICY) -> DataFrame:
     """Interest on the lowest balance held through the whole previous day; no movement rule.
 
-    The low of day d is the lower of its opening balance and every running balance
-    of that day's rows. On day t the principal is: the low of t-1 when t-1 is
-    active, else the balance carried since the last active day.
+    The money held through day d is the lower of its opening balance and every
+    running balance of that day's rows (from the skew-safe history).
     """
     daily = daily_movements(ledger, policy)
     if bounds is None:
@@ -136,26 +162,31 @@ def min_balance_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame
         F.min(F.coalesce(F.col("balance_after_transaction"), zero())).alias("day_low")
     )
     known = daily.where(F.col("user_id").isNotNull()).join(day_low, ["user_id", "date"], "inner")
-    spans = balance_spans(known, carry=("day_low",))
+    return _held_through_previous_day(known, bounds, rates, policy,
+                                      lambda opening: F.least(opening, F.col("day_low")), ("day_low",))
 
-    w = Window.partitionBy("user_id").orderBy("active_day")
-    spans = spans.select(
-        "*",
-        F.least(F.col("opening"), F.col("day_low")).alias("low"),
-        F.lag(F.least(F.col("opening"), F.col("day_low"))).over(w).alias("prev_low"),
-    )
-    p = expand_spans(spans, bounds, carry=("prev_day", "closing", "opening", "low", "prev_low"))
-    t, d = F.col("date"), F.col("active_day")
-    principal = (
-        F.when(t == F.date_add(d, 1), F.col("low"))
-        .when(t > d, F.col("closing"))
-        .when((t == d) & (F.col("prev_day") == F.date_sub(d, 1)), F.col("prev_low"))
-        .when(t == d, F.col("opening"))
-        .otherwise(zero())
+
+def parcel_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame | None = None,
+                    policy: InterestPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Interest only on money parcels held unmoved for a whole day; deposits never disqualify older money.
+
+    Money leaves a wallet first in, first out. The parcels that earn on day D are
+    those already in the wallet when D-1 began and not taken out during D-1: the
+    opening balance of D-1 less that day's outflows, never below 0. Money that
+    arrived on D-1 has not been held a whole day and does not earn yet. The
+    principal must exceed the threshold, as in the daily rule; there is no other
+    movement rule. Outflows are the rows whose signed amount is negative.
+    """
+    change = signed_amount("transaction_type", "amount", policy.debit_type)
+    daily = ledger.groupBy("user_id", F.col("transaction_date").alias("date")).agg(
+        F.sum(change).alias("net"),
+        F.max(F.lit(True)).alias("moved"),
+        F.coalesce(F.sum(F.when(change < 0, -change)), zero()).alias("outflow"),
     )
-    eligible = p.select("user_id", F.col("date").alias("interest_date"), money(principal).alias("eligible_principal"))
-    eligible = eligible.where(F.col("eligible_principal") > _threshold(policy))
-    return price_interest(eligible, rates)
+    if bounds is None:
+        bounds = processing_bounds(daily, rates)
+    return _held_through_previous_day(daily, bounds, rates, policy,
+                                      lambda opening: F.greatest(opening - F.col("outflow"), zero()), ("outflow",))
 
 
 # --------------------------------------------------------------------------- path-dependent runs

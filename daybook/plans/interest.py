@@ -56,6 +56,12 @@ def min_balance_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intr.min_balance_interest(i.ledger, i.rates)
 
 
+def parcel_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily interest on money held a whole day, first in first out."""
+    i = inputs(spark, tables_dir)
+    return intr.parcel_interest(i.ledger, i.rates)
+
+
 def compounded_daily_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily interest compounding within the run."""
     i = inputs(spark, tables_dir)

@@ -16,6 +16,40 @@ def _days(first, last):
         d += dt.timedelta(days=1)
 
 
+def parcel_model(ledger, rates, threshold=Decimal("100")):
+    """Interest on money held all of the previous day, money leaving first in first out."""
+    days = [t.date() for _, t, _, _ in ledger] + [d for d, _ in rates if d is not None]
+    if not days:
+        return []
+    first, last = min(days), max(days)
+    net, outflow = defaultdict(Decimal), defaultdict(Decimal)
+    for u, t, k, a in ledger:
+        change = (-a if k == "withdrawal" else a) if a is not None else Decimal(0)
+        net[(u, t.date())] += change
+        if change < 0:
+            outflow[(u, t.date())] -= change
+    day_rates = defaultdict(list)
+    for d, r in rates:
+        if d is not None:
+            day_rates[d].append(r)
+    out = []
+    for u in {u for u, _, _, _ in ledger if u is not None}:
+        eod_before_prev, eod_prev, prev = Decimal(0), Decimal(0), None
+        for d in _days(first, last):
+            if prev is not None:
+                held = max(eod_before_prev - outflow[(u, prev)], Decimal(0))
+                if held > threshold:
+                    for r in day_rates[d]:
+                        if r is None:
+                            continue
+                        amt = (held * r).quantize(Q4, rounding=ROUND_HALF_UP)
+                        if amt > 0:
+                            out.append((u, d, held, r, amt))
+            eod_before_prev, eod_prev = eod_prev, eod_prev + net[(u, d)]
+            prev = d
+    return out
+
+
 def model(ledger, rates, threshold=Decimal("100"), movement="any", compound=False, credit_moves=False):
     """ledger: (user, datetime, type, Decimal|None); rates: (date|None, Decimal|None).
 

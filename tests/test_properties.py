@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from daybook.operators import balances as bal
 from daybook.operators import interest as intr
 from daybook.policy import DEFAULT_POLICY, MOVEMENT_EXCEPT_PAYOUTS, MOVEMENT_WITHDRAWALS
-from tests.brute import model
+from tests.brute import model, parcel_model
 from tests.samples import frames
 
 BASE = dt.datetime(2024, 2, 25)
@@ -76,6 +76,15 @@ def test_credited_runs_match_model(spark, ledger_rows, rate_rows, credit_moves):
     assert got == Counter(interest)
 
 
+@SETTINGS
+@given(rows, rates)
+def test_parcel_interest_matches_model(spark, ledger_rows, rate_rows):
+    ledger, typed_rates, brute_ledger, brute_rates = _inputs(spark, ledger_rows, rate_rows)
+    got = Counter((r.user_id, r.interest_date, r.eligible_principal, r.rate, r.interest_earned)
+                  for r in intr.parcel_interest(ledger, typed_rates).collect())
+    assert got == Counter(parcel_model(brute_ledger, brute_rates))
+
+
 @SETTINGS
 @given(rows)
 def test_history_is_partitioning_independent(spark, ledger_rows):
