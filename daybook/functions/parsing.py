@@ -1,8 +1,11 @@
 """Column expressions that type the raw ledger and rate text.
 
-All of them are built-in Spark expressions (regex, lpad-by-regex and ``try_cast``),
+All of them are built-in Spark expressions (one anchored regex and ``try_cast``),
 so they stay inside whole-stage codegen and never raise under ANSI mode: text that
-cannot be read becomes NULL.
+cannot be read becomes NULL. The regex keeps only the leading date-time (or date)
+so trailing fractions, zone suffixes and free text are ignored; Spark's string to
+timestamp/date cast itself accepts 1- or 2-digit fields and rejects impossible
+dates and times.
 """
 
 from __future__ import annotations
@@ -16,16 +19,14 @@ from daybook.policy import MONEY_TYPE, RATE_TYPE
 EVENT_TIME_PREFIX = r"^\s*(\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2})"
 # A calendar day at the start of the text: 4-digit year, 1 or 2 digit month and day.
 DAY_PREFIX = r"^\s*(\d{4}-\d{1,2}-\d{1,2})"
-# A lone digit that is not part of a longer number; it gets a leading zero.
-LONE_DIGIT = r"(?<!\d)(\d)(?!\d)"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _padded_prefix(text: Column, prefix: str) -> Column:
-    return F.regexp_replace(F.regexp_extract(text, prefix, 1), LONE_DIGIT, "0$1")
+def _prefix(text: Column, prefix: str) -> Column:
+    return F.regexp_extract(text, prefix, 1)
 
 
 def parse_event_time(text) -> Column:
@@ -35,12 +36,12 @@ def parse_event_time(text) -> Column:
     the seconds (fractions, zone suffixes, free text) is ignored. Impossible
     dates and times, a 'T' separator, a date alone or day-first text give NULL.
     """
-    return _padded_prefix(_col(text), EVENT_TIME_PREFIX).try_cast("timestamp_ntz")
+    return _prefix(_col(text), EVENT_TIME_PREFIX).try_cast("timestamp_ntz")
 
 
 def parse_day(text) -> Column:
     """Day text -> date. Later text is ignored; impossible or day-first days give NULL."""
-    return _padded_prefix(_col(text), DAY_PREFIX).try_cast("date")
+    return _prefix(_col(text), DAY_PREFIX).try_cast("date")
 
 
 def parse_amount(text) -> Column:

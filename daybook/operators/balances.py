@@ -50,28 +50,32 @@ def bucketed_running_sums(rows: DataFrame, order: list[str], values: list[str],
                           time_col: str = "timestamp") -> DataFrame:
     """Running sums of ``values`` per user_id in (time bucket, ``order``) order, without hot tasks.
 
-    Rows are split into (user_id, date_trunc(bucket, time_col)) groups. Bucket totals
-    (a map-side combined aggregation) and one small window per user over them give
-    each bucket's opening sums; one marker row per bucket carries them, sorted ahead
-    of the bucket's rows, so a single running sum per (user, bucket) finishes the job
-    without joining rows back. ``order`` must sort rows within a bucket and agree with
-    ``time_col``. Adds ``run_<value>`` columns; NULL values add nothing (a running sum is
-    NULL while every value so far is NULL).
+    Rows are shuffled once, by (user, date_trunc(bucket, time_col)), and summed in
+    order within each bucket. Bucket totals are aggregated on that same
+    partitioning (no second shuffle, no second scan); one small window per user
+    over the totals gives each bucket's opening sums, which are joined back on the
+    bucket key. The key is ``struct(user_id)`` so that the NULL user is one group
+    that also matches itself in the join. ``order`` must sort rows within a bucket
+    and agree with ``time_col``. Adds ``run_<value>`` columns; NULL values add
+    nothing (a running sum is NULL while every value so far is NULL).
     """
-    rows = rows.withColumn("_bucket", F.date_trunc(bucket, time_col))
-    totals = rows.groupBy("user_id", "_bucket").agg(*[F.sum(v).alias(v) for v in values])
-    before = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    markers = totals.select("user_id", "_bucket", *[F.sum(v).over(before).alias(v) for v in values])
-    other = [c for c in rows.columns if c not in ("user_id", "_bucket", *values)]
-    markers = markers.select(
-        "*", *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in other], F.lit(0).alias("_kind")
-    )
-    detail = rows.withColumn("_kind", F.lit(1))
-    running = Window.partitionBy("user_id", "_bucket").orderBy("_kind", *order).rowsBetween(
+    rows = rows.select("*", F.struct("user_id").alias("_key"), F.date_trunc(bucket, time_col).alias("_bucket"))
+    within = Window.partitionBy("_key", "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    out = detail.unionByName(markers).select("*", *[F.sum(v).over(running).alias("run_" + v) for v in values])
-    return out.where(F.col("_kind") == 1).drop("_kind", "_bucket")
+    local = rows.select("*", *[F.sum(v).over(within).alias("_in_" + v) for v in values])
+    totals = local.groupBy("_key", "_bucket").agg(*[F.sum(v).alias(v) for v in values])
+    before = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    openings = totals.select("_key", "_bucket", *[F.sum(v).over(before).alias("_open_" + v) for v in values])
+    joined = local.join(openings, ["_key", "_bucket"], "inner")
+    run = [
+        F.when(F.col("_open_" + v).isNull() & F.col("_in_" + v).isNull(), F.lit(None))
+        .otherwise(F.coalesce(F.col("_open_" + v), F.lit(0)) + F.coalesce(F.col("_in_" + v), F.lit(0)))
+        .alias("run_" + v)
+        for v in values
+    ]
+    keep = [c for c in rows.columns if c not in ("_key", "_bucket")]
+    return joined.select(*keep, *run)
 
 
 def wallet_history(ledger: DataFrame, policy: InterestPolicy = DEFAULT_POLICY, bucket: str = "hour",

@@ -23,17 +23,6 @@ RAW_LEDGER_SCHEMA = ("txn_id bigint, user_id string, timestamp string, transacti
 REQUIRED_LEDGER_COLUMNS = ["user_id", "timestamp", "transaction_type", "amount"]
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer splits than the cluster has cores.
-
-    Typing runs regexes on every row; when the files give fewer read tasks than
-    there are cores (one big unsplittable file), this spreads the rows first. A
-    large input already has more splits than cores and is returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def read_raw_ledger(spark: SparkSession, path: str, declared: bool = True) -> DataFrame:
     """The raw ledger table at ``path`` (Parquet), its columns bound by name.
 
@@ -41,7 +30,7 @@ def read_raw_ledger(spark: SparkSession, path: str, declared: bool = True) -> Da
     name), so nothing is read until an action; otherwise the stored schema is used.
     """
     reader = spark.read.schema(RAW_LEDGER_SCHEMA) if declared else spark.read
-    return spread_scan(select_raw_ledger(reader.parquet(path)))
+    return select_raw_ledger(reader.parquet(path))
 
 
 def select_raw_ledger(df: DataFrame) -> DataFrame:
