@@ -15,6 +15,7 @@ from __future__ import annotations
 import sys
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -236,9 +237,12 @@ def _credited_run(threshold: Decimal, credit_is_movement: bool):
             credited += paid_today
             paid_prev = paid_today > 0
         return pd.DataFrame({
-            "user_id": [pdf["user_id"].iloc[0]] * len(out_day), "day_num": out_day,
-            "principal_units": out_principal, "rate_units": out_rate, "interest_units": out_interest,
-        }, dtype=object)
+            "user_id": pd.Series([pdf["user_id"].iloc[0]] * len(out_day), dtype=object),
+            "day_num": np.asarray(out_day, dtype=np.int32),
+            "principal_units": np.asarray(out_principal, dtype=np.int64),
+            "rate_units": np.asarray(out_rate, dtype=np.int64),
+            "interest_units": np.asarray(out_interest, dtype=np.int64),
+        })
 
     return run
 
