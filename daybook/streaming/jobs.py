@@ -21,10 +21,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.operators import analytics as an
-from daybook.operators import balances as bal
+from daybook.operators.balances import zero
 from daybook.operators import interest as intr
-from daybook.functions.money import is_debit, money_sum
+from daybook.functions.money import is_debit, money, money_sum, signed_amount
 from daybook.functions.parsing import parse_amount, parse_event_time
 from daybook.sources.ledger import LEDGER_COLUMNS, dedup_ledger, ledger_rejects, select_raw_ledger, type_ledger
 from daybook.sources.rates import latest_rates, type_rates
@@ -60,9 +59,13 @@ def rates_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataF
     return spark.readStream.schema(RAW_RATES_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(landing)
 
 
-def run(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything that has landed through ``handler(batch_df, batch_id)``, then return."""
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+    """Process everything that has landed through ``handler(batch_df, batch_id)``, then return.
+
+    With ``mode="update"`` the stream is a streaming aggregation and each batch hands
+    the handler the keys whose totals changed, kept in Spark's state store.
+    """
+    q = (stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -128,48 +131,103 @@ def _typed_store(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return read_store(spark, paths.path("ledger"), TYPED_LEDGER_SCHEMA)
 
 
-def _keyed(spark: SparkSession, landing: str, paths: StreamPaths, result: str, touched_keys,
-           recompute, max_files: int = 1) -> None:
-    """Store typed rows, then recompute ``result`` for the keys this batch touched.
+KEY_BUCKETS = 64
+
+
+def _typed_stream(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
+    return type_ledger(select_raw_ledger(ledger_stream(spark, landing, max_files)))
+
+
+def _user_bucket(col: str = "user_id"):
+    """A stable hash bucket of the wallet, used as a partition column of per-wallet logs."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(KEY_BUCKETS)).cast("int")
 
-    ``touched_keys(typed_batch)`` gives the key columns a batch touches; every stored
-    row of those keys (matched null-safely) is fed to ``recompute``.
+
+def wallet_balances(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int = 1) -> None:
+    """Keep each wallet's current balance (log ``balances``) as rows land, late rows included.
+
+    Balance, row count and latest time are all additive, so this is a plain streaming
+    aggregation keyed on the wallet: Spark's state store keeps one row per wallet, and
+    each batch appends the rows of the wallets it changed.
     """
+    typed = _typed_stream(spark, landing, max_files).where(F.col("user_id").isNotNull())
+    totals = typed.groupBy("user_id").agg(
+        F.sum(signed_amount("transaction_type", "amount")).alias("_sum"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.max("timestamp").alias("last_timestamp"),
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = type_ledger(select_raw_ledger(batch))
-        append_batch(typed, paths.path("ledger"), batch_id)
-        touched = touched_keys(typed).distinct()
-        touched = touched.select(*[F.col(k).alias("_t_" + k) for k in touched.columns])
-        store = _typed_store(spark, paths)
-        cond = [store[c[3:]].eqNullSafe(touched[c]) for c in touched.columns]
-        affected = store.join(touched, cond, "left_semi")
-        append_batch(recompute(affected), paths.path(result), batch_id)
+        rows = batch.select("user_id", money(F.coalesce(F.col("_sum"), zero())).alias("balance"),
+                            "transactions", "last_timestamp")
+        append_batch(rows, paths.path("balances"), batch_id)
 
-    run(ledger_stream(spark, landing, max_files), handle, paths.checkpoint)
+    run(totals, handle, paths.checkpoint, "update")
 
 
-def wallet_balances(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int = 1) -> None:
-    """Keep each wallet's current balance (store ``balances``) as rows land, late rows included."""
-    _keyed(spark, landing, paths, "balances",
-           lambda typed: typed.where(F.col("user_id").isNotNull()).select("user_id"),
-           bal.current_balances, max_files)
+def _wallet_day_totals(typed: DataFrame) -> DataFrame:
+    debit = is_debit("transaction_type")
+    amount = F.coalesce(F.col("amount"), F.lit(0))
+    return typed.groupBy("transaction_date", "user_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(signed_amount("transaction_type", "amount")).alias("net"),
+        F.sum(F.when(~debit, amount).otherwise(F.lit(0))).alias("credits"),
+        F.sum(F.when(debit, amount).otherwise(F.lit(0))).alias("debits"),
+    )
 
 
 def daily_net_flow(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int = 1) -> None:
-    """Keep money in and out per day (store ``net_flow``); a late row revises its own day."""
-    _keyed(spark, landing, paths, "net_flow",
-           lambda typed: typed.select("transaction_date"), an.daily_net_flow, max_files)
+    """Keep money in and out per day (log ``net_flow``); a late row revises its own day.
+
+    A streaming aggregation keeps totals per (day, wallet) in the state store; each
+    batch logs the changed pairs (partitioned by month) and recomputes only the days
+    it touched from that log, so a batch reads a few month partitions, not the ledger.
+    """
+    pairs = _wallet_day_totals(_typed_stream(spark, landing, max_files)).withColumn(
+        "month", F.trunc("transaction_date", "month"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, paths.path("pairs"), batch_id, ("month",))
+        touched = batch.select("month", "transaction_date").distinct()
+        log = spark.read.parquet(paths.path("pairs")).join(F.broadcast(touched), ["month", "transaction_date"],
+                                                           "left_semi")
+        current = latest_rows(log, ["transaction_date", "user_id"])
+        days = current.groupBy("transaction_date").agg(
+            F.sum("rows").alias("rows"),
+            F.count("user_id").alias("active_users"),
+            money_sum(F.sum("credits")).alias("credits"),
+            money_sum(F.sum("debits")).alias("debits"),
+        ).withColumn("net", money_sum(F.col("credits") - F.col("debits")))
+        append_batch(days, paths.path("net_flow"), batch_id)
+
+    run(pairs, handle, paths.checkpoint, "update")
 
 
 def eod_closings(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int = 1) -> None:
-    """Keep each wallet's closing balance on its active days (store ``closings``).
+    """Keep each wallet's closing balance on its active days (log ``closings``).
 
-    A late row changes its day and every later active day of the wallet, so the
-    whole wallet is recomputed from its stored rows.
+    A streaming aggregation keeps each wallet-day's net change in the state store; a
+    late row changes its day and every later active day of the wallet, so each batch
+    recomputes the running balance of the wallets it touched from the logged day
+    totals (partitioned by a hash bucket of the wallet), never from raw rows.
     """
-    _keyed(spark, landing, paths, "closings",
-           lambda typed: typed.select("user_id"), bal.daily_closing, max_files)
+    pairs = _wallet_day_totals(_typed_stream(spark, landing, max_files)).select(
+        "user_id", "transaction_date", "net", _user_bucket().alias("user_bucket")
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, paths.path("day_nets"), batch_id, ("user_bucket",))
+        touched = batch.select("user_bucket", F.struct("user_id").alias("_key")).distinct()
+        log = spark.read.parquet(paths.path("day_nets")).withColumn("_key", F.struct("user_id"))
+        log = log.join(F.broadcast(touched), ["user_bucket", "_key"], "left_semi").drop("_key")
+        current = latest_rows(log, ["user_bucket", "user_id", "transaction_date"])
+        upto = Window.partitionBy("user_id").orderBy("transaction_date").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        closings = current.select("user_id", F.col("transaction_date").alias("date"),
+                                  money(F.sum("net").over(upto)).alias("closing_balance"))
+        append_batch(closings, paths.path("closings"), batch_id)
+
+    run(pairs, handle, paths.checkpoint, "update")
 
 
 def current_wallet_balances(spark, paths: StreamPaths) -> DataFrame:

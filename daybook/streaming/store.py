@@ -22,11 +22,15 @@ from daybook.sources.tables import publish_table
 BATCH = "batch_id"
 
 
-def append_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write ``df`` as micro-batch ``batch_id`` of the store at ``folder``, replacing any earlier attempt."""
+def append_batch(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as micro-batch ``batch_id`` of the store at ``folder``, replacing any earlier attempt.
+
+    ``partition_by`` adds leading partition columns (for example a day or a key
+    bucket) so that later reads of a few keys prune the rest.
+    """
     (df.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(folder))
+     .partitionBy(*partition_by, BATCH).parquet(folder))
 
 
 def read_store(spark: SparkSession, folder: str, schema: str | None = None, before_batch: int | None = None) -> DataFrame:
