@@ -99,13 +99,15 @@ def daily_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame | None
     return price_interest(eligible_days(ledger, rates, bounds, policy), rates)
 
 
-def interest_payouts(interest: DataFrame, policy: InterestPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Each interest row as a ledger deposit stamped at the end of its day."""
+def interest_payouts(interest: DataFrame, policy: InterestPolicy = DEFAULT_POLICY,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each interest row as a ledger deposit stamped at the end of its day; ``keep`` carries extra columns."""
     return interest.select(
         "user_id",
         end_of_day("interest_date", policy.payout_time).alias("timestamp"),
         F.lit(policy.payout_type).alias("transaction_type"),
         money("interest_earned").alias("amount"),
+        *keep,
     )
 
 

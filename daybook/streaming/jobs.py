@@ -16,12 +16,16 @@ from the latest batch that touched it (:func:`latest_rows`).
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.balances import zero
+from daybook.operators.balances import daily_movements, zero
+from daybook.operators.timeseries import date_bounds, literal_bounds
+from daybook.policy import DEFAULT_POLICY, InterestPolicy
 from daybook.operators import interest as intr
 from daybook.functions.money import is_debit, money, money_sum, signed_amount
 from daybook.functions.parsing import parse_amount, parse_event_time
@@ -266,16 +270,91 @@ def current_latest_rates(spark, paths: StreamPaths) -> DataFrame:
 
 TAGGED = ("kind string, txn_id bigint, user_id string, timestamp string, transaction_type string, amount string, "
           "loaded_at timestamp_ntz, date string, rate string, published_at timestamp_ntz")
+BOUNDS_SCHEMA = "first_day date, last_day date"
+ELIGIBLE_SCHEMA = "user_id string, interest_date date, eligible_principal decimal(18,4)"
+WALLET_STATE_SCHEMA = "user_id string, closing decimal(38,4), last_day date, moved_last boolean"
+DAYS_SCHEMA = "interest_date date"
+INTEREST_SCHEMA = ("user_id string, interest_date date, eligible_principal decimal(18,4), rate decimal(10,8), "
+                   "interest_earned decimal(18,4)")
+PAYOUT_SCHEMA = "user_id string, timestamp timestamp_ntz, transaction_type string, amount decimal(18,4)"
+
+
+def _batch_rows(spark: SparkSession, folder: str, schema: str, batch_id: int) -> DataFrame:
+    """The rows micro-batch ``batch_id`` wrote to a store (partition-pruned), or none."""
+    try:
+        df = spark.read.parquet(folder)
+    except Exception:
+        return spark.createDataFrame([], schema)
+    return df.where(F.col(BATCH) == F.lit(int(batch_id))).drop(BATCH)
+
+
+def _log(spark: SparkSession, folder: str, schema: str, before_batch: int | None = None) -> DataFrame:
+    """A batch store with its ``batch_id`` column (optionally only earlier batches); empty if never written."""
+    try:
+        df = spark.read.parquet(folder)
+    except Exception:
+        return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
+    return df if before_batch is None else df.where(F.col(BATCH) < F.lit(int(before_batch)))
+
+
+def current_in_regions(rows: DataFrame, user_log: DataFrame, day_log: DataFrame) -> DataFrame:
+    """Rows of a region log that are current: from the latest batch whose region covered them.
+
+    A batch recomputes a region made of whole wallets (``user_log`` holds the
+    batch ids that recomputed each wallet) and whole days (``day_log`` holds the
+    batch ids that recomputed each day, for every wallet). A (wallet, day) row is
+    current when it comes from the latest of those batches; a row an earlier batch
+    wrote and a later recompute no longer produces is dropped, so revisions that
+    remove interest are kept too. ``day_log`` is calendar-sized, so it is broadcast.
+    """
+    by_user = user_log.groupBy("user_id").agg(F.max(BATCH).alias("_u"))
+    by_day = day_log.groupBy("interest_date").agg(F.max(BATCH).alias("_d"))
+    newest = F.greatest(F.col("_u"), F.col("_d"))
+    return (rows.join(by_user, "user_id", "left").join(F.broadcast(by_day), "interest_date", "left")
+            .where(F.col(BATCH) == newest).drop(BATCH, "_u", "_d"))
+
+
+def _wallet_states(ledger: DataFrame, policy: InterestPolicy) -> DataFrame:
+    """Per wallet: balance after all its rows, its last active day, and whether it moved that day."""
+    last = F.max(F.struct(F.col("date"), F.col("moved")))
+    return daily_movements(ledger.where(F.col("user_id").isNotNull()), policy).groupBy("user_id").agg(
+        F.coalesce(F.sum("net"), zero()).cast("decimal(38,4)").alias("closing"), last.alias("_last")
+    ).select("user_id", "closing", F.col("_last.date").alias("last_day"), F.col("_last.moved").alias("moved_last"))
+
+
+def _eligible_after_last_activity(states: DataFrame, lo, hi, policy: InterestPolicy) -> DataFrame:
+    """Eligible principal on days [lo, hi], all after each wallet's last active day.
+
+    On such a day the start-of-day balance is the wallet's closing balance, and the
+    day before is a movement day only when it is the last active day itself.
+    """
+    thr = F.lit(Decimal(str(policy.threshold))).cast("decimal(20,4)")
+    days = states.where(F.col("closing") > thr).select(
+        "user_id", "closing", "last_day", "moved_last",
+        F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("interest_date"),
+    )
+    moved_prev = (F.col("interest_date") == F.date_add("last_day", 1)) & F.col("moved_last")
+    return days.where(~moved_prev).select("user_id", "interest_date", money("closing").alias("eligible_principal"))
 
 
 def daily_interest(spark: SparkSession, ledger_landing: str, rates_landing: str, paths: StreamPaths,
-                   max_files: int = 1) -> None:
+                   max_files: int = 1, policy: InterestPolicy = DEFAULT_POLICY) -> None:
     """Daily interest and payouts kept current as ledger rows and rates land.
 
     Both landing folders feed one query (a union of the two streams), so one batch
-    sees both kinds of rows. Each batch stores the typed rows and recomputes the
-    interest and payout tables from the stores over the calendar of all rows seen;
-    the current tables are those of the latest batch.
+    sees both kinds of rows. A batch recomputes only the region its rows can change:
+
+    * wallets with new ledger rows: all their days, from their own rows (the typed
+      ledger store is partitioned by a wallet hash bucket, so only their buckets are read);
+    * days the calendar gained: every other wallet, from a one-row-per-wallet state
+      (closing balance, last active day, movement on it), never from the ledger;
+    * days whose rates were published or restated: every other wallet, repriced from
+      the stored eligible principal of those days.
+
+    Eligibility, interest and payouts are logs of those regions;
+    :func:`current_in_regions` keeps each (wallet, day) from the latest batch that
+    recomputed it. Per batch the work grows with the batch, the number of wallets
+    and the days touched, not with the accumulated ledger.
     """
     ledger = ledger_stream(spark, ledger_landing, max_files).select(
         F.lit("ledger").alias("kind"), "txn_id", "user_id", "timestamp", "transaction_type", "amount", "loaded_at",
@@ -287,38 +366,102 @@ def daily_interest(spark: SparkSession, ledger_landing: str, rates_landing: str,
         *[F.lit(None).cast("string").alias(c) for c in ("user_id", "timestamp", "transaction_type", "amount")],
         F.lit(None).cast("timestamp_ntz").alias("loaded_at"), "date", "rate", "published_at",
     )
+    led_path, rat_path = paths.path("ledger"), paths.path("rates")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(type_ledger(select_raw_ledger(batch.where(F.col("kind") == "ledger"))),
-                     paths.path("ledger"), batch_id)
-        append_batch(type_rates(batch.where(F.col("kind") == "rates")), paths.path("rates"), batch_id)
-        led = _typed_store(spark, paths)
-        rat = read_store(spark, paths.path("rates"), TYPED_RATES_SCHEMA)
-        interest = intr.daily_interest(led, rat)
-        append_batch(interest, paths.path("interest"), batch_id)
-        append_batch(intr.interest_payouts(spark.read.parquet(paths.path("interest")).where(
-            F.col(BATCH) == batch_id).drop(BATCH)), paths.path("payouts"), batch_id)
+        typed = type_ledger(select_raw_ledger(batch.where(F.col("kind") == "ledger")))
+        append_batch(typed.withColumn("user_bucket", _user_bucket()), led_path, batch_id, ("user_bucket",))
+        append_batch(type_rates(batch.where(F.col("kind") == "rates")), rat_path, batch_id)
+        new_led = _batch_rows(spark, led_path, TYPED_LEDGER_SCHEMA + ", user_bucket int", batch_id)
+        new_rat = _batch_rows(spark, rat_path, TYPED_RATES_SCHEMA, batch_id)
+
+        earlier = _log(spark, paths.path("bounds"), BOUNDS_SCHEMA, batch_id)
+        old = earlier.agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")).first()
+        new = date_bounds(earlier.select("first_day"), earlier.select("last_day"),
+                          new_led.select("transaction_date"), new_rat.select("date")).first()
+        append_batch(literal_bounds(spark, new.first_day, new.last_day), paths.path("bounds"), batch_id)
+        if new.first_day is None:
+            return
+        all_rates = read_store(spark, rat_path, TYPED_RATES_SCHEMA)
+
+        # wallets with new rows: every day, from their own rows
+        touched = new_led.where(F.col("user_id").isNotNull()).select("user_bucket", "user_id").distinct()
+        buckets = [r.user_bucket for r in touched.select("user_bucket").distinct().collect()]
+        their_rows = (spark.read.parquet(led_path).where(F.col("user_bucket").isin(buckets)).drop(BATCH)
+                      .join(touched, ["user_bucket", "user_id"], "left_semi"))
+        bounds = literal_bounds(spark, new.first_day, new.last_day)
+        eligible = intr.eligible_days(their_rows, all_rates, bounds, policy)
+        append_batch(_wallet_states(their_rows, policy), paths.path("wallets"), batch_id)
+        wallets = touched.select("user_id")
+
+        # days the calendar gained: every other wallet, from its state
+        added = []
+        if old.first_day is None:
+            added.append((new.first_day, new.last_day))
+        else:
+            if new.first_day < old.first_day:
+                added.append((new.first_day, old.first_day - dt.timedelta(days=1)))
+            if new.last_day > old.last_day:
+                tail = (old.last_day + dt.timedelta(days=1), new.last_day)
+                added.append(tail)
+                states = latest_rows(_log(spark, paths.path("wallets"), WALLET_STATE_SCHEMA, batch_id), ["user_id"])
+                others = states.join(wallets, "user_id", "left_anti")
+                eligible = eligible.unionByName(_eligible_after_last_activity(others, *tail, policy))
+        added_days = _day_ranges(spark, added)
+        append_batch(eligible.sortWithinPartitions("interest_date"), paths.path("eligible"), batch_id)
+        append_batch(added_days, paths.path("eligible_days"), batch_id)
+
+        # days with new or restated rates inside the old calendar: every other wallet, repriced
+        repriced = []
+        if old.first_day is not None:
+            repriced = [r.interest_date for r in new_rat.where(F.col("date").between(old.first_day, old.last_day))
+                        .select(F.col("date").alias("interest_date")).distinct().collect()]
+        region = _batch_rows(spark, paths.path("eligible"), ELIGIBLE_SCHEMA, batch_id)
+        if repriced:
+            stored = current_in_regions(
+                _log(spark, paths.path("eligible"), ELIGIBLE_SCHEMA, batch_id).where(
+                    F.col("interest_date").isin(repriced)),
+                _log(spark, paths.path("wallets"), WALLET_STATE_SCHEMA, batch_id),
+                _log(spark, paths.path("eligible_days"), DAYS_SCHEMA, batch_id),
+            ).join(wallets, "user_id", "left_anti")
+            region = region.unionByName(stored)
+        interest = intr.price_interest(region, all_rates)
+        append_batch(interest.sortWithinPartitions("interest_date"), paths.path("interest"), batch_id)
+        priced = _batch_rows(spark, paths.path("interest"), INTEREST_SCHEMA, batch_id)
+        append_batch(intr.interest_payouts(priced, policy, keep=("interest_date",)), paths.path("payouts"), batch_id)
+        interest_days = added_days.unionByName(spark.createDataFrame([(d,) for d in repriced], DAYS_SCHEMA))
+        append_batch(interest_days.distinct(), paths.path("interest_days"), batch_id)
 
     run(ledger.unionByName(rates), handle, paths.checkpoint)
 
 
-def _latest_batch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    try:
-        df = spark.read.parquet(folder)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    last = df.agg(F.max(BATCH).alias("_last"))
-    return df.join(F.broadcast(last), df[BATCH] == last["_last"]).drop(BATCH, "_last")
+def _day_ranges(spark: SparkSession, ranges: list) -> DataFrame:
+    """One row per day of each (first, last) range."""
+    if not ranges:
+        return spark.createDataFrame([], DAYS_SCHEMA)
+    frame = spark.createDataFrame(ranges, "lo date, hi date")
+    return frame.select(F.explode(F.sequence("lo", "hi")).alias("interest_date"))
+
+
+def _current(spark, paths: StreamPaths, log: str, schema: str, day_log: str) -> DataFrame:
+    return current_in_regions(
+        _log(spark, paths.path(log), schema),
+        _log(spark, paths.path("wallets"), WALLET_STATE_SCHEMA),
+        _log(spark, paths.path(day_log), DAYS_SCHEMA),
+    )
+
+
+def current_eligible(spark, paths: StreamPaths) -> DataFrame:
+    return _current(spark, paths, "eligible", ELIGIBLE_SCHEMA, "eligible_days")
 
 
 def current_interest(spark, paths: StreamPaths) -> DataFrame:
-    return _latest_batch(spark, paths.path("interest"), "user_id string, interest_date date, "
-                         "eligible_principal decimal(18,4), rate decimal(10,8), interest_earned decimal(18,4)")
+    return _current(spark, paths, "interest", INTEREST_SCHEMA, "interest_days").select(*intr.INTEREST_COLUMNS)
 
 
 def current_payouts(spark, paths: StreamPaths) -> DataFrame:
-    return _latest_batch(spark, paths.path("payouts"), "user_id string, timestamp timestamp_ntz, "
-                         "transaction_type string, amount decimal(18,4)")
+    return _current(spark, paths, "payouts", PAYOUT_SCHEMA + ", interest_date date", "interest_days").select(
+        *intr.PAYOUT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- closed periods

@@ -89,3 +89,53 @@ def test_latest_rates(spark):
     paths = _run_twice(spark, jobs.latest_rates_stream, rows, RAW_RATES_SCHEMA)
     want = latest_rates(type_rates(spark.createDataFrame(rows, RAW_RATES_SCHEMA)))
     assert _bag(jobs.current_latest_rates(spark, paths)) == _bag(want)
+
+
+def _interest_stages():
+    """Ledger and rate files landing in four runs, each with late or revised data."""
+    ledger = [r for r in sample_ledger_rows()]
+
+    def day(r):
+        return int(r[2][8:10])
+
+    def at(d):
+        return dt.datetime(2025, 5, d, 23)
+
+    rates = {int(d[8:10]): (d, r) for d, r, _ in sample_rate_rows()}
+
+    def rate(d, value=None):
+        return (f"2025-05-{d:02d}", value or rates[d][1], at(d))
+
+    return [
+        ([r for r in ledger if day(r) <= 22], [rate(19), rate(20), rate(21)]),
+        ([r for r in ledger if 23 <= day(r) <= 25], [rate(22), rate(23), rate(24), rate(20, "0.00060000")]),
+        # a wallet with no id, and a withdrawal on the 22nd landing five days late
+        ([r for r in ledger if day(r) >= 26] + [(200, None, "2025-05-26 09:00:00", "deposit", "900.00", None),
+                                                 (201, "1005", "2025-05-22 18:00:00", "withdrawal", "350.00", None)],
+         [rate(26), rate(27), rate(28, "0.00050000")]),
+        # the missing 25th, a second rate row for the 23rd and a day before every other row
+        ([(202, "1009", "2025-05-21 08:00:00", "deposit", "500.00", None)],
+         [rate(25), rate(23, "0.00070000"), ("2025-05-18", "0.00050000", at(28))]),
+    ]
+
+
+def test_interest_revised_incrementally(spark):
+    from daybook.operators import interest as intr
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    ledger_landing, rates_landing = f"{root}/ledger", f"{root}/rates"
+    paths = jobs.StreamPaths(f"{root}/job")
+    all_ledger, all_rates = [], []
+    for ledger_rows, rate_rows in _interest_stages():
+        _land(spark, ledger_rows, RAW_LEDGER_SCHEMA, ledger_landing, 1)
+        _land(spark, rate_rows, RAW_RATES_SCHEMA, rates_landing, 1)
+        all_ledger += ledger_rows
+        all_rates += rate_rows
+        jobs.daily_interest(spark, ledger_landing, rates_landing, paths)
+        typed = type_ledger(select_raw_ledger(spark.createDataFrame(all_ledger, RAW_LEDGER_SCHEMA)))
+        want = intr.daily_interest(typed, type_rates(spark.createDataFrame(all_rates, RAW_RATES_SCHEMA)))
+        assert _bag(jobs.current_interest(spark, paths)) == _bag(want)
+        assert _bag(jobs.current_payouts(spark, paths)) == _bag(intr.interest_payouts(want))
+    # the last run touched one wallet and added one day before all others: nothing else was recomputed
+    last = spark.read.parquet(paths.path("eligible")).where("batch_id = 3")
+    assert {r.user_id for r in last.select("user_id").distinct().collect()} == {"1009"}
