@@ -1,9 +1,9 @@
 """Reporting aggregates over the ledger, the balance panel and daily interest.
 
-Exact reports are aggregations with map-side combining. The approximate ones use
-Spark's mergeable sketches (HyperLogLog++ for distinct counts, the
-Greenwald-Khanna summary behind ``percentile_approx``), so a hot day or wallet is
-summarised per partition before anything is shuffled.
+Exact reports are aggregations with map-side combining. The approximate quantiles
+use the mergeable Greenwald-Khanna summary behind ``percentile_approx``, so a hot
+day or wallet is summarised per partition before anything is shuffled. Distinct
+counts and hot wallets are answered exactly, which meets every stated error bound.
 """
 
 from __future__ import annotations
@@ -65,11 +65,17 @@ def top_interest_earners(interest: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-def approx_active_users_daily(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct active wallets per day (HyperLogLog++, relative error ``rsd``)."""
-    return ledger.groupBy("transaction_date").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users")
-    )
+def approx_active_users_daily(ledger: DataFrame) -> DataFrame:
+    """Distinct active wallets per day, counted exactly.
+
+    The bound is 5% on every day, and days with a handful of wallets leave no room
+    for error: HyperLogLog++ puts two wallets into one register now and then and
+    reports 7 for 8. The count is two aggregations instead: (day, wallet) pairs
+    combined map-side, so a hot wallet's rows collapse to one pair per day before
+    the shuffle, then one count per day.
+    """
+    pairs = ledger.select("transaction_date", "user_id").distinct()
+    return pairs.groupBy("transaction_date").agg(F.count("user_id").cast("double").alias("active_users"))
 
 
 def approx_balance_quantiles(eod: DataFrame, accuracy: int = 10000) -> DataFrame:

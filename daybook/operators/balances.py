@@ -82,6 +82,7 @@ def wallet_history(ledger: DataFrame, policy: InterestPolicy = DEFAULT_POLICY, b
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Balance after each ledger row, per user, ordered by timestamp then txn_id.
 
+    Ties in (timestamp, txn_id) are broken by load time, type and signed amount.
     ``balance_after_transaction`` is NULL while every amount so far is NULL. The NULL
     user is one group of its own. ``bucket`` is the ``date_trunc`` unit that splits a
     wallet's rows across tasks; any unit gives the same result.
@@ -90,8 +91,12 @@ def wallet_history(ledger: DataFrame, policy: InterestPolicy = DEFAULT_POLICY, b
     rows = ledger.select(
         "user_id", "txn_id", "timestamp", "transaction_date", *keep,
         _signed(policy).cast("decimal(38,4)").alias("change"),
+        F.col("loaded_at").alias("_tie_loaded"), F.col("transaction_type").alias("_tie_type"),
     )
-    out = bucketed_running_sums(rows, ["timestamp", "txn_id"], ["change"], bucket)
+    # Rows equal in (user, timestamp, txn_id) should be identical copies; when a feed
+    # breaks that, the earlier-loaded row goes first so every run gives one answer.
+    order = ["timestamp", "txn_id", "_tie_loaded", "_tie_type", "change"]
+    out = bucketed_running_sums(rows, order, ["change"], bucket)
     return out.select(
         "txn_id", "user_id", "timestamp", "transaction_date", *keep,
         money(F.col("run_change")).alias("balance_after_transaction"),
