@@ -7,39 +7,59 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from daybook.llm.corpus import broadcast_if_small, read_table
 
 WINDOW = 5
-#: Units of measure and money that count as such after a number.
+#: Units of measure and money that belong to the number before them.
 UNITS = ("mm cm dm m km inch inches ft feet foot yard yards mile miles mg g kg t lb lbs oz ounce ounces ml cl l liter "
          "liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks "
          "month months year years dollar dollars euro euros cent cents pound pounds percent").split()
-#: A unit after a number, or one to four capitalised words after a lower-case word or a number.
-PARAMETERS = (r"(?<=[0-9] ?)(?:" + "|".join(sorted(UNITS, key=len, reverse=True)) + r")(?![\p{L}\p{N}])"
-              r"|(?<=[\p{Ll}0-9],? )\p{Lu}[\p{Ll}]++(?: \p{Lu}[\p{Ll}]++){0,3}(?![\p{L}\p{N}])")
-TOKENS = r"\x01[^\x02]*+\x02|[0-9]++(?:[.,][0-9]++){0,4}|[\p{L}\p{M}]++"
+#: One to four capitalised words after a lower-case word or a number.
+NAMES = r"\p{Lu}(?<=[\p{Ll}0-9],? \p{Lu})\p{Ll}++(?: \p{Lu}\p{Ll}++){0,3}(?![\p{L}\p{N}])"
+#: A marked name, a number with its unit if it has one, or a word, all in lower case.
+TOKENS = (r"\x01[^\x02]*+\x02|[0-9]++(?:[.,][0-9]++){0,4}(?: ?(?:" + "|".join(sorted(UNITS, key=len, reverse=True))
+          + r")(?![\p{L}\p{N}]))?|[\p{L}\p{M}]++")
+#: Most distinct windows of a benchmark for which documents are searched with a bit table.
+TABLE_WINDOWS = 200_000
 BROADCAST_ROWS = 1_000_000
 
 
-def template_windows(texts: DataFrame, key: str) -> DataFrame:
-    """Windows of ``WINDOW`` words of the canonical template of each text: key, n, at, hash, slots.
+def bit_table(hashes: list[int]) -> tuple[str, int]:
+    """SQL for an array of 64-bit numbers in which the bit of each hash is set, and the array's length.
 
-    Numbers, names and units become typed placeholders, other words lower case. ``slots``
-    has a hash of the original of each placeholder and 0 for plain words. A text with
-    fewer words has one window with all of them, so it only meets a text that is equal to
-    it as a whole. Null and empty texts have no window.
+    About one in sixteen bits is set at most, so most other hashes find a 0.
     """
-    tokens = texts.select(F.col(key).alias("key"), F.expr(
-        f"regexp_extract_all(regexp_replace(translate(coalesce(text, ''), '\\u0001\\u0002', '  '), r'{PARAMETERS}',"
-        f" '\\u0001$0\\u0002'), r'{TOKENS}', 0)").alias("tokens"))
-    typed = tokens.select("key", F.size("tokens").alias("n"), F.expr(
-        "transform(tokens, t -> CASE WHEN t < '0' THEN CASE WHEN substr(t, 2, 1) = lower(substr(t, 2, 1)) THEN 1 ELSE 2"
-        " END WHEN t < 'A' THEN 3 ELSE xxhash64(lower(t)) END)").alias("words"), F.expr(
-        "transform(tokens, t -> IF(t < 'A', xxhash64(lower(t)), 0L))").alias("slots"))
+    size = 1 << max(0, len(hashes) * 16 - 1).bit_length() >> 6 or 1
+    table = [0] * size
+    for h in hashes:
+        table[h % size] |= 1 << (h >> 32) % 64
+    signed = (x - (1 << 64) if x >> 63 else x for x in table)
+    return f"cast(split('{' '.join(map(str, signed))}', ' ') AS array<bigint>)", size
+
+
+def template_windows(texts: DataFrame, key: str, wanted: list[int] | None = None) -> DataFrame:
+    """Windows of ``WINDOW`` words of the canonical template of each text: key, at, hash, slots.
+
+    Names, numbers and numbers with a unit become typed placeholders, other words lower
+    case. ``slots`` has a hash of the original of each placeholder and 0 for plain words.
+    A text with fewer words has one window with all of them, so it only meets a text that
+    is equal to it as a whole. Null and empty texts have no window. With ``wanted``, most
+    windows with other hashes are left out before they become rows.
+    """
+    marked = f"lower(regexp_replace(translate(coalesce(text, ''), '\\u0001\\u0002', '  '), r'{NAMES}', '\\u0001$0\\u0002'))"
+    tokens = texts.select(F.col(key).alias("key"), F.expr(f"regexp_extract_all({marked}, r'{TOKENS}', 0)").alias("tokens"))
+    typed = tokens.select("key", "tokens", F.size("tokens").alias("n"), F.expr(
+        "transform(tokens, t -> CASE WHEN t >= 'a' THEN xxhash64(t) WHEN t < '0' THEN 1L"
+        " WHEN t RLIKE '[a-z]$' THEN 2L ELSE 3L END)").alias("words"))
     taken = ", ".join(f"words[i + {k}]" for k in range(WINDOW))
-    kept = ", ".join(f"slots[i + {k}]" for k in range(WINDOW))
-    windows = (f"CASE WHEN n = 0 THEN array() WHEN n < {WINDOW} THEN"
-               f" array(struct(0 AS at, xxhash64(words, n) AS hash, slots AS slots)) ELSE"
-               f" transform(sequence(0, greatest(n - {WINDOW}, 0)), i -> struct(i AS at, xxhash64({taken}) AS hash,"
-               f" array({kept}) AS slots)) END")
-    return typed.select("key", "n", F.expr(f"inline({windows})"))
+    hashed = typed.select("key", "tokens", F.expr(
+        f"CASE WHEN n = 0 THEN array() WHEN n < {WINDOW} THEN array(xxhash64(words, n))"
+        f" ELSE transform(sequence(0, greatest(n - {WINDOW}, 0)), i -> xxhash64({taken})) END").alias("hashes"))
+    places = "transform(hashes, (h, i) -> struct(i AS at, h AS hash))"
+    if wanted is not None:
+        table, size = bit_table(wanted)
+        hashed = hashed.withColumn("_table", F.expr(table))
+        places = f"filter({places}, p -> getbit(_table[int(pmod(p.hash, {size}L))], int(pmod(shiftright(p.hash, 32), 64L))) = 1)"
+    slots = f"transform(slice(tokens, p.at + 1, {WINDOW}), t -> IF(t >= 'a', 0L, xxhash64(t)))"
+    return hashed.select("key", F.expr(
+        f"inline(transform({places}, p -> struct(p.at AS at, p.hash AS hash, {slots} AS slots)))"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -58,7 +78,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     items = windows.select(F.col("key").alias("item_id"), F.col("at").alias("item_at"), "hash",
                            F.col("slots").alias("item_slots")).distinct()
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
-    met = template_windows(docs, "doc_id").join(broadcast_if_small(items, BROADCAST_ROWS), "hash")
+    hashes = [r["hash"] for r in items.select("hash").distinct().limit(TABLE_WINDOWS + 1).collect()]
+    wanted = hashes if len(hashes) <= TABLE_WINDOWS else None
+    met = template_windows(docs, "doc_id", wanted).join(broadcast_if_small(items, BROADCAST_ROWS), "hash")
     # Windows of one occurrence have the same offset between document and item.
     occurrences = met.groupBy(F.col("key").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("offset")).agg(
         F.collect_set("item_at").alias("places"),
