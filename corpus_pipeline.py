@@ -45,7 +45,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Piece ids of all documents, with the text decoded from them."""
+    """Piece ids of all documents, checked by decoding them."""
     return encoded_documents(docs.select(*COLUMNS), os.environ["TOKENIZER_DIR"])
 
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, compress
 from operator import add
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 from sentencepiece import SentencePieceProcessor
 
 from daybook.llm.corpus import read_table
@@ -19,9 +22,14 @@ from daybook.llm.corpus import read_table
 SPACE = "▁"
 #: Merges never join a space to what stands before it, so these parts are encoded on their own.
 PARTS = re.compile(" *[^ ]+| +")
-#: Encoded parts kept by a worker (the first ones, so the frequent ones), and the longest part that is kept.
-REMEMBERED, LONGEST = 500_000, 40
+#: Encoded parts that a worker keeps (the first ones, so the frequent ones), and texts encoded at once.
+REMEMBERED, TEXTS = 300_000, 200
+#: Parts merged together, and the longest of them.
+TOGETHER, LONGEST = 4000, 24
 PLACE = (1 << 32) - 1
+NEVER = 1 << 31
+#: Added to characters outside the vocabulary; larger than any piece id.
+UNKNOWN = 1 << 24
 
 
 class PieceCodec:
@@ -43,13 +51,24 @@ class PieceCodec:
         self.merged = sorted(self.id_of, key=lambda text: -pieces.get_score(self.id_of[text]))
         self.rank = {text: rank << 32 for rank, text in enumerate(self.merged)}
         self.byte_id = {b: i for i, b in self.bytes_at.items()}
-        self.decoded = {i: t.replace(SPACE, " ").encode() for i, t in self.text_of.items()} | {
-            i: bytes([b]) for i, b in self.bytes_at.items()}
+        self.decoded = [bytes([self.bytes_at[i]]) if i in self.bytes_at else
+                        self.text_of.get(i, "").replace(SPACE, " ").encode() for i in ids]
         self.key = {text: xxhash.xxh32_intdigest(text.encode(), seed) | 1 for text in self.rank}
         self.limit = int(dropout * (1 << 32))
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def encode_part(self, part: str) -> tuple[int, ...]:
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
+        # For batches: the piece of each character, and each pair of pieces with its merged piece.
+        self.of_character = np.arange(UNKNOWN, UNKNOWN + 0x110000)
+        for text, i in self.id_of.items():
+            if len(text) == 1:
+                self.of_character[ord(text)] = i
+        self.of_character[[0, ord(" "), ord(SPACE)]] = 0, self.id_of[SPACE], UNKNOWN + ord(SPACE)
+        pairs = sorted((self.id_of[t[:k]] << 32 | self.id_of[t[k:]], self.rank[t] >> 32) for t in self.id_of
+                       for k in range(1, len(t)) if t[:k] in self.id_of and t[k:] in self.id_of)
+        self.pairs, self.pair_rank = np.array(pairs + [(1 << 62, NEVER)], dtype=np.int64).T.copy()
+        self.piece_at = np.array([self.id_of[t] for t in self.merged])
+        self.key_at = np.array([self.key[t] for t in self.merged], dtype=np.uint32)
+
+    def encode_part(self, part: str) -> list[int]:
         """Ids of one part: candidate merges leave the agenda best first, then leftmost."""
         # A literal U+2581 stays a blank-free mark of its own, which only bytes can spell.
         pieces = [SPACE if c == " " else "\0" + c if c == SPACE else c for c in part]
@@ -77,30 +96,83 @@ class PieceCodec:
         for piece in pieces:
             if piece:
                 known = self.id_of.get(piece)
-                ids += [known] if known is not None else [
-                    self.byte_id[b] for b in piece.lstrip("\0").encode("utf-8", "surrogatepass") or b"\0"]
-        return tuple(ids)  # which the garbage collector need not visit
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text. As the model does, a space is put before it."""
-        if not text:
-            return []
-        known = self.known
-        # Each part begins with a space, which is left out here. Most texts have single spaces only.
-        parts = text.split(" ")
-        if "" in parts:
-            parts = [part[1:] for part in PARTS.findall(" " + text)]
-        found = list(map(known.get, parts))
-        for at, part in enumerate(parts):
-            if found[at] is None:
-                found[at] = ids = known.get(part) or self.encode_part(" " + part)
-                if len(known) < REMEMBERED and len(part) <= LONGEST:
-                    known[part] = ids
-        return list(chain.from_iterable(found))
-
-    def decode(self, ids: list[int]) -> str:
+                ids += [known] if known is not None else [*self.spelled(piece[1:] or piece)]
+        return ids
+
+    def spelled(self, character: str) -> list[int]:
+        """Ids of the bytes of a character."""
+        return [self.byte_id[b] for b in character.encode("utf-8", "surrogatepass")]
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.pair_rank[at], NEVER)
+
+    def encode_parts(self, parts: Iterable[str]) -> None:
+        """Remember the ids of many parts, taken together by length. Long parts go one by one."""
+        short = sorted((p for p in parts if len(p) <= LONGEST and "\0" not in p), key=len)
+        for at in range(0, len(short), TOGETHER):
+            self._merge_together(short[at:at + TOGETHER])
+        for part in parts:
+            if part not in self.known:
+                self.known[part] = np.array(self.encode_part(" " + part), dtype=np.int32).tobytes()
+
+    def _merge_together(self, short: list[str]) -> None:
+        """Remember the ids of parts of like length, doing one merge of each at a time."""
+        width = len(short[-1]) + 1
+        codes = np.zeros((len(short), width + 2), dtype=np.uint32)
+        codes[:, 0] = ord(" ")
+        if width > 1:
+            codes[:, 1:width] = np.array(short, dtype=f"U{width - 1}").view(np.uint32).reshape(len(short), width - 1)
+        piece = self.of_character[codes]
+        # The last two columns stay empty: the ends of every row.
+        after = np.tile(np.arange(1, width + 3), (len(short), 1))
+        before = np.tile(np.arange(-1, width + 1), (len(short), 1))
+        rank = np.full(piece.shape, NEVER)
+        rank[:, :-1] = self._ranks(piece[:, :-1], piece[:, 1:])
+        rows = np.arange(len(short))
+        while len(rows):
+            i = rank[rows].argmin(axis=1)
+            best = rank[rows, i]
+            open_ = best < NEVER
+            rows, i, best = rows[open_], i[open_], best[open_]
+            dropped = self.key_at[best] * (2 * i + 1).astype(np.uint32) < self.limit
+            rank[rows[dropped], i[dropped]] = NEVER
+            r, i, best = rows[~dropped], i[~dropped], best[~dropped]
+            j = after[r, i]
+            k, h = after[r, j], before[r, i]
+            piece[r, i], piece[r, j], rank[r, j] = self.piece_at[best], 0, NEVER
+            after[r, i], before[r, k] = k, i
+            rank[r, i] = self._ranks(piece[r, i], piece[r, k])
+            inner = h >= 0
+            r, i, h = r[inner], i[inner], h[inner]
+            rank[r, h] = self._ranks(piece[r, h], piece[r, i])
+        ends = ((piece > 0).sum(axis=1).cumsum() * 4).tolist()
+        ids = piece[piece > 0].astype(np.int32).tobytes()
+        self.known.update(zip(short, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+        for part in compress(short, (piece >= UNKNOWN).any(axis=1)):
+            spelled = [[i] if i < UNKNOWN else self.spelled(chr(i - UNKNOWN))
+                       for i in np.frombuffer(self.known[part], dtype=np.int32).tolist()]
+            self.known[part] = np.array(list(chain.from_iterable(spelled)), dtype=np.int32).tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text. As the model does, a space is put before it."""
+        result = []
+        for at in range(0, len(texts), TEXTS):
+            # Each part begins with a space, which is left out here. Most texts have single spaces only.
+            rows = [t.split(" ") if t else [] for t in texts[at:at + TEXTS]]
+            rows = [[p[1:] for p in PARTS.findall(" " + " ".join(row))] if "" in row else row for row in rows]
+            fresh = set().union(*rows) - self.known.keys()
+            self.encode_parts(fresh)
+            result += [np.frombuffer(b"".join(map(self.known.__getitem__, row)), dtype=np.int32) for row in rows]
+            if len(self.known) > REMEMBERED:
+                for part in fresh:
+                    del self.known[part]
+        return result
+
+    def decode(self, ids: list[int] | np.ndarray) -> str:
         """The text that was encoded."""
-        return b"".join(map(self.decoded.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
+        return b"".join(map(self.decoded.__getitem__, np.asarray(ids).tolist())).decode("utf-8", "surrogatepass")[1:]
 
 
 _codecs: dict[tuple, PieceCodec] = {}
@@ -115,17 +187,6 @@ def _codec(model: bytes, seed: int, dropout: float) -> PieceCodec:
     return _codecs[key]
 
 
-def encode(text: Column, model: bytes, seed: int = 0, dropout: float = 0.1) -> Column:
-    """Array of piece ids of each text; null for a null text, empty for an empty one."""
-
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        codec = _codec(model, seed, dropout)
-        return pd.Series([None if t is None else codec.encode(t) for t in texts], dtype=object)
-
-    return encoded(text)
-
-
 def decode(ids: Column, model: bytes) -> Column:
     """The text of each array of piece ids; null for null."""
 
@@ -138,15 +199,36 @@ def decode(ids: Column, model: bytes) -> Column:
 
 
 def encoded_documents(docs: DataFrame, tokenizers: str, seed: int = 0, dropout: float = 0.1) -> DataFrame:
-    """``docs`` with piece_ids, n_pieces and decoded_text added or replaced; the model file is read on the driver."""
+    """``docs`` with piece_ids, n_pieces and lossless added or replaced.
+
+    ``lossless`` says that the ids were decoded and gave the text again. A null text has null
+    ids and 0 pieces, an empty one no ids. The model file is read on the driver. Texts are
+    encoded in small groups, so a worker holds few of them at a time.
+    """
     model = Path(tokenizers, "piece_bpe_32k.model").read_bytes()
-    encoded = docs.withColumn("piece_ids", encode(F.col("text"), model, seed, dropout))
-    return encoded.withColumns({"n_pieces": F.coalesce(F.size("piece_ids"), F.lit(0)),
-                                "decoded_text": decode(F.col("piece_ids"), model)})
+    docs = docs.drop("piece_ids", "n_pieces", "lossless")
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(model, seed, dropout)
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS):
+                rows = batch.slice(at, TEXTS)
+                texts = rows.column("text").to_pylist()
+                ids = codec.encode([t or "" for t in texts])
+                yield pa.RecordBatch.from_arrays([
+                    *rows.columns,
+                    pa.array([None if t is None else i for t, i in zip(texts, ids)], type=pa.list_(pa.int32())),
+                    pa.array(map(len, ids), type=pa.int32()),
+                    pa.array([codec.decode(i) == (t or "") for t, i in zip(texts, ids)])],
+                    names=[*rows.schema.names, "piece_ids", "n_pieces", "lossless"])
+
+    added = T.StructType().add("piece_ids", T.ArrayType(T.IntegerType())).add(
+        "n_pieces", T.IntegerType()).add("lossless", T.BooleanType())
+    return docs.mapInArrow(encoded, T.StructType([*docs.schema.fields, *added.fields]))
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document under seed 0, and whether they decode to its text."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return encoded_documents(docs, os.environ["TOKENIZER_DIR"]).select(
-        "doc_id", "n_pieces", "piece_ids", F.expr("decoded_text <=> text").alias("lossless"))
+        "doc_id", "n_pieces", "piece_ids", "lossless")
