@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from daybook.llm.corpus import broadcast_if_small, checkpoint_folder, fold, read_table
+from daybook.llm.corpus import broadcast_if_small, checkpoint_folder, cut_lineage, fold, read_table
 from daybook.llm.decontamination import contaminated
 from daybook.llm.language import UNDETERMINED, fit_languages, with_language
 from daybook.llm.personal_data import fit_spans, masked
@@ -34,7 +34,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    hits = contaminated(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
+    hits = cut_lineage(contaminated(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct())
     return docs.join(broadcast_if_small(hits, BROADCAST_IDS), "doc_id", "left_anti").select(*COLUMNS)
 
 

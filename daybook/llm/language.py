@@ -64,16 +64,20 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000, landmarks: int
     if not rows:
         return None
     lang = np.array([r["lang"] for r in rows])
-    grams = np.stack([np.unpackbits(np.frombuffer(r["grams"], dtype=np.uint8)) for r in rows]).astype(np.float32)
-    grams /= np.sqrt(np.maximum(grams.sum(axis=1), 1))[:, None]
+    packed_rows = np.stack([np.frombuffer(r["grams"], dtype=np.uint8) for r in rows])
+
+    def scaled(some: np.ndarray) -> np.ndarray:
+        grams = np.unpackbits(some, axis=1).astype(np.float32)
+        return grams / np.sqrt(np.maximum(grams.sum(axis=1), 1))[:, None]
+
     languages = tuple(sorted(set(lang.tolist())))
     spread = [np.flatnonzero(lang == x) for x in languages]
     chosen = np.concatenate([i[np.unique(np.linspace(0, len(i) - 1, landmarks).astype(int))] for i in spread])
-    marks = grams[chosen].T.copy()
+    marks = scaled(packed_rows[chosen]).T.copy()
     values, vectors = np.linalg.eigh((marks.T @ marks).astype(np.float64))
     kept = values > 1e-6
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    mapped = (grams @ marks) @ whiten
+    mapped = np.concatenate([scaled(packed_rows[at:at + BATCH]) @ marks for at in range(0, len(rows), BATCH)]) @ whiten
     share = 1 / np.array([np.sum(lang == x) for x in lang])[:, None]  # languages weigh the same
     target = (lang[:, None] == np.array(languages)).astype(float)
     solved = np.linalg.solve(mapped.T @ (mapped * share) + ridge * np.eye(mapped.shape[1]), mapped.T @ (target * share))
@@ -94,7 +98,8 @@ def language(text: Column, model: LanguageModel | None) -> Column:
             scores[rows] = np.clip(votes.max(axis=1), 0, 1)
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return named(text)
+    # Otherwise a filter on the result would be pushed below it and the texts classified twice.
+    return named.asNondeterministic()(text)
 
 
 def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

@@ -23,7 +23,7 @@ SPACE = "▁"
 #: Merges never join a space to what stands before it, so these parts are encoded on their own.
 PARTS = re.compile(" *[^ ]+| +")
 #: Encoded parts that a worker keeps (the first ones, so the frequent ones), and texts encoded at once.
-REMEMBERED, TEXTS = 300_000, 200
+REMEMBERED, TEXTS = 200_000, 200
 #: Parts merged together, and the longest of them.
 TOGETHER, LONGEST = 4000, 24
 PLACE = (1 << 32) - 1
