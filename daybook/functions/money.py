@@ -50,4 +50,5 @@ def interest_amount(principal, rate) -> Column:
 
 def end_of_day(day, time_of_day: str = "23:59:59") -> Column:
     """Day -> timestamp_ntz at the given wall-clock time of that day."""
-    return F.concat(_col(day).cast("string"), F.lit(" " + time_of_day)).try_cast("timestamp_ntz")
+    hours, minutes, seconds = map(int, time_of_day.split(":"))
+    return _col(day).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(minutes), F.lit(seconds))

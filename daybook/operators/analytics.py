@@ -122,29 +122,32 @@ def sample_rows(df: DataFrame, fraction: float, seed: int, key_cols: list[str])
     return df.where(h < F.lit(int(round(fraction * buckets))))
 
 
-def anomalous_amounts(ledger: DataFrame, min_rows: int = 10, z: float = 4.0) -> DataFrame:
-    """Ledger rows whose amount is far from their wallet's usual amounts.
-
-    Per wallet and type the mean and standard deviation of amounts are exact
-    aggregates; a row is flagged when its amount lies more than ``z`` standard
-    deviations from the mean of a group with at least ``min_rows`` amounts. The
-    per-wallet statistics are joined back on (user, type); a hot wallet's rows are
-    spread over salted partitions of that join.
+def anomalous_amounts(ledger: DataFrame, z: float = 4.0, shared_rows: float = 5.0) -> DataFrame:
+    """Ledger rows whose amount is far from the other amounts of their wallet and type.
+
+    Each amount is compared with the mean and spread of the rest of its group, to which
+    the amounts of all wallets of that type are added with the weight of ``shared_rows``
+    rows. So one rule serves groups of any size, a single row included, and an extreme
+    amount cannot hide itself by widening its own group's spread. Flagged are distances of
+    more than ``z`` standard deviations. Groups are joined back on (user, type), where
+    Spark splits the rows of a hot wallet.
     """
-    rows = ledger.where(F.col("amount").isNotNull() & F.col("user_id").isNotNull())
-    stats = rows.groupBy("user_id", "transaction_type").agg(
-        F.count(F.lit(1)).alias("wallet_rows"),
-        F.avg(F.col("amount").cast("double")).alias("wallet_mean"),
-        F.stddev_samp(F.col("amount").cast("double")).alias("wallet_stddev"),
-    ).where((F.col("wallet_rows") >= min_rows) & (F.col("wallet_stddev") > 0))
-    salts = 16
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("txn_id", "loaded_at"), F.lit(salts)).cast("int"))
-    stats = stats.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    j = salted.join(stats, on=[salted.user_id.eqNullSafe(stats.user_id),
-                               salted.transaction_type.eqNullSafe(stats.transaction_type),
-                               salted._salt == stats._salt], how="inner")
-    score = (salted.amount.cast("double") - stats.wallet_mean) / stats.wallet_stddev
-    return j.select(
-        salted.txn_id, salted.user_id, salted.timestamp, salted.transaction_type, salted.amount,
-        stats.wallet_rows, stats.wallet_mean, stats.wallet_stddev, score.alias("z_score"),
-    ).where(F.abs(F.col("z_score")) > z)
+    rows = ledger.where(F.col("amount").isNotNull() & F.col("user_id").isNotNull()).withColumn(
+        "_x", F.col("amount").cast("double")).withColumn("_type", F.coalesce("transaction_type", F.lit("")))
+    moments = [F.count("_x").alias("_n"), F.avg("_x").alias("_mean"), F.var_pop("_x").alias("_var")]
+    wallets = rows.groupBy("user_id", "_type").agg(*moments)
+    types = rows.groupBy("_type").agg(F.avg("_x").alias("_type_mean"), F.var_pop("_x").alias("_type_var"))
+    k, others = F.lit(shared_rows), F.col("_n") - 1
+    rest_mean = F.when(others > 0, (F.col("_n") * F.col("_mean") - F.col("_x")) / others).otherwise(F.col("_type_mean"))
+    # Squared distances within the rest of the group: the group's less the share of this row.
+    rest_squares = F.when(others > 0, F.greatest(F.lit(0.0), F.col("_n") * F.col("_var") - F.pow(
+        F.col("_x") - F.col("_mean"), 2) * F.col("_n") / others)).otherwise(0.0)
+    mean = (others * F.col("_rest_mean") + k * F.col("_type_mean")) / (others + k)
+    between = others * k / (others + k) * F.pow(F.col("_rest_mean") - F.col("_type_mean"), 2)
+    spread = F.sqrt((F.col("_rest_squares") + k * F.col("_type_var") + between) / (others + k))
+    joined = rows.join(wallets.join(types, "_type"), ["user_id", "_type"])
+    scored = joined.withColumns({"_rest_mean": rest_mean, "_rest_squares": rest_squares}).select(
+        "txn_id", "user_id", "timestamp", "transaction_type", "amount", F.col("_n").alias("wallet_rows"),
+        mean.alias("usual_amount"), spread.alias("usual_spread"), F.col("_x"))
+    score = F.when(F.col("usual_spread") > 0, (F.col("_x") - F.col("usual_amount")) / F.col("usual_spread"))
+    return scored.withColumn("z_score", score).where(F.abs("z_score") > z).drop("_x")

@@ -184,9 +184,9 @@ def expand_spans(spans: DataFrame, bounds: DataFrame, carry: tuple[str, ...] = (
     )
 
 
-def processing_bounds(ledger_days: DataFrame, rates: DataFrame) -> DataFrame:
-    """One-row (first_day, last_day) over ledger days and non-NULL rate dates."""
-    return date_bounds(ledger_days.select("date"), rates.select("date"))
+def processing_bounds(ledger: DataFrame, rates: DataFrame) -> DataFrame:
+    """One-row (first_day, last_day) over ledger days and non-NULL rate dates, without a keyed shuffle."""
+    return date_bounds(ledger.select("transaction_date"), rates.select("date"))
 
 
 def _panel(ledger: DataFrame, rates: DataFrame | None, bounds: DataFrame | None,
@@ -195,7 +195,7 @@ def _panel(ledger: DataFrame, rates: DataFrame | None, bounds: DataFrame | None,
     if bounds is None:
         if rates is None:
             raise ValueError("give rates or explicit bounds")
-        bounds = processing_bounds(daily, rates)
+        bounds = processing_bounds(ledger, rates)
     return expand_spans(balance_spans(daily), bounds)
 
 

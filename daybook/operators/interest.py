@@ -43,7 +43,7 @@ def _threshold(policy: InterestPolicy):
 def _spans_and_bounds(ledger, rates, bounds, policy):
     daily = daily_movements(ledger, policy)
     if bounds is None:
-        bounds = processing_bounds(daily, rates)
+        bounds = processing_bounds(ledger, rates)
     return balance_spans(daily), bounds
 
 
@@ -159,7 +159,7 @@ def min_balance_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame
     """
     daily = daily_movements(ledger, policy)
     if bounds is None:
-        bounds = processing_bounds(daily, rates)
+        bounds = processing_bounds(ledger, rates)
     hist = wallet_history(ledger, policy).where(F.col("user_id").isNotNull())
     day_low = hist.groupBy("user_id", F.col("transaction_date").alias("date")).agg(
         F.min(F.coalesce(F.col("balance_after_transaction"), zero())).alias("day_low")
@@ -187,7 +187,7 @@ def parcel_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame | Non
         F.coalesce(F.sum(F.when(change < 0, -change)), zero()).alias("outflow"),
     )
     if bounds is None:
-        bounds = processing_bounds(daily, rates)
+        bounds = processing_bounds(ledger, rates)
     return _held_through_previous_day(daily, bounds, rates, policy,
                                       lambda opening: F.greatest(opening - F.col("outflow"), zero()), ("outflow",))
 

@@ -21,7 +21,7 @@ def _interest(spark, tables_dir) -> DataFrame:
 
 
 def _bounds(i):
-    return bal.processing_bounds(bal.daily_movements(i.ledger), i.rates)
+    return bal.processing_bounds(i.ledger, i.rates)
 
 
 # --------------------------------------------------------------------------- inputs

@@ -55,12 +55,18 @@ class StreamPaths:
         return self.path("_checkpoint")
 
 
-def ledger_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
-    return spark.readStream.schema(RAW_LEDGER_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(landing)
+def _landed(spark: SparkSession, schema: str, landing: str, max_files: int | None) -> DataFrame:
+    """Stream of the files of a folder; a micro-batch takes all new files, or ``max_files`` at most."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(landing)
 
 
-def rates_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
-    return spark.readStream.schema(RAW_RATES_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(landing)
+def ledger_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+    return _landed(spark, RAW_LEDGER_SCHEMA, landing, max_files)
+
+
+def rates_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+    return _landed(spark, RAW_RATES_SCHEMA, landing, max_files)
 
 
 def run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
@@ -92,7 +98,7 @@ def read_log(spark: SparkSession, folder: str, schema: str, keys: list[str]) ->
 
 # --------------------------------------------------------------------------- stateless
 
-def ingest(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int = 1) -> None:
+def ingest(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None) -> None:
     """Type landed ledger rows: good rows to store ``ledger``, rejects to store ``quarantine``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -103,7 +109,7 @@ def ingest(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int
     run(ledger_stream(spark, landing, max_files), handle, paths.checkpoint)
 
 
-def late_rows(spark: SparkSession, landing: str, paths: StreamPaths, allowed_days: int = 2, max_files: int = 1) -> None:
+def late_rows(spark: SparkSession, landing: str, paths: StreamPaths, allowed_days: int = 2, max_files: int | None = None) -> None:
     """Route typed rows landing ``allowed_days`` or more days after their day ended to store ``late``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -114,7 +120,7 @@ def late_rows(spark: SparkSession, landing: str, paths: StreamPaths, allowed_day
     run(ledger_stream(spark, landing, max_files), handle, paths.checkpoint)
 
 
-def dedup(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int = 1) -> None:
+def dedup(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None) -> None:
     """Pass each txn_id once, the earliest arrival, into store ``passed``.
 
     Within a batch the earliest copy per id wins; ids already passed by earlier
@@ -138,7 +144,7 @@ def _typed_store(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 KEY_BUCKETS = 64
 
 
-def _typed_stream(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
+def _typed_stream(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
     return type_ledger(select_raw_ledger(ledger_stream(spark, landing, max_files)))
 
 
@@ -147,7 +153,7 @@ def _user_bucket(col: str = "user_id"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(KEY_BUCKETS)).cast("int")
 
 
-def wallet_balances(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int = 1) -> None:
+def wallet_balances(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None) -> None:
     """Keep each wallet's current balance (log ``balances``) as rows land, late rows included.
 
     Balance, row count and latest time are all additive, so this is a plain streaming
@@ -180,7 +186,7 @@ def _wallet_day_totals(typed: DataFrame) -> DataFrame:
     )
 
 
-def daily_net_flow(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int = 1) -> None:
+def daily_net_flow(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None) -> None:
     """Keep money in and out per day (log ``net_flow``); a late row revises its own day.
 
     A streaming aggregation keeps totals per (day, wallet) in the state store; each
@@ -207,7 +213,7 @@ def daily_net_flow(spark: SparkSession, landing: str, paths: StreamPaths, max_fi
     run(pairs, handle, paths.checkpoint, "update")
 
 
-def eod_closings(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int = 1) -> None:
+def eod_closings(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None) -> None:
     """Keep each wallet's closing balance on its active days (log ``closings``).
 
     A streaming aggregation keeps each wallet-day's net change in the state store; a
@@ -249,7 +255,7 @@ def current_closings(spark, paths: StreamPaths) -> DataFrame:
                     ["user_id", "date"])
 
 
-def latest_rates_stream(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int = 1) -> None:
+def latest_rates_stream(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None) -> None:
     """Keep one rate per day (store ``latest``) as rates and restatements are published."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -338,7 +344,7 @@ def _eligible_after_last_activity(states: DataFrame, lo, hi, policy: InterestPol
 
 
 def daily_interest(spark: SparkSession, ledger_landing: str, rates_landing: str, paths: StreamPaths,
-                   max_files: int = 1, policy: InterestPolicy = DEFAULT_POLICY) -> None:
+                   max_files: int | None = None, policy: InterestPolicy = DEFAULT_POLICY) -> None:
     """Daily interest and payouts kept current as ledger rows and rates land.
 
     Both landing folders feed one query (a union of the two streams), so one batch
@@ -491,7 +497,7 @@ def _quality_partials(batch: DataFrame) -> DataFrame:
     )
 
 
-def quality_counts(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int = 1) -> None:
+def quality_counts(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None) -> None:
     """Per landing day: rows, bad times, bad amounts and late rows, each day emitted once it has passed.
 
     A day is closed once a row of a later landing day has arrived (rows land in
@@ -531,7 +537,7 @@ HOURLY_SCHEMA = "hour timestamp_ntz, rows bigint, credits decimal(28,4), debits
 
 
 def hourly_volume(spark: SparkSession, landing: str, paths: StreamPaths, allowed_days: int = 2,
-                  max_files: int = 1) -> None:
+                  max_files: int | None = None) -> None:
     """Hourly volume by event time, each hour emitted once it can no longer change.
 
     A row counts for its hour when it lands before the hour's end plus
@@ -542,7 +548,8 @@ def hourly_volume(spark: SparkSession, landing: str, paths: StreamPaths, allowed
         return hour + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {allowed_days} DAYS")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = type_ledger(select_raw_ledger(batch)).withColumn("hour", F.date_trunc("hour", "timestamp"))
+        typed = type_ledger(select_raw_ledger(batch)).withColumn("hour", F.expr(
+            "timestamp - make_dt_interval(0, 0, minute(timestamp), extract(SECOND FROM timestamp))"))
         on_time = typed.where(F.col("loaded_at") < deadline_of(F.col("hour")))
         debit = is_debit("transaction_type")
         amount = F.coalesce(F.col("amount"), F.lit(0))

@@ -6,22 +6,18 @@ RAW_LEDGER_SCHEMA = ("txn_id bigint, user_id string, timestamp string, transacti
                      "loaded_at timestamp_ntz")
 RAW_RATES_SCHEMA = "date string, rate string, published_at timestamp_ntz"
 
-# The sample ledger, May 2025: user -> (day, time, signed amount); + deposit, - withdrawal.
+# A ledger made up for the tests: wallet -> (day of May 2025, time, signed amount); + deposit, - withdrawal.
 SAMPLE = {
-    "1001": [(20, "10:00", 50), (20, "14:00", 30), (22, "16:00", 15), (25, "10:30", -90)],
-    "1002": [(20, "10:15", 250), (21, "09:00", -50), (22, "10:20", 30), (24, "08:00", -20), (27, "09:00", 100)],
-    "1003": [(20, "10:30", 75), (21, "12:00", 10), (23, "10:00", 5), (26, "10:00", 100)],
-    "1004": [(20, "16:00", 150), (21, "17:00", 20), (24, "10:00", 300), (27, "10:00", -50)],
-    "1005": [(21, "11:00", 500), (22, "13:00", -100), (24, "11:15", 50), (27, "11:00", 75)],
-    "1006": [(21, "11:30", 90), (23, "11:45", 200), (26, "11:00", -10)],
-    "1007": [(21, "14:00", 120), (23, "09:00", -10), (25, "12:00", 40)],
-    "1008": [(21, "15:00", 80), (23, "15:30", 150), (26, "16:00", -200)],
-    "1009": [(22, "11:00", 60), (25, "09:30", 10)],
-    "1010": [(22, "14:30", 105), (24, "14:00", -5), (27, "14:30", 20)],
+    "w1": [(19, "08:15", 310), (24, "17:40", -60)],
+    "w2": [(20, "12:05", 95), (20, "12:06", 12), (23, "09:30", 44)],
+    "w3": [(20, "07:50", 640), (22, "21:10", -640)],
+    "w4": [(21, "13:25", 101), (26, "06:45", 1)],
+    "w5": [(19, "22:00", 720), (21, "10:10", -130), (25, "15:55", 85)],
+    "w6": [(22, "11:11", 40), (23, "18:20", 35)],
 }
-# Sample daily rates, 19 to 27 May 2025; all 0.00054266 except the three listed.
-SAMPLE_RATE_DEFAULT = "0.00054266"
-SAMPLE_RATE_EXCEPTIONS = {20: "0.00055270", 24: "0.00053866", 26: "0.00054369"}
+# Made-up daily rates, 19 to 27 May 2025: the first value but for the days listed.
+SAMPLE_RATE_DEFAULT = "0.00050000"
+SAMPLE_RATE_EXCEPTIONS = {21: "0.00060000", 25: "0.00040000"}
 
 
 def sample_ledger_rows():

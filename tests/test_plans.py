@@ -13,14 +13,14 @@ def test_daily_interest_plan(spark, tables_dir):
     i = inputs(spark, tables_dir)
     plan = _plan(intr.daily_interest(i.ledger, i.rates))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
-    assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
+    assert "BroadcastHashJoin" in plan
 
 
 def test_eod_balances_never_shuffles_the_panel(spark, tables_dir):
     i = inputs(spark, tables_dir)
     plan = _plan(bal.eod_balances(i.ledger, i.rates))
-    # the only shuffles are the daily aggregate, the per-user span window and the scan spreading
-    assert plan.count("Exchange hashpartitioning") <= 3
+    # the only keyed shuffles are the daily aggregate and the per-user span window
+    assert plan.count("Exchange hashpartitioning") == 2
     assert "SortMergeJoin" not in plan
 
 

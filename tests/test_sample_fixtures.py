@@ -16,40 +16,40 @@ def _total(df, col):
 
 def test_sample_history_and_balances(spark):
     ledger, rates = frames(spark, sample_ledger_rows(), sample_rate_rows())
-    assert bal.wallet_history(ledger).count() == 35
+    assert bal.wallet_history(ledger).count() == 14
     eod = bal.eod_balances(ledger, rates)
-    assert eod.count() == 90
-    assert _total(eod, "eod_balance") == Decimal("13320")
-    row = eod.where((F.col("user_id") == "1004") & (F.col("date") == "2025-05-24")).first()
-    assert row["eod_balance"] == Decimal("470")
+    assert eod.count() == 54
+    assert _total(eod, "eod_balance") == Decimal("11855")
+    row = eod.where((F.col("user_id") == "w5") & (F.col("date") == "2025-05-24")).first()
+    assert row["eod_balance"] == Decimal("590")
 
 
 def test_sample_interest(spark):
     ledger, rates = frames(spark, sample_ledger_rows(), sample_rate_rows())
     interest = intr.daily_interest(ledger, rates)
-    assert interest.count() == 18
-    assert _total(interest, "interest_earned") == Decimal("2.5787")
-    r = interest.where((F.col("user_id") == "1004") & (F.col("interest_date") == "2025-05-26")).first()
+    assert interest.count() == 21
+    assert _total(interest, "interest_earned") == Decimal("3.3268")
+    r = interest.where((F.col("user_id") == "w5") & (F.col("interest_date") == "2025-05-25")).first()
     assert (r["eligible_principal"], r["rate"], r["interest_earned"]) == (
-        Decimal("470"), Decimal("0.00054369"), Decimal("0.2555"))
+        Decimal("590"), Decimal("0.00040000"), Decimal("0.2360"))
     payouts = intr.interest_payouts(interest)
-    assert payouts.count() == 18
+    assert payouts.count() == 21
     assert payouts.where(F.date_format("timestamp", "HH:mm:ss") != "23:59:59").count() == 0
 
 
 def test_sample_withdrawal_only_movement(spark):
     ledger, rates = frames(spark, sample_ledger_rows(), sample_rate_rows())
     interest = intr.daily_interest(ledger, rates, policy=DEFAULT_POLICY.with_movement(MOVEMENT_WITHDRAWALS))
-    assert interest.count() == 31
-    assert _total(interest, "interest_earned") == Decimal("4.3704")
+    assert interest.count() == 29
+    assert _total(interest, "interest_earned") == Decimal("4.8045")
 
 
 def test_sample_compounding(spark):
     ledger, rates = frames(spark, sample_ledger_rows(), sample_rate_rows())
     interest = intr.compounded_daily_interest(ledger, rates)
-    assert interest.count() == 20
-    assert _total(interest, "interest_earned") == Decimal("2.6884")
-    assert interest.where(F.col("user_id") == "1010").count() == 3
+    assert interest.count() == 21
+    assert _total(interest, "interest_earned") == Decimal("3.3299")
+    assert interest.where(F.col("user_id") == "w5").count() == 5
 
 
 def test_edge_cases(spark):
@@ -77,9 +77,9 @@ def test_inverted_and_equal_bounds(spark):
     ledger, _ = frames(spark, sample_ledger_rows(), sample_rate_rows())
     assert bal.eod_balances(ledger, bounds=literal_bounds(spark, "2025-05-23", "2025-05-22")).count() == 0
     one = bal.eod_balances(ledger, bounds=literal_bounds(spark, "2025-05-23", "2025-05-23"))
-    assert one.count() == 10
-    carried = one.where(F.col("user_id") == "1004").first()["eod_balance"]
-    assert carried == Decimal("170")
+    assert one.count() == 6
+    carried = one.where(F.col("user_id") == "w5").first()["eod_balance"]
+    assert carried == Decimal("590")
 
 
 def test_null_user_has_history_but_no_balance(spark):

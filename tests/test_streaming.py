@@ -22,9 +22,9 @@ def _ledger_rows():
         rows.append((n, user, ts, kind, amount, LANDED + dt.timedelta(hours=n)))
     # odd rows: a re-delivery landing later, an unreadable time, a bad amount, a row landing days late
     rows.append((3, rows[2][1], rows[2][2], rows[2][3], rows[2][4], LANDED + dt.timedelta(days=3)))
-    rows.append((90, "1001", "2025-02-30 10:00:00", "deposit", "5.00", LANDED + dt.timedelta(hours=50)))
-    rows.append((91, "1002", "2025-05-23 10:00:00", "deposit", "R$ 5,00", LANDED + dt.timedelta(hours=51)))
-    rows.append((92, "1003", "2025-05-20 08:00:00", "withdrawal", "7.00", LANDED + dt.timedelta(days=6)))
+    rows.append((90, "w1", "2025-02-30 10:00:00", "deposit", "5.00", LANDED + dt.timedelta(hours=50)))
+    rows.append((91, "w2", "2025-05-23 10:00:00", "deposit", "R$ 5,00", LANDED + dt.timedelta(hours=51)))
+    rows.append((92, "w3", "2025-05-20 08:00:00", "withdrawal", "7.00", LANDED + dt.timedelta(days=6)))
     return sorted(rows, key=lambda r: r[5])
 
 
@@ -79,7 +79,8 @@ def test_keyed_results_equal_batch(spark, raw_ledger):
 
 def test_late_rows(spark, raw_ledger):
     paths = _run_twice(spark, jobs.late_rows)
-    assert [r.txn_id for r in jobs.late_store(spark, paths).collect()] == [92]
+    # row 3 is of the 20th, and its second delivery lands on the 23rd
+    assert sorted(r.txn_id for r in jobs.late_store(spark, paths).collect()) == [3, 92]
 
 
 def test_latest_rates(spark):
@@ -111,10 +112,10 @@ def _interest_stages():
         ([r for r in ledger if 23 <= day(r) <= 25], [rate(22), rate(23), rate(24), rate(20, "0.00060000")]),
         # a wallet with no id, and a withdrawal on the 22nd landing five days late
         ([r for r in ledger if day(r) >= 26] + [(200, None, "2025-05-26 09:00:00", "deposit", "900.00", None),
-                                                 (201, "1005", "2025-05-22 18:00:00", "withdrawal", "350.00", None)],
+                                                 (201, "w5", "2025-05-22 18:00:00", "withdrawal", "350.00", None)],
          [rate(26), rate(27), rate(28, "0.00050000")]),
         # the missing 25th, a second rate row for the 23rd and a day before every other row
-        ([(202, "1009", "2025-05-21 08:00:00", "deposit", "500.00", None)],
+        ([(202, "w6", "2025-05-21 08:00:00", "deposit", "500.00", None)],
          [rate(25), rate(23, "0.00070000"), ("2025-05-18", "0.00050000", at(28))]),
     ]
 
@@ -138,4 +139,4 @@ def test_interest_revised_incrementally(spark):
         assert _bag(jobs.current_payouts(spark, paths)) == _bag(intr.interest_payouts(want))
     # the last run touched one wallet and added one day before all others: nothing else was recomputed
     last = spark.read.parquet(paths.path("eligible")).where("batch_id = 3")
-    assert {r.user_id for r in last.select("user_id").distinct().collect()} == {"1009"}
+    assert {r.user_id for r in last.select("user_id").distinct().collect()} == {"w6"}
