@@ -7,6 +7,10 @@ import tempfile
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
+#: Sampled labels are broadcast up to this number of rows, and joined by a shuffle beyond it.
+BROADCAST_LABELS = 1_000_000
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -36,6 +40,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def sampled_documents(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
+    """The documents of a sample of ``labels`` (see :func:`labelled_sample`), with their label, computed once.
+
+    Labels are sampled before they meet the documents, so no text is shuffled for a
+    document outside the sample.
+    """
+    picked = labelled_sample(labels, label, "doc_id", per_class).select("doc_id", label)
+    return cut_lineage(docs.join(broadcast_if_small(picked, BROADCAST_LABELS), "doc_id"))
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's shared folder for results between steps.
 

@@ -10,8 +10,10 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from daybook.llm.corpus import fold, labelled_sample, read_table
+from daybook.llm.corpus import fold, labelled_sample, read_table, sampled_documents
 
+#: Documents of either class to learn from, about.
+PER_CLASS = 4000
 #: Statistics of a text, by name; each is 0 for a null or empty text.
 STATISTICS = {
     "n_words": "size(_words)",
@@ -65,7 +67,7 @@ def _holds(rule: Rule):
     return reduce(lambda a, b: a & b, [F.col(n) <= x if op == "<=" else F.col(n) > x for n, op, x in rule])
 
 
-def fit_quality(labelled: DataFrame, per_class: int = 4000, trees: int = 12, depth: int = 3,
+def fit_quality(labelled: DataFrame, per_class: int = PER_CLASS, trees: int = 12, depth: int = 3,
                 lasso: float = 0.002) -> RuleModel:
     """Learn from rows of (doc_id, text, quality 0/1), at most about ``per_class`` of each class.
 
@@ -110,6 +112,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document; labels of fold 1 of 3 are held out from learning."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = fit_quality(docs.join(labels.where(fold(F.col("doc_id"), 3) != 1), "doc_id"))
+    model = fit_quality(sampled_documents(docs, labels.where(fold(F.col("doc_id"), 3) != 1), "quality", PER_CLASS))
     return score_quality(docs, model).select(
         "doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), "score", "predicted", *STATISTICS)

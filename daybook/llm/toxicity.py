@@ -9,8 +9,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from daybook.llm.corpus import fold, labelled_sample, read_table
+from daybook.llm.corpus import fold, labelled_sample, read_table, sampled_documents
 
+#: Documents of either class to learn from, about.
+PER_CLASS = 5000
 WORDS = re.compile(r"[^\W_]+")
 RESULT = ("score double, n_words long, "
           "passages array<struct<start: long, end: long, score: double>>")
@@ -117,7 +119,7 @@ def word_log_odds(sample: DataFrame, prior: float, min_z: float, max_words: int)
     return {r["word"]: r["odds"] for r in rows}, min(float(other), -1e-3)
 
 
-def fit_toxicity(labelled: DataFrame, per_class: int = 5000, prior: float = 0.1, min_z: float = 3.5,
+def fit_toxicity(labelled: DataFrame, per_class: int = PER_CLASS, prior: float = 0.1, min_z: float = 3.5,
                  max_words: int = 20000) -> ToxicityModel:
     """Learn from rows of (doc_id, text, toxic 0/1).
 
@@ -166,6 +168,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; labels of fold 0 of 5 are held out from learning."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(labels.where(fold(F.col("doc_id"), 5) != 0), "doc_id"))
+    model = fit_toxicity(sampled_documents(docs, labels.where(fold(F.col("doc_id"), 5) != 0), "toxic", PER_CLASS))
     return score_toxicity(docs, model).select(
         "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", "predicted", "passages")

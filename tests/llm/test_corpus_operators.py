@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.chat import conversation_digests, format_conversations, training_examples
 from daybook.llm.components import connected_components
+from daybook.llm.corpus import sampled_documents
 from daybook.llm.decontamination import contaminated
 from daybook.llm.language import fit_languages, with_language
 from daybook.llm.minhash import likeness, with_fingerprint
@@ -96,3 +97,15 @@ def test_models_learn_and_survive_tables_without_labels(spark):
     assert with_language(full, fit_languages(empty)).where("lang_pred = 'und'").count() == 120
     assert score_toxicity(full, fit_toxicity(empty)).where("predicted = 1").count() == 0
     assert empty.select(personal_spans(F.col("text"), fit_spans(empty))).count() == 0
+
+
+def test_sampled_documents_take_every_row_of_small_classes(spark):
+    docs = spark.createDataFrame([(1, "a", "x"), (1, "a", "x"), (2, None, "x"), (3, "c", "x"), (None, "d", "x")], DOCS)
+    labels = spark.createDataFrame([(1, 0, "y"), (2, 1, "y"), (3, None, "y"), (None, 1, "y"), (9, 1, "y")],
+                                   "doc_id long, toxic int, text string")
+    found = sampled_documents(docs, labels, "toxic", 100)
+    assert sorted(tuple(r) for r in found.select("doc_id", "text", "toxic").collect()) == [(1, "a", 0), (1, "a", 0), (2, None, 1)]
+    many = spark.range(4000).selectExpr("id AS doc_id", "string(id) AS text")
+    sizes = sampled_documents(many, many.selectExpr("doc_id", "int(doc_id < 50) AS toxic"), "toxic", 400).groupBy("toxic").count()
+    sizes = {r["toxic"]: r["count"] for r in sizes.collect()}
+    assert sizes[1] == 50 and 300 < sizes[0] < 500
