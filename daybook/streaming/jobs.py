@@ -31,7 +31,7 @@ from daybook.functions.money import is_debit, money, money_sum, signed_amount
 from daybook.functions.parsing import parse_amount, parse_event_time
 from daybook.sources.ledger import LEDGER_COLUMNS, dedup_ledger, ledger_rejects, select_raw_ledger, type_ledger
 from daybook.sources.rates import latest_rates, type_rates
-from daybook.streaming.store import BATCH, append_batch, read_store
+from daybook.streaming.store import BATCH, append_batch, read_store, read_written
 
 RAW_LEDGER_SCHEMA = ("txn_id bigint, user_id string, timestamp string, transaction_type string, amount string, "
                      "loaded_at timestamp_ntz")
@@ -89,11 +89,8 @@ def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def read_log(spark: SparkSession, folder: str, schema: str, keys: list[str]) -> DataFrame:
-    try:
-        log = spark.read.parquet(folder)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    return latest_rows(log, keys)
+    log = read_written(spark, folder)
+    return spark.createDataFrame([], schema) if log is None else latest_rows(log, keys)
 
 
 # --------------------------------------------------------------------------- stateless
@@ -229,7 +226,7 @@ def eod_closings(spark: SparkSession, landing: str, paths: StreamPaths, max_file
         append_batch(batch, paths.path("day_nets"), batch_id, ("user_bucket",))
         touched = batch.select("user_bucket", F.struct("user_id").alias("_key")).distinct()
         log = spark.read.parquet(paths.path("day_nets")).withColumn("_key", F.struct("user_id"))
-        log = log.join(F.broadcast(touched), ["user_bucket", "_key"], "left_semi").drop("_key")
+        log = log.join(touched, ["user_bucket", "_key"], "left_semi").drop("_key")
         current = latest_rows(log, ["user_bucket", "user_id", "transaction_date"])
         upto = Window.partitionBy("user_id").orderBy("transaction_date").rowsBetween(
             Window.unboundedPreceding, Window.currentRow)
@@ -287,18 +284,16 @@ PAYOUT_SCHEMA = "user_id string, timestamp timestamp_ntz, transaction_type strin
 
 def _batch_rows(spark: SparkSession, folder: str, schema: str, batch_id: int) -> DataFrame:
     """The rows micro-batch ``batch_id`` wrote to a store (partition-pruned), or none."""
-    try:
-        df = spark.read.parquet(folder)
-    except Exception:
+    df = read_written(spark, folder)
+    if df is None:
         return spark.createDataFrame([], schema)
     return df.where(F.col(BATCH) == F.lit(int(batch_id))).drop(BATCH)
 
 
 def _log(spark: SparkSession, folder: str, schema: str, before_batch: int | None = None) -> DataFrame:
     """A batch store with its ``batch_id`` column (optionally only earlier batches); empty if never written."""
-    try:
-        df = spark.read.parquet(folder)
-    except Exception:
+    df = read_written(spark, folder)
+    if df is None:
         return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
     return df if before_batch is None else df.where(F.col(BATCH) < F.lit(int(before_batch)))
 
@@ -522,10 +517,8 @@ def finish_quality_counts(spark: SparkSession, paths: StreamPaths) -> None:
 
 
 def _next_batch(spark: SparkSession, paths: StreamPaths) -> int:
-    try:
-        last = spark.read.parquet(paths.path("partials")).agg(F.max(BATCH)).first()[0]
-    except Exception:
-        last = None
+    partials = read_written(spark, paths.path("partials"))
+    last = None if partials is None else partials.agg(F.max(BATCH)).first()[0]
     return 0 if last is None else int(last) + 1
 
 

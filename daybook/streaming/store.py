@@ -6,20 +6,19 @@ rows. Every batch writes its output into a ``batch_id=<id>`` partition with dyna
 partition overwrite, so a re-run replaces its own earlier attempt and nothing is
 lost or doubled.
 
-Upserts: a result keyed by (say) user is kept as a versioned table; a batch
-recomputes only the keys it touched, from the accumulated store of typed rows,
-and publishes the table with those keys replaced. The recompute depends only on
-the store, so a re-run batch publishes the same table again.
+Upserts: a result keyed by (say) user is kept as a log; a batch recomputes only the
+keys it touched and appends them, and readers take each key's newest batch.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.sources.tables import publish_table
-
 BATCH = "batch_id"
+#: How Spark reports a folder that is missing or holds no file yet.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def append_batch(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -33,41 +32,25 @@ def append_batch(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[
      .partitionBy(*partition_by, BATCH).parquet(folder))
 
 
-def read_store(spark: SparkSession, folder: str, schema: str | None = None, before_batch: int | None = None) -> DataFrame:
-    """Rows of a batch store; only batches before ``before_batch`` when given. Empty if nothing was written."""
+def read_written(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The rows of a folder with their partition columns, or None if nothing was ever written there.
+
+    Any other failure to read is raised: taking it for an empty store would pass
+    old rows again or forget earlier results.
+    """
     try:
-        df = spark.read.parquet(folder)
-    except Exception:
-        if schema is None:
+        return spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
             raise
+        return None
+
+
+def read_store(spark: SparkSession, folder: str, schema: str, before_batch: int | None = None) -> DataFrame:
+    """Rows of a batch store; only batches before ``before_batch`` when given. Empty if nothing was written."""
+    df = read_written(spark, folder)
+    if df is None:
         return spark.createDataFrame([], schema)
     if before_batch is not None:
         df = df.where(F.col(BATCH) < F.lit(int(before_batch)))
     return df.drop(BATCH)
-
-
-def store_exists(spark: SparkSession, folder: str) -> bool:
-    try:
-        spark.read.parquet(folder).schema
-        return True
-    except Exception:
-        return False
-
-
-def upsert_keys(current: DataFrame | None, fresh: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:
-    """``current`` without the touched keys (matched null-safely), plus the fresh rows of those keys."""
-    if current is None:
-        return fresh
-    t = touched.select(*[F.col(k).alias("_t_" + k) for k in keys]).distinct()
-    cond = [current[k].eqNullSafe(t["_t_" + k]) for k in keys]
-    kept = current.join(t, cond, "left_anti")
-    return kept.unionByName(fresh.select(*current.columns))
-
-
-def current_version(spark: SparkSession, name: str) -> DataFrame | None:
-    """The table's current content, or None before its first version."""
-    return spark.table(name) if spark.catalog.tableExists(name) else None
-
-
-def publish(df: DataFrame, root: str, name: str) -> str:
-    return publish_table(df, root, name)

@@ -11,6 +11,7 @@ from daybook.operators import balances as bal
 from daybook.sources.ledger import dedup_ledger, select_raw_ledger, type_ledger
 from daybook.sources.rates import latest_rates, type_rates
 from daybook.streaming import jobs
+from daybook.streaming.store import read_store
 from tests.samples import RAW_LEDGER_SCHEMA, RAW_RATES_SCHEMA, sample_ledger_rows, sample_rate_rows
 
 LANDED = dt.datetime(2025, 5, 20, 12)
@@ -140,3 +141,12 @@ def test_interest_revised_incrementally(spark):
     # the last run touched one wallet and added one day before all others: nothing else was recomputed
     last = spark.read.parquet(paths.path("eligible")).where("batch_id = 3")
     assert {r.user_id for r in last.select("user_id").distinct().collect()} == {"w6"}
+
+
+def test_an_unreadable_store_raises_and_a_missing_one_is_empty(spark, tmp_path):
+    assert read_store(spark, str(tmp_path / "missing"), "txn_id long").count() == 0
+    broken = tmp_path / "broken"
+    broken.mkdir()
+    (broken / "part-0.parquet").write_bytes(b"damaged on purpose for this test")
+    with pytest.raises(Exception, match="(?i)parquet|footer|read"):
+        read_store(spark, str(broken), "txn_id long")
