@@ -14,15 +14,16 @@ work is done at that grain and expanded to calendar days last:
    global aggregate, so it has exactly one row) and expanded with
    ``explode(sequence())``, a narrow step. The users x days panel is never shuffled.
 
-The per-transaction history splits each wallet into (user, hour) buckets: a small
-per-user window over bucket totals gives each bucket's opening balance, and the
-row-level running sum is partitioned by (user, bucket), so even a wallet holding a
-large share of all rows is spread over many tasks.
+The per-transaction history is one window per wallet. Only wallets too large for one
+task are split into (user, hour) buckets: a small per-user window over bucket totals
+gives each bucket's opening balance, and the row-level running sum is partitioned by
+(user, bucket), so even a wallet holding a large share of all rows is spread over many
+tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.money import is_debit, money, signed_amount
@@ -35,6 +36,12 @@ from daybook.policy import (
     InterestPolicy,
 )
 
+#: Rows of a wallet that one task sorts and sums; larger wallets are split by time.
+ROWS_IN_ONE_TASK = 1_000_000
+#: Upper bound for the number of wallets that are split, so that their ids can be broadcast.
+MOST_LARGE_WALLETS = 100_000
+
+
 def zero():
     """A decimal(18,4) zero, the default of every balance."""
     return F.lit(0).cast("decimal(18,4)")
@@ -46,18 +53,45 @@ def _signed(policy: InterestPolicy):
 
 # --------------------------------------------------------------------------- history
 
-def bucketed_running_sums(rows: DataFrame, order: list[str], values: list[str], bucket: str = "hour",
-                          time_col: str = "timestamp") -> DataFrame:
-    """Running sums of ``values`` per user_id in (time bucket, ``order``) order, without hot tasks.
-
-    Rows are shuffled once, by (user, date_trunc(bucket, time_col)), and summed in
-    order within each bucket. Bucket totals are aggregated on that same
-    partitioning (no second shuffle, no second scan); one small window per user
-    over the totals gives each bucket's opening sums, which are joined back on the
-    bucket key. The key is ``struct(user_id)`` so that the NULL user is one group
-    that also matches itself in the join. ``order`` must sort rows within a bucket
-    and agree with ``time_col``. Adds ``run_<value>`` columns; NULL values add
-    nothing (a running sum is NULL while every value so far is NULL).
+def large_wallets(rows: DataFrame, max_rows: int) -> DataFrame:
+    """User ids (column ``_large``) with more than ``max_rows`` rows and over a 100,000th of all rows.
+
+    The second condition keeps the result under 100,000 ids, however large the ledger.
+    """
+    counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg((F.sum("_n") / MOST_LARGE_WALLETS).alias("_share"))
+    return counts.crossJoin(F.broadcast(total)).where(
+        (F.col("_n") > max_rows) & (F.col("_n") > F.col("_share"))).select(F.col("user_id").alias("_large"))
+
+
+def running_sums(rows: DataFrame, order: list[str], values: list[str], bucket: str = "hour",
+                 time_col: str = "timestamp", max_rows: int | None = ROWS_IN_ONE_TASK) -> DataFrame:
+    """Running sums of ``values`` per user_id in ``order``, without hot tasks.
+
+    A usual wallet is one window: one shuffle and no join. Wallets with more than
+    ``max_rows`` rows are split by time buckets (see :func:`_bucketed_sums`); None
+    splits no wallet. ``order`` must agree with ``time_col``. Adds ``run_<value>``
+    columns; NULL values add nothing (a running sum is NULL while every value so far is
+    NULL). The NULL user is one group of its own.
+    """
+    def whole(some: DataFrame) -> DataFrame:
+        upto = Window.partitionBy("user_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return some.select("*", *[F.sum(v).over(upto).alias("run_" + v) for v in values])
+
+    if max_rows is None:
+        return whole(rows)
+    large = F.broadcast(large_wallets(rows, max_rows))
+    same = F.col("user_id").eqNullSafe(F.col("_large"))
+    return whole(rows.join(large, same, "left_anti")).unionByName(
+        _bucketed_sums(rows.join(large, same, "left_semi"), order, values, bucket, time_col))
+
+
+def _bucketed_sums(rows: DataFrame, order: list[str], values: list[str], bucket: str, time_col: str) -> DataFrame:
+    """Running sums within (user, time bucket), plus the opening sums of each bucket.
+
+    Bucket totals are aggregated on the same partitioning; a small window per user over
+    them gives the opening sums, joined back on the bucket. The key is
+    ``struct(user_id)`` so that the NULL user also matches itself in the join.
     """
     rows = rows.select("*", F.struct("user_id").alias("_key"), F.date_trunc(bucket, time_col).alias("_bucket"))
     within = Window.partitionBy("_key", "_bucket").orderBy(*order).rowsBetween(
@@ -79,13 +113,13 @@ def bucketed_running_sums(rows: DataFrame, order: list[str], values: list[str],
 
 
 def wallet_history(ledger: DataFrame, policy: InterestPolicy = DEFAULT_POLICY, bucket: str = "hour",
-                   keep: tuple[str, ...] = ()) -> DataFrame:
+                   keep: tuple[str, ...] = (), max_rows: int | None = ROWS_IN_ONE_TASK) -> DataFrame:
     """Balance after each ledger row, per user, ordered by timestamp then txn_id.
 
     Ties in (timestamp, txn_id) are broken by load time, type and signed amount.
     ``balance_after_transaction`` is NULL while every amount so far is NULL. The NULL
-    user is one group of its own. ``bucket`` is the ``date_trunc`` unit that splits a
-    wallet's rows across tasks; any unit gives the same result.
+    user is one group of its own. ``bucket`` is the ``date_trunc`` unit that splits the
+    rows of wallets with more than ``max_rows`` rows across tasks; any setting gives the same result.
     ``keep`` names extra ledger columns to carry through (e.g. type and amount).
     """
     rows = ledger.select(
@@ -96,7 +130,7 @@ def wallet_history(ledger: DataFrame, policy: InterestPolicy = DEFAULT_POLICY, b
     # Rows equal in (user, timestamp, txn_id) should be identical copies; when a feed
     # breaks that, the earlier-loaded row goes first so every run gives one answer.
     order = ["timestamp", "txn_id", "_tie_loaded", "_tie_type", "change"]
-    out = bucketed_running_sums(rows, order, ["change"], bucket)
+    out = running_sums(rows, order, ["change"], bucket, max_rows=max_rows)
     return out.select(
         "txn_id", "user_id", "timestamp", "transaction_date", *keep,
         money(F.col("run_change")).alias("balance_after_transaction"),
@@ -116,13 +150,14 @@ def movement_flag(policy: InterestPolicy = DEFAULT_POLICY):
     raise ValueError(policy.movement)
 
 
-def daily_movements(ledger: DataFrame, policy: InterestPolicy = DEFAULT_POLICY) -> DataFrame:
-    """One row per (user_id, day) with activity: net change, row counts and movement flag."""
+def daily_movements(ledger: DataFrame, policy: InterestPolicy = DEFAULT_POLICY, *more: Column) -> DataFrame:
+    """One row per (user_id, day) with activity: net change, row counts, movement flag and ``more`` aggregates."""
     return ledger.groupBy("user_id", F.col("transaction_date").alias("date")).agg(
         F.sum(_signed(policy)).alias("net"),
         F.count("amount").alias("amounts"),
         F.count(F.lit(1)).alias("rows"),
         F.max(movement_flag(policy)).alias("moved"),
+        *more,
     )
 
 
@@ -214,6 +249,13 @@ def eod_balances(ledger: DataFrame, rates: DataFrame | None = None, bounds: Data
     )
 
 
+def negative_balance_days(ledger: DataFrame, rates: DataFrame, policy: InterestPolicy = DEFAULT_POLICY) -> DataFrame:
+    """End-of-day balance rows below 0. Only spans with a balance below 0 are expanded to days."""
+    spans = balance_spans(daily_movements(ledger.where(F.col("user_id").isNotNull()), policy)).where("closing < 0")
+    days = expand_spans(spans, processing_bounds(ledger, rates))
+    return days.select("user_id", "date", money("eod").alias("eod_balance")).where("eod_balance < 0")
+
+
 def sparse_balances(ledger: DataFrame, rates: DataFrame | None = None, bounds: DataFrame | None = None,
                     policy: InterestPolicy = DEFAULT_POLICY) -> DataFrame:
     """User-day panel with the closing balance on active days and NULL elsewhere."""

@@ -56,11 +56,6 @@ def odd_amounts(ledger: DataFrame) -> DataFrame:
     )
 
 
-def negative_balance_days(eod: DataFrame) -> DataFrame:
-    """Balance panel rows that close below 0."""
-    return eod.where(F.col("eod_balance") < 0)
-
-
 def same_time_ties(ledger: DataFrame, debit_type: str = "withdrawal") -> DataFrame:
     """(user, second) pairs with several rows, whose order the time alone cannot settle."""
     return (
@@ -98,8 +93,9 @@ def _stack_checks(*one_row_frames: DataFrame) -> DataFrame:
     return wide.selectExpr(f"stack({len(wide.columns)}, {pairs}) AS (check, value)")
 
 
-def quality_report(raw_ledger: DataFrame, raw_rates: DataFrame, eod: DataFrame, bounds: DataFrame) -> DataFrame:
-    """One (check, value) row per quality check over both inputs and the balance panel.
+def quality_report(raw_ledger: DataFrame, raw_rates: DataFrame, negative_days: DataFrame,
+                   bounds: DataFrame) -> DataFrame:
+    """One (check, value) row per quality check over both inputs, with the number of ``negative_days``.
 
     The ledger checks are one pass over the raw ledger, the rate checks one pass over
     the rate feed; the distinct txn_id count is the only extra shuffle.
@@ -134,5 +130,5 @@ def quality_report(raw_ledger: DataFrame, raw_rates: DataFrame, eod: DataFrame,
     no_rate = calendar(bounds, "day").join(with_rate, "day", "left_anti").agg(
         F.count(F.lit(1)).alias("days_without_rate")
     )
-    negative = eod.where(F.col("eod_balance") < 0).agg(F.count(F.lit(1)).alias("negative_balance_days"))
+    negative = negative_days.agg(F.count(F.lit(1)).alias("negative_balance_days"))
     return _stack_checks(ledger, rates, repeated, no_rate, negative)

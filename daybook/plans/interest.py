@@ -95,8 +95,11 @@ def preview_history(spark: SparkSession, tables_dir: str, n: int = 30) -> DataFr
     """First rows of the wallet history by user, time and id, with type and amount."""
     from daybook.operators.balances import wallet_history
 
-    h = wallet_history(inputs(spark, tables_dir).ledger, keep=("transaction_type", "amount"))
-    return h.orderBy(F.col("user_id").asc_nulls_first(), "timestamp", "txn_id").limit(n).select(
+    order = [F.col("user_id").asc_nulls_first(), "timestamp", "txn_id"]
+    # No later row of a wallet counts for the balance after an earlier one, so the first rows suffice.
+    first = inputs(spark, tables_dir).ledger.orderBy(*order, "loaded_at", "transaction_type", "amount").limit(n)
+    h = wallet_history(first, keep=("transaction_type", "amount"), max_rows=None)
+    return h.orderBy(*order).select(
         "user_id", "timestamp", "transaction_type", "amount", "balance_after_transaction"
     )
 

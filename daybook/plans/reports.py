@@ -51,8 +51,8 @@ def latest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All quality checks as (check, value); saved as table data_quality_report."""
     i = inputs(spark, tables_dir)
-    eod = bal.eod_balances(i.ledger, i.rates)
-    df = qa.quality_report(i.raw_ledger, i.raw_rates, eod, _bounds(i))
+    negative = bal.negative_balance_days(i.ledger, i.rates)
+    df = qa.quality_report(i.raw_ledger, i.raw_rates, negative, _bounds(i))
     return spark.read.parquet(publish_table(df, output_root(spark), "data_quality_report"))
 
 
@@ -75,7 +75,7 @@ def odd_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def negative_balance_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wallet-days that close overdrawn."""
     i = inputs(spark, tables_dir)
-    return qa.negative_balance_days(bal.eod_balances(i.ledger, i.rates))
+    return bal.negative_balance_days(i.ledger, i.rates)
 
 
 def same_time_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,8 +137,16 @@ def approx_busiest_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_interest_audit(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
-    """A reproducible 1% sample of daily interest rows."""
-    return an.sample_rows(_interest(spark, tables_dir), 0.01, seed, intr.INTEREST_COLUMNS)
+    """A reproducible 1% sample of daily interest rows.
+
+    Rates published twice give identical interest rows. They are told apart by a copy
+    number from the small rate feed, so that each is picked or left on its own.
+    """
+    i = inputs(spark, tables_dir)
+    rates = i.rates.groupBy("date", "rate").count().select(
+        "date", "rate", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("copy"))
+    rows = intr.daily_interest(i.ledger, rates, keep=("copy",))
+    return an.sample_rows(rows, 0.01, seed, rows.columns).select(*intr.INTEREST_COLUMNS)
 
 
 # --------------------------------------------------------------------------- posted payouts
