@@ -12,9 +12,13 @@ measured size is under the broadcast threshold and sort-merges otherwise.
 
 from __future__ import annotations
 
+import sys
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.money import end_of_day, interest_amount, money, signed_amount
@@ -186,31 +190,59 @@ def parcel_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame | Non
 
 # --------------------------------------------------------------------------- path-dependent runs
 
-def _credit_days(days: Column, threshold: Column, credit_is_movement: bool) -> Column:
-    """The days that pay, with their principal and rates, when each day's interest is credited at its end.
-
-    ``days`` is one user's array of (date, sod, rates) in date order; it holds every day
-    that may pay. The fold carries the interest credited so far and the last day that paid.
-    """
-    start = F.struct(
-        zero().alias("credited"), F.lit(None).cast("date").alias("last_paid"),
-        F.expr("CAST(array() AS array<struct<date: date, principal: decimal(18,4), rates: array<decimal(10,8)>>>)")
-        .alias("paid"))
-
-    def step(state: Column, day: Column) -> Column:
-        principal = money(day["sod"] + state["credited"])
-        may_earn = principal > threshold
-        if credit_is_movement:
-            may_earn &= ~F.coalesce(state["last_paid"] == F.date_sub(day["date"], 1), F.lit(False))
-        earned = F.aggregate(day["rates"], zero(), lambda total, rate: money(
-            total + F.greatest(F.coalesce(interest_amount(principal, rate), zero()), zero())))
-        entry = F.struct(day["date"].alias("date"), principal.alias("principal"), day["rates"].alias("rates"))
-        # A one-element array gives the day's interest a name, so that it is computed once.
-        return F.transform(F.array(F.when(may_earn, earned).otherwise(zero())), lambda today: F.when(
-            today > 0, F.struct(money(state["credited"] + today).alias("credited"), day["date"].alias("last_paid"),
-                                F.concat(state["paid"], F.array(entry)).alias("paid"))).otherwise(state))[0]
-
-    return F.aggregate(days, start, step)["paid"]
+_SCALE_MONEY = 10 ** 4
+_SCALE_RATE = 10 ** 8
+_SCALE_PRODUCT = _SCALE_RATE  # money x rate has 12 places; interest keeps 4
+
+
+def _round_interest(principal_units: int, rate_units: int) -> int:
+    """round-half-up(principal x rate) in 1/10000 units, from scaled integers."""
+    prod = principal_units * rate_units
+    q, r = divmod(abs(prod), _SCALE_PRODUCT)
+    if 2 * r >= _SCALE_PRODUCT:
+        q += 1
+    return q if prod >= 0 else -q
+
+
+def _credited_run(threshold: Decimal, credit_is_movement: bool):
+    """The per-user day loop, on scaled integers (money in 1/10^4, rates in 1/10^8)."""
+    thr = int(Decimal(threshold) * _SCALE_MONEY)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day_num")
+        out_day, out_principal, out_rate, out_interest = [], [], [], []
+        credited = 0
+        paid_prev = False
+        prev_day = None
+        for day, sod, moved, rates in zip(pdf["day_num"].tolist(), pdf["sod_units"].tolist(),
+                                          pdf["moved_prev_day"].tolist(), pdf["rate_units"].tolist()):
+            if prev_day is not None and day - prev_day != 1:
+                paid_prev = False
+            prev_day = day
+            principal = sod + credited
+            paid_today = 0
+            if principal > thr and not moved and not (credit_is_movement and paid_prev) and rates is not None:
+                for rate in rates:
+                    if rate is None:
+                        continue
+                    amount = _round_interest(principal, int(rate))
+                    if amount > 0:
+                        out_day.append(day)
+                        out_principal.append(principal)
+                        out_rate.append(int(rate))
+                        out_interest.append(amount)
+                        paid_today += amount
+            credited += paid_today
+            paid_prev = paid_today > 0
+        return pd.DataFrame({
+            "user_id": pd.Series([pdf["user_id"].iloc[0]] * len(out_day), dtype=object),
+            "day_num": np.asarray(out_day, dtype=np.int32),
+            "principal_units": np.asarray(out_principal, dtype=np.int64),
+            "rate_units": np.asarray(out_rate, dtype=np.int64),
+            "interest_units": np.asarray(out_interest, dtype=np.int64),
+        })
+
+    return run
 
 
 def credited_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame | None = None,
@@ -221,7 +253,7 @@ def credited_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame | N
     what posting every payout back to the ledger before the next daily run does.
 
     Each user's days form one sequence whose length is the calendar's, however
-    many rows the wallet has, so the per-user step (a fold over the array of that
+    many rows the wallet has, so the per-user step (a pandas function over that
     user's days) is bounded. Users who are never eligible on their own balances can
     never earn (credits only start from an eligible day) and are skipped, and each
     user's days start at their first eligible day.
@@ -240,17 +272,35 @@ def credited_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame | N
     spans = spans.where(F.col("user_id").isNotNull()).select(
         "*", F.min(first_eligible).over(Window.partitionBy("user_id")).alias("start_day")
     ).where(F.col("start_day").isNotNull())
-    p = expand_spans(spans, bounds, carry=("start_day",)).where(F.col("date") >= F.col("start_day"))
-    # Days blocked by movement or without a rate can never pay, so they are dropped before
-    # the per-user shuffle. The rate feed is calendar-sized and joined by day.
-    day_rates = rates.where(F.col("date").isNotNull()).groupBy("date").agg(F.collect_list("rate").alias("rates"))
-    days = p.where(~F.col("moved_prev_day")).join(day_rates, "date").groupBy("user_id").agg(
-        F.sort_array(F.collect_list(F.struct("date", money("sod").alias("sod"), "rates"))).alias("days"))
-    paid = days.select("user_id", F.explode(_credit_days(F.col("days"), thr, credit_is_movement)).alias("day"))
-    return paid.select(
-        "user_id", F.col("day.date").alias("interest_date"), F.col("day.principal").alias("eligible_principal"),
-        F.explode("day.rates").alias("rate"),
-    ).withColumn("interest_earned", interest_amount("eligible_principal", "rate")).where(F.col("interest_earned") > 0)
+    epoch = F.lit("1970-01-01").cast("date")
+    p = expand_spans(spans, bounds, carry=("start_day",)).where(F.col("date") >= F.col("start_day")).select(
+        "user_id", F.col("date").alias("interest_date"),
+        (F.col("sod") * _SCALE_MONEY).cast("bigint").alias("sod_units"), "moved_prev_day",
+    )
+    # Rates of each day as integer units; the rate feed is calendar-sized and joined by day.
+    day_rates = rates.where(F.col("date").isNotNull()).groupBy(F.col("date").alias("interest_date")).agg(
+        F.collect_list(F.coalesce((F.col("rate") * _SCALE_RATE).cast("bigint"), F.lit(None))).alias("rate_units")
+    )
+    # Days blocked by movement or without a rate can never pay; the loop reads a gap in
+    # days as "nothing paid", so they are dropped before the per-user shuffle.
+    p = p.where(~F.col("moved_prev_day")).join(day_rates, "interest_date", "inner").select(
+        "user_id", F.datediff("interest_date", epoch).alias("day_num"), "sod_units", "moved_prev_day", "rate_units"
+    )
+    schema = "user_id string, day_num int, principal_units bigint, rate_units bigint, interest_units bigint"
+    # Ship the per-user step by value so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    fn = _credited_run(policy.threshold, credit_is_movement)
+    out = p.groupBy("user_id").applyInPandas(fn, schema)
+
+    def scaled(col, scale, typ):
+        return (F.col(col).cast("decimal(20,0)") / F.lit(scale)).cast(typ)
+
+    return out.select(
+        "user_id", F.date_add(epoch, F.col("day_num")).alias("interest_date"),
+        scaled("principal_units", _SCALE_MONEY, "decimal(18,4)").alias("eligible_principal"),
+        scaled("rate_units", _SCALE_RATE, "decimal(10,8)").alias("rate"),
+        scaled("interest_units", _SCALE_MONEY, "decimal(18,4)").alias("interest_earned"),
+    )
 
 
 def compounded_daily_interest(ledger, rates, bounds=None, policy: InterestPolicy = DEFAULT_POLICY) -> DataFrame:
