@@ -2,12 +2,12 @@
 
 import bisect
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
 
-from daybook.plans import reports
+from daybook.plans import interest, reports
 from daybook.plans.reference_sql import SHARED, SQL_DIR
 
 
@@ -75,3 +75,18 @@ def test_busiest_wallets_bounds(spark, tables_dir, exact):
     got = {r.user_id: r.est_rows for r in reports.approx_busiest_wallets(spark, tables_dir).collect()}
     assert all(u in got for u, c in counts.items() if c >= 0.015 * n)
     assert all(counts[u] >= 0.005 * n and abs(c - counts[u]) <= 0.005 * n for u, c in got.items())
+
+
+def test_interest_sample_picks_equal_rows_independently(spark, tables_dir, tmp_path):
+    """Made-up rates: every stored rate is published twice, so each interest row occurs at least twice."""
+    rates = spark.read.parquet(f"{tables_dir}/cdi_rates.parquet")
+    rates.unionByName(rates).write.parquet(f"{tmp_path}/cdi_rates.parquet")
+    (tmp_path / "wallet_txns.parquet").symlink_to(f"{tables_dir}/wallet_txns.parquet")
+    rows = Counter(interest.daily_interest_frame(spark, str(tmp_path)).collect())
+    sample = Counter(reports.sampled_interest_audit(spark, str(tmp_path)).collect())
+    n = sum(rows.values())
+    assert sample <= rows
+    assert abs(sum(sample.values()) - 0.01 * n) <= 4 * (0.0099 * n) ** 0.5 + 1
+    # Equal rows go together only by chance: nearly all picked ones come alone.
+    assert sum(count == 1 for count in sample.values()) > 0.9 * len(sample)
+    assert sample == Counter(reports.sampled_interest_audit(spark, str(tmp_path)).collect())
