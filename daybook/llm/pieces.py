@@ -4,45 +4,42 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain, compress
 from operator import add
 from pathlib import Path
+from random import Random
+from threading import Thread
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, set_random_generator_seed
 
 from daybook.llm.corpus import read_table
 
 SPACE = "▁"
 #: Merges never join a space to what stands before it, so these parts are encoded on their own.
 PARTS = re.compile(" *[^ ]+| +")
-#: Encoded parts that a worker keeps (the first ones, so the frequent ones), and texts encoded at once.
-REMEMBERED, TEXTS = 200_000, 200
-#: Parts merged together, and the longest of them.
-TOGETHER, LONGEST = 4000, 24
+#: Texts encoded at once.
+TEXTS = 200
 PLACE = (1 << 32) - 1
-NEVER = 1 << 31
-#: Added to characters outside the vocabulary; larger than any piece id.
-UNKNOWN = 1 << 24
 
 
 class PieceCodec:
     """Merge encoder and decoder over the vocabulary of a SentencePiece model with byte fallback.
 
-    ``dropout`` is the chance that a candidate merge is skipped. Whether it is skipped
-    follows from a hash of the seed, the merged piece and its place in the word, so the
-    same seed always gives the same pieces and another seed other ones. All of them
-    decode to the same text. With dropout 0 the pieces are those of the model itself.
+    ``dropout`` is the chance that a candidate merge is skipped, drawn anew for each merge
+    of each occurrence of a word. The draws start from a hash of the seed and the text, so
+    the same seed always gives a text the same pieces and another seed other ones. All of
+    them decode to the same text. With dropout 0 the pieces are those of the model itself.
     """
 
     def __init__(self, model: bytes, seed: int = 0, dropout: float = 0.1) -> None:
-        pieces = SentencePieceProcessor(model_proto=model)
+        self.model = pieces = SentencePieceProcessor(model_proto=model)
+        self.seed, self.dropout = seed, dropout
         ids = range(pieces.get_piece_size())
         self.bytes_at = {i: int(pieces.id_to_piece(i)[3:5], 16) for i in ids if pieces.is_byte(i)}
         usual = [i for i in ids if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i))]
@@ -53,26 +50,12 @@ class PieceCodec:
         self.byte_id = {b: i for i, b in self.bytes_at.items()}
         self.decoded = [bytes([self.bytes_at[i]]) if i in self.bytes_at else
                         self.text_of.get(i, "").replace(SPACE, " ").encode() for i in ids]
-        self.key = {text: xxhash.xxh32_intdigest(text.encode(), seed) | 1 for text in self.rank}
-        self.limit = int(dropout * (1 << 32))
-        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
-        # For batches: the piece of each character, and each pair of pieces with its merged piece.
-        self.of_character = np.arange(UNKNOWN, UNKNOWN + 0x110000)
-        for text, i in self.id_of.items():
-            if len(text) == 1:
-                self.of_character[ord(text)] = i
-        self.of_character[[0, ord(" "), ord(SPACE)]] = 0, self.id_of[SPACE], UNKNOWN + ord(SPACE)
-        pairs = sorted((self.id_of[t[:k]] << 32 | self.id_of[t[k:]], self.rank[t] >> 32) for t in self.id_of
-                       for k in range(1, len(t)) if t[:k] in self.id_of and t[k:] in self.id_of)
-        self.pairs, self.pair_rank = np.array(pairs + [(1 << 62, NEVER)], dtype=np.int64).T.copy()
-        self.piece_at = np.array([self.id_of[t] for t in self.merged])
-        self.key_at = np.array([self.key[t] for t in self.merged], dtype=np.uint32)
-
-    def encode_part(self, part: str) -> list[int]:
+
+    def encode_part(self, part: str, draws: Random) -> list[int]:
         """Ids of one part: candidate merges leave the agenda best first, then leftmost."""
         # A literal U+2581 stays a blank-free mark of its own, which only bytes can spell.
         pieces = [SPACE if c == " " else "\0" + c if c == SPACE else c for c in part]
-        rank, merged, key, limit, n = self.rank, self.merged, self.key, self.limit, len(pieces)
+        rank, merged, n = self.rank, self.merged, len(pieces)
         # An entry holds the rank of the merged piece, then the place of its left half.
         agenda = [rank[two] + i for i, two in enumerate(map(add, pieces, pieces[1:])) if two in rank]
         heapify(agenda)
@@ -82,8 +65,8 @@ class PieceCodec:
             entry = heappop(agenda)
             i, two = entry & PLACE, merged[entry >> 32]
             j = after[i]
-            if pieces[i] + pieces[j] != two or key[two] * (2 * i + 1) & 0xFFFFFFFF < limit:
-                continue  # a half has changed since, or the seed drops this merge
+            if pieces[i] + pieces[j] != two or draws.random() < self.dropout:
+                continue  # a half has changed since, or this merge is skipped
             pieces[i], pieces[j] = two, ""
             k, h = after[j], before[i]
             after[i], after[j] = k, n
@@ -103,72 +86,26 @@ class PieceCodec:
         """Ids of the bytes of a character."""
         return [self.byte_id[b] for b in character.encode("utf-8", "surrogatepass")]
 
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pair = left << 32 | right
-        at = np.searchsorted(self.pairs, pair)
-        return np.where(self.pairs[at] == pair, self.pair_rank[at], NEVER)
-
-    def encode_parts(self, parts: Iterable[str]) -> None:
-        """Remember the ids of many parts, taken together by length. Long parts go one by one."""
-        short = sorted((p for p in parts if len(p) <= LONGEST and "\0" not in p), key=len)
-        for at in range(0, len(short), TOGETHER):
-            self._merge_together(short[at:at + TOGETHER])
-        for part in parts:
-            if part not in self.known:
-                self.known[part] = np.array(self.encode_part(" " + part), dtype=np.int32).tobytes()
-
-    def _merge_together(self, short: list[str]) -> None:
-        """Remember the ids of parts of like length, doing one merge of each at a time."""
-        width = len(short[-1]) + 1
-        codes = np.zeros((len(short), width + 2), dtype=np.uint32)
-        codes[:, 0] = ord(" ")
-        if width > 1:
-            codes[:, 1:width] = np.array(short, dtype=f"U{width - 1}").view(np.uint32).reshape(len(short), width - 1)
-        piece = self.of_character[codes]
-        # The last two columns stay empty: the ends of every row.
-        after = np.tile(np.arange(1, width + 3), (len(short), 1))
-        before = np.tile(np.arange(-1, width + 1), (len(short), 1))
-        rank = np.full(piece.shape, NEVER)
-        rank[:, :-1] = self._ranks(piece[:, :-1], piece[:, 1:])
-        rows = np.arange(len(short))
-        while len(rows):
-            i = rank[rows].argmin(axis=1)
-            best = rank[rows, i]
-            open_ = best < NEVER
-            rows, i, best = rows[open_], i[open_], best[open_]
-            dropped = self.key_at[best] * (2 * i + 1).astype(np.uint32) < self.limit
-            rank[rows[dropped], i[dropped]] = NEVER
-            r, i, best = rows[~dropped], i[~dropped], best[~dropped]
-            j = after[r, i]
-            k, h = after[r, j], before[r, i]
-            piece[r, i], piece[r, j], rank[r, j] = self.piece_at[best], 0, NEVER
-            after[r, i], before[r, k] = k, i
-            rank[r, i] = self._ranks(piece[r, i], piece[r, k])
-            inner = h >= 0
-            r, i, h = r[inner], i[inner], h[inner]
-            rank[r, h] = self._ranks(piece[r, h], piece[r, i])
-        ends = ((piece > 0).sum(axis=1).cumsum() * 4).tolist()
-        ids = piece[piece > 0].astype(np.int32).tobytes()
-        self.known.update(zip(short, map(ids.__getitem__, map(slice, [0, *ends], ends))))
-        for part in compress(short, (piece >= UNKNOWN).any(axis=1)):
-            spelled = [[i] if i < UNKNOWN else self.spelled(chr(i - UNKNOWN))
-                       for i in np.frombuffer(self.known[part], dtype=np.int32).tolist()]
-            self.known[part] = np.array(list(chain.from_iterable(spelled)), dtype=np.int32).tobytes()
+    def encode_text(self, text: str) -> list[int]:
+        """Ids of a text. As the model does, a space is put before it."""
+        start = xxhash.xxh32_intdigest(text.encode("utf-8", "surrogatepass"), self.seed) >> 1
+        if SPACE in text or "\0" in text:  # the model would not give these back
+            draws = Random(start)
+            return [i for part in PARTS.findall(" " + text) for i in self.encode_part(part, draws)]
+        if self.dropout <= 0:
+            return self.model.encode(text)
+        # The model's random numbers start from the seed once in each thread, so every text has its own.
+        ids: list[int] = []
+        set_random_generator_seed(start)
+        thread = Thread(target=lambda: ids.extend(
+            self.model.encode(text, enable_sampling=True, alpha=self.dropout, nbest_size=-1)))
+        thread.start()
+        thread.join()
+        return ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text. As the model does, a space is put before it."""
-        result = []
-        for at in range(0, len(texts), TEXTS):
-            # Each part begins with a space, which is left out here. Most texts have single spaces only.
-            rows = [t.split(" ") if t else [] for t in texts[at:at + TEXTS]]
-            rows = [[p[1:] for p in PARTS.findall(" " + " ".join(row))] if "" in row else row for row in rows]
-            fresh = set().union(*rows) - self.known.keys()
-            self.encode_parts(fresh)
-            result += [np.frombuffer(b"".join(map(self.known.__getitem__, row)), dtype=np.int32) for row in rows]
-            if len(self.known) > REMEMBERED:
-                for part in fresh:
-                    del self.known[part]
-        return result
+        """Ids of each text."""
+        return [np.array(self.encode_text(t) if t else [], dtype=np.int32) for t in texts]
 
     def decode(self, ids: list[int] | np.ndarray) -> str:
         """The text that was encoded."""

@@ -37,12 +37,22 @@ def test_dropout_varies_by_seed_and_decodes_to_the_text(model):
         assert [first.decode(i) for i in ids] == ODD_TEXTS
 
 
-def test_batches_and_single_parts_agree(model):
-    codec = PieceCodec(model, 5, 0.2)
-    words = ["running", "über", "x一y", "1,000.50", "don't", ""]
-    codec.encode([" ".join(words)])
-    for word in words[:-1]:
-        assert np.frombuffer(codec.known[word], dtype=np.int32).tolist() == codec.encode_part(" " + word)
+def test_texts_and_single_parts_agree(model):
+    words = ["running", "über", "x一y", "1,000.50", "don't", "▁", "nul\0nul"]
+    for dropout in (0, 1):
+        codec = PieceCodec(model, 5, dropout)
+        for text in (" ".join(words), " ".join(words[:5])):
+            assert codec.encode([text])[0].tolist() == [
+                i for word in text.split(" ") for i in codec.encode_part(" " + word, random.Random(0))]
+
+
+@pytest.mark.parametrize("mark", ["", " ▁"])
+def test_dropout_splits_a_word_in_several_ways_within_a_text_and_between_texts(model, mark):
+    codec = PieceCodec(model, 0, 0.1)
+    whole = PieceCodec(model, 0, 0).encode(["running"])[0].tolist()
+    assert len(whole) == 1
+    assert len({tuple(codec.encode([f"running {i}{mark}"])[0][:2].tolist()) for i in range(200)}) > 2
+    assert 0.3 < codec.encode(["running " * 2000 + mark])[0].tolist().count(whole[0]) / 2000 < 0.9
 
 
 def test_segments_match_brute_force_maximum():
