@@ -66,9 +66,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     """doc_id, item_id, share and reworded for each benchmark item that a document contains.
 
     ``share`` is the part of the item's template windows found in the document, at
-    least ``similarity``. Windows count only where placeholders are filled consistently:
-    in one occurrence of the item, equal originals stand for equal ones. ``reworded``
-    says that some original differs. Documents (doc_id, text) with the same doc_id count as
+    least ``similarity``. In one occurrence of the item, equal originals should stand for
+    equal ones: a window counts if its originals are those of the item, or if each is the
+    most frequent one in its role. ``reworded`` says that some original differs. Documents (doc_id, text) with the same doc_id count as
     one, as do items; null ids are an id of their own. Documents without a hit have no row.
     """
     # In a document an item's first word may follow another one, and then count as a name.
@@ -83,12 +83,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
     met = template_windows(docs, "doc_id", wanted).join(broadcast_if_small(items, BROADCAST_ROWS), "hash")
     # Windows of one occurrence have the same offset between document and item.
     occurrences = met.groupBy(F.col("key").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("offset")).agg(
-        F.collect_set("item_at").alias("places"),
-        F.array_distinct(F.flatten(F.collect_set(F.expr(
-            "filter(arrays_zip(item_slots, slots), s -> s.item_slots != 0)")))).alias("filled"))
-    consistent = occurrences.where("size(array_distinct(filled.item_slots)) = size(filled)").select(
-        "doc_id", "item_id", F.exists("filled", lambda s: s["item_slots"] != s["slots"]).alias("reworded"),
-        F.explode("places").alias("item_at"))
+        F.collect_set(F.struct("item_at", F.expr(
+            "filter(transform(arrays_zip(item_slots, slots), (s, k) -> struct(item_at + k AS at, s.item_slots AS original,"
+            " s.slots AS filling)), s -> s.original != 0)").alias("filled"))).alias("windows"))
+    usual = occurrences.withColumn("all", F.expr("array_distinct(flatten(windows.filled))")).withColumn("usual", F.expr(
+        "map_from_entries(transform(array_distinct(all.original), o -> struct(o, array_max(transform("
+        "array_distinct(filter(all, s -> s.original = o).filling), f ->"
+        " struct(size(filter(all, s -> s.original = o AND s.filling = f)) AS times, f AS filling))).filling)))"))
+    consistent = usual.select("doc_id", "item_id", F.explode(F.expr(
+        "filter(windows, w -> forall(w.filled, s -> s.filling = s.original)"
+        " OR forall(w.filled, s -> s.filling = usual[s.original]))")).alias("window")).select(
+        "doc_id", "item_id", "window.item_at",
+        F.exists("window.filled", lambda s: s["original"] != s["filling"]).alias("reworded"))
     found = consistent.groupBy("doc_id", "item_id").agg(
         F.countDistinct("item_at").alias("n_found"), F.max("reworded").alias("reworded"))
     return (found.join(broadcast_if_small(sizes, BROADCAST_ROWS).withColumnRenamed("item_id", "id"), F.expr("item_id <=> id"))

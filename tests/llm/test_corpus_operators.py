@@ -57,6 +57,18 @@ def test_reworded_benchmark_item_is_found_and_clean_text_is_not(spark):
     assert {(r["doc_id"], r["item_id"], r["reworded"]) for r in found} == {(1, 1, False), (2, 1, True)}
 
 
+def test_one_changed_name_or_a_number_in_two_roles_costs_only_its_own_windows(spark):
+    item = ("one morning the baker met Alice at the old market and later on that day the tall gardener saw Alice near the "
+            "river where a friend of the teacher gave Alice some bread before the long walk home with Alice and the dog")
+    roles = ("a basket in the kitchen of the old house holds 5 apples that were picked this morning by the children and "
+             "another basket near the door holds 5 pears so how many pieces of fruit are there in the house by now")
+    rows = [(1, item.replace("saw Alice", "saw Clara"), ""), (2, roles.replace("5 apples", "3 apples").replace("5 pears", "7 pears"), "")]
+    items = spark.createDataFrame([(1, item), (2, roles)], "item_id long, text string")
+    found = contaminated(spark.createDataFrame(rows, DOCS), items).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 2)}
+    assert all(r["share"] < 1 for r in found if r["doc_id"] == 1)
+
+
 def test_fingerprints_are_equal_for_equal_texts_and_estimate_similarity(spark):
     text = " ".join(f"w{i}" for i in range(400))
     half = " ".join(f"w{i}" for i in range(200)) + " " + " ".join(f"v{i}" for i in range(200))
