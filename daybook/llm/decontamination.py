@@ -11,6 +11,8 @@ WINDOW = 5
 UNITS = ("mm cm dm m km inch inches ft feet foot yard yards mile miles mg g kg t lb lbs oz ounce ounces ml cl l liter "
          "liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks "
          "month months year years dollar dollars euro euros cent cents pound pounds percent").split()
+#: White space other than a single blank.
+WIDE_SPACE = r"[\s\p{Z}&&[^ ]][\s\p{Z}]*+| [\s\p{Z}]++"
 #: One to four capitalised words after a lower-case word or a number.
 NAMES = r"\p{Lu}(?<=[\p{Ll}0-9],? \p{Lu})\p{Ll}++(?: \p{Lu}\p{Ll}++){0,3}(?![\p{L}\p{N}])"
 #: A marked name, a number with its unit if it has one, or a word, all in lower case.
@@ -35,21 +37,32 @@ def bit_table(hashes: list[int]) -> tuple[str, int]:
 
 
 def template_windows(texts: DataFrame, key: str, wanted: list[int] | None = None) -> DataFrame:
-    """Windows of ``WINDOW`` words of the canonical template of each text: key, at, hash, slots.
+    """Windows of ``WINDOW`` words of the canonical template of each text: key, plain, at, first, hash, slots.
 
     Names, numbers and numbers with a unit become typed placeholders, other words lower
-    case. ``slots`` has a hash of the original of each placeholder and 0 for plain words.
+    case. Names show by their capitals only, so a text with names also has ``plain``
+    windows, in which they are words like others. ``at`` counts the words of the window's
+    own form, ``first`` those of the template; it is null where a plain window starts
+    within a name. ``slots`` has a hash of the original of each placeholder and 0 for plain words.
     A text with fewer words has one window with all of them, so it only meets a text that
     is equal to it as a whole. Null and empty texts have no window. With ``wanted``, most
     windows with other hashes are left out before they become rows.
     """
-    marked = f"lower(regexp_replace(translate(coalesce(text, ''), '\\u0001\\u0002', '  '), r'{NAMES}', '\\u0001$0\\u0002'))"
-    tokens = texts.select(F.col(key).alias("key"), F.expr(f"regexp_extract_all({marked}, r'{TOKENS}', 0)").alias("tokens"))
-    typed = tokens.select("key", "tokens", F.size("tokens").alias("n"), F.expr(
+    spaced = f"regexp_replace(translate(coalesce(text, ''), '\\u0001\\u0002', '  '), r'{WIDE_SPACE}', ' ')"
+    marked = f"lower(regexp_replace({spaced}, r'{NAMES}', '\\u0001$0\\u0002'))"
+    template = texts.select(F.col(key).alias("key"), F.expr(f"regexp_extract_all({marked}, r'{TOKENS}', 0)").alias("template"))
+    split = template.withColumn("split", F.expr(
+        f"IF(size(template) >= {WINDOW} AND exists(template, t -> t < ' '), flatten(transform(template, (t, i) -> IF(t < ' ',"
+        " transform(split(substring(t, 2, length(t) - 2), ' '), (w, k) -> struct(w AS word, IF(k = 0, i, NULL) AS first)),"
+        " array(struct(t AS word, i AS first))))), NULL)"))
+    tokens = split.select("key", F.expr(
+        "inline(filter(array(struct(false AS plain, template AS tokens, CAST(NULL AS array<int>) AS firsts),"
+        " struct(true AS plain, split.word AS tokens, split.first AS firsts)), f -> f.tokens IS NOT NULL))"))
+    typed = tokens.select("key", "plain", "firsts", "tokens", F.size("tokens").alias("n"), F.expr(
         "transform(tokens, t -> CASE WHEN t >= 'a' THEN xxhash64(t) WHEN t < '0' THEN 1L"
         " WHEN t RLIKE '[a-z]$' THEN 2L ELSE 3L END)").alias("words"))
     taken = ", ".join(f"words[i + {k}]" for k in range(WINDOW))
-    hashed = typed.select("key", "tokens", F.expr(
+    hashed = typed.select("key", "plain", "firsts", "tokens", F.expr(
         f"CASE WHEN n = 0 THEN array() WHEN n < {WINDOW} THEN array(xxhash64(words, n))"
         f" ELSE transform(sequence(0, greatest(n - {WINDOW}, 0)), i -> xxhash64({taken})) END").alias("hashes"))
     places = "transform(hashes, (h, i) -> struct(i AS at, h AS hash))"
@@ -58,32 +71,37 @@ def template_windows(texts: DataFrame, key: str, wanted: list[int] | None = None
         hashed = hashed.withColumn("_table", F.expr(table))
         places = f"filter({places}, p -> getbit(_table[int(pmod(p.hash, {size}L))], int(pmod(shiftright(p.hash, 32), 64L))) = 1)"
     slots = f"transform(slice(tokens, p.at + 1, {WINDOW}), t -> IF(t >= 'a', 0L, xxhash64(t)))"
-    return hashed.select("key", F.expr(
-        f"inline(transform({places}, p -> struct(p.at AS at, p.hash AS hash, {slots} AS slots)))"))
+    return hashed.select("key", "plain", F.expr(
+        f"inline(transform({places}, p -> struct(p.at AS at, IF(plain, firsts[p.at], p.at) AS first, p.hash AS hash, {slots} AS slots)))"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """doc_id, item_id, share and reworded for each benchmark item that a document contains.
 
     ``share`` is the part of the item's template windows found in the document, at
-    least ``similarity``. In one occurrence of the item, equal originals should stand for
-    equal ones: a window counts if its originals are those of the item, or if each is the
-    most frequent one in its role. ``reworded`` says that some original differs. Documents (doc_id, text) with the same doc_id count as
-    one, as do items; null ids are an id of their own. Documents without a hit have no row.
+    least ``similarity``. A window is found in either form, as a template or with its names
+    as plain words. In one occurrence of the item, equal originals should stand for equal
+    ones: a window counts if each of its originals is that of the item or the most frequent
+    one in its role. ``reworded`` says that some original differs. Documents (doc_id, text)
+    with the same doc_id count as one, as do items; null ids are an id of their own.
+    Documents without a hit have no row.
     """
     # In a document an item's first word may follow another one, and then count as a name.
     within = benchmark.withColumn("text", F.concat(F.lit("a "), "text"))
     windows = template_windows(benchmark, "item_id").unionByName(
-        template_windows(within, "item_id").where("at > 0").withColumn("at", F.col("at") - 1))
-    items = windows.select(F.col("key").alias("item_id"), F.col("at").alias("item_at"), "hash",
-                           F.col("slots").alias("item_slots")).distinct()
-    sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
+        template_windows(within, "item_id").where("at > 0").withColumns(
+            {"at": F.col("at") - 1, "first": F.col("first") - 1}))
+    items = windows.where("first IS NOT NULL").select(
+        F.col("key").alias("item_id"), F.col("plain").alias("item_plain"), F.col("at").alias("item_at"),
+        F.col("first").alias("window"), "hash", F.col("slots").alias("item_slots")).distinct()
+    sizes = items.where("NOT item_plain").groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
     hashes = [r["hash"] for r in items.select("hash").distinct().limit(TABLE_WINDOWS + 1).collect()]
     wanted = hashes if len(hashes) <= TABLE_WINDOWS else None
     met = template_windows(docs, "doc_id", wanted).join(broadcast_if_small(items, BROADCAST_ROWS), "hash")
-    # Windows of one occurrence have the same offset between document and item.
-    occurrences = met.groupBy(F.col("key").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("offset")).agg(
-        F.collect_set(F.struct("item_at", F.expr(
+    # Windows of one occurrence have the same offset between document and item, counted in the same forms.
+    occurrences = met.groupBy(F.col("key").alias("doc_id"), "item_id", "plain", "item_plain",
+                              (F.col("at") - F.col("item_at")).alias("offset")).agg(
+        F.collect_set(F.struct("window", F.expr(
             "filter(transform(arrays_zip(item_slots, slots), (s, k) -> struct(item_at + k AS at, s.item_slots AS original,"
             " s.slots AS filling)), s -> s.original != 0)").alias("filled"))).alias("windows"))
     usual = occurrences.withColumn("all", F.expr("array_distinct(flatten(windows.filled))")).withColumn("usual", F.expr(
@@ -91,12 +109,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
         "array_distinct(filter(all, s -> s.original = o).filling), f ->"
         " struct(size(filter(all, s -> s.original = o AND s.filling = f)) AS times, f AS filling))).filling)))"))
     consistent = usual.select("doc_id", "item_id", F.explode(F.expr(
-        "filter(windows, w -> forall(w.filled, s -> s.filling = s.original)"
-        " OR forall(w.filled, s -> s.filling = usual[s.original]))")).alias("window")).select(
-        "doc_id", "item_id", "window.item_at",
-        F.exists("window.filled", lambda s: s["original"] != s["filling"]).alias("reworded"))
+        "filter(windows, w -> forall(w.filled, s -> s.filling = s.original OR s.filling = usual[s.original]))")).alias("met")).select(
+        "doc_id", "item_id", "met.window", F.exists("met.filled", lambda s: s["original"] != s["filling"]).alias("reworded"))
     found = consistent.groupBy("doc_id", "item_id").agg(
-        F.countDistinct("item_at").alias("n_found"), F.max("reworded").alias("reworded"))
+        F.countDistinct("window").alias("n_found"), F.max("reworded").alias("reworded"))
     return (found.join(broadcast_if_small(sizes, BROADCAST_ROWS).withColumnRenamed("item_id", "id"), F.expr("item_id <=> id"))
             .where(f"n_found >= {similarity} * n_windows")
             .select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("share"), "reworded"))

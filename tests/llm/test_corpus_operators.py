@@ -69,6 +69,15 @@ def test_one_changed_name_or_a_number_in_two_roles_costs_only_its_own_windows(sp
     assert all(r["share"] < 1 for r in found if r["doc_id"] == 1)
 
 
+@pytest.mark.parametrize("changed", [str.lower, str.upper, str.title, lambda t: t.replace(" ", "\n  ")])
+def test_benchmark_item_is_found_in_other_case_and_with_other_white_space(spark, changed):
+    item = ("one morning the baker met Alice Miller at the old market and later that day the tall gardener saw Robert near "
+            "the river where a friend of the teacher in Boston had 12 km to go")
+    docs = spark.createDataFrame([(1, f"{prose(3)} {changed(item)} {prose(4)}", ""), (2, prose(5), "")], DOCS)
+    found = contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(1, 1)] and 0.8 <= found[0]["share"] <= 1
+
+
 def test_fingerprints_are_equal_for_equal_texts_and_estimate_similarity(spark):
     text = " ".join(f"w{i}" for i in range(400))
     half = " ".join(f"w{i}" for i in range(200)) + " " + " ".join(f"v{i}" for i in range(200))
