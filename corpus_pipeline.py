@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from daybook.llm.corpus import broadcast_if_small, checkpoint_folder, cut_lineage, fold, read_table
 from daybook.llm.decontamination import contaminated
@@ -19,6 +19,11 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 BROADCAST_IDS = 5_000_000
 
 
+def row_key() -> Column:
+    """128 bits from id and text, which tell rows apart whose id is missing or repeated."""
+    return F.struct(*[F.xxhash64(F.lit(half), "doc_id", "text").alias(f"half_{half}") for half in (1, 2)])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with a recognisable language, which becomes their ``lang``; the rest (no letter, null text) go."""
     named = with_language(docs, fit_languages(docs.where(fold(F.col("doc_id"), 4) != 2)))
@@ -26,16 +31,24 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates (4-word shingles, up to 4 bits apart)."""
-    groups = near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    copies = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    """One document of each group of near duplicates (4-word shingles, up to 4 bits apart).
+
+    It is the one with the smallest id; documents without an id come last. Documents of
+    different groups stay, also if they have the same id or none.
+    """
+    keyed = docs.withColumn("row", row_key())
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
+    groups = near_duplicate_groups(keyed.select(place.alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    copies = groups.where("doc_id > component_id").select("doc_id.row").distinct()
+    return keyed.join(copies, "row", "left_anti").dropDuplicates(["row"]).select(*COLUMNS)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    hits = cut_lineage(contaminated(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct())
-    return docs.join(broadcast_if_small(hits, BROADCAST_IDS), "doc_id", "left_anti").select(*COLUMNS)
+    keyed = docs.withColumn("row", row_key())
+    found = contaminated(keyed.select(F.col("row").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    hits = cut_lineage(found.select(F.col("doc_id").alias("row")).distinct())
+    return keyed.join(broadcast_if_small(hits, BROADCAST_IDS), "row", "left_anti").select(*COLUMNS)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each_group, without_benchmarks
 from daybook.llm.chat import conversation_digests, format_conversations, training_examples
 from daybook.llm.components import connected_components
 from daybook.llm.corpus import sampled_documents
@@ -78,6 +79,20 @@ def test_benchmark_item_is_found_in_other_case_and_with_other_white_space(spark,
     assert [(r["doc_id"], r["item_id"]) for r in found] == [(1, 1)] and 0.8 <= found[0]["share"] <= 1
 
 
+def test_pipeline_keeps_different_texts_without_an_id_or_with_a_repeated_one(spark, tmp_path):
+    item = "a long question about the number of stones in the old bridge over the river near the forest"
+    rows = [(None, prose(1)), (None, prose(2)), (None, prose(2)), (3, prose(3)), (3, prose(4)), (3, prose(4)), (2, prose(3)),
+            (4, prose(1)), (None, item), (5, item + " " + prose(6)), (5, prose(7))]
+    docs = spark.createDataFrame([(i, t, "en", "x", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    single = one_of_each_group(spark, docs, str(tmp_path))
+    kept = {(4, prose(1)), (None, prose(2)), (2, prose(3)), (3, prose(4)), (5, prose(7))}
+    found = [(r["doc_id"], r["text"]) for r in single.collect()]
+    assert len(found) == 7 and set(found) == kept | {rows[8], rows[9]}
+    assert {(r["doc_id"], r["text"]) for r in without_benchmarks(spark, single, str(tmp_path)).collect()} == kept
+
+
 def test_fingerprints_are_equal_for_equal_texts_and_estimate_similarity(spark):
     text = " ".join(f"w{i}" for i in range(400))
     half = " ".join(f"w{i}" for i in range(200)) + " " + " ".join(f"v{i}" for i in range(200))
