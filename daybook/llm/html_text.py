@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -15,13 +16,16 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr br".split())
 #: Elements that never hold article text.
-HIDDEN = frozenset("head title script style noscript template svg math iframe object canvas audio video form button "
+HIDDEN = frozenset("head title script style noscript template svg math iframe object canvas audio video button "
                    "select textarea nav aside footer menu dialog".split())
-#: Words in class, id or role that mark menus, notices, adverts, comments and the like.
-MARKED = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-                   "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-                   "promo promoted related replies respond share sharing sidebar social sponsor sponsored subscribe "
-                   "toolbar widget".split())
+#: Words in class, id or role that mark adverts, comments and notices, which often hold running text of their own.
+FOREIGN = frozenset("ad ads advert advertisement adverts comment comments consent cookie cookies disqus newsletter promo "
+                    "promoted related replies respond sponsor sponsored subscribe".split())
+#: Those and the words that mark menus, toolbars and the like.
+MARKED = FOREIGN | frozenset("banner breadcrumb breadcrumbs footer masthead menu modal nav navbar navigation notice "
+                             "pagination popup share sharing sidebar social toolbar widget".split())
+#: Words that make a name say what an element has or is about, as in has-sidebar, comments-open or category-social.
+ABOUT = frozenset("has with no without open closed enabled disabled category tag".split())
 #: Frequent words of running text in English, French, German and Spanish.
 STOP_WORDS = frozenset(
     "the of and to in is that it was for on are as with be at by this from or an have not "
@@ -32,29 +36,46 @@ STOP_WORDS = frozenset(
 LONG, SOME_STOP_WORDS, MANY_LINKS = 80, 0.1, 0.5
 
 
+@dataclass(eq=False)
+class Part:
+    """A form or marked element. Its mark holds unless running text is found in it, in ``foreign`` parts even then."""
+
+    outer: Part | None
+    foreign: bool
+    running: bool = False
+
+
 @dataclass
 class Block:
-    """A run of text between block tags. ``inside`` is True in an article, False in a marked part, else None."""
+    """A run of text between block tags. ``inside`` is True in an article, False in a hidden element, else None."""
 
     inside: bool | None
+    part: Part | None
     text: str = ""
     linked: int = 0
 
 
+def around(part: Part | None) -> Iterator[Part]:
+    """A part and those that it stands in."""
+    while part:
+        yield part
+        part = part.outer
+
+
 class BlockParser(HTMLParser):
     """Splits a page into blocks and notes for each where it stands and how much of it is links."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool | None]] = []  # elements, and what their text is
+        self.open: list[tuple[str, tuple[bool | None, Part | None]]] = []  # elements, and where their text stands
         self.parts: list[str] = []
         self.linked = self.anchors = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(self.open[-1][1] if self.open else None, text, self.linked))
+            self.blocks.append(Block(*(self.open[-1][1] if self.open else (None, None)), text, self.linked))
         self.parts, self.linked = [], 0
 
     def close_from(self, at: int) -> None:
@@ -76,28 +97,29 @@ class BlockParser(HTMLParser):
                 self.close_from(last)
             if tag == "body":
                 self.close_from(0)
-        inside = self.open[-1][1] if self.open else None
-        said = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.findall("[a-z]+", v.lower())}
+        inside, part = self.open[-1][1] if self.open else (None, None)
+        names = [set(re.findall("[a-z]+", name)) for k, v in attrs if v and k in ("class", "id", "role")
+                 for name in v.lower().split()]
+        marks = {w for words in names if not words & ABOUT for w in words & MARKED}
         if inside is not False:
+            article = tag in ("article", "main")
             if tag in HIDDEN or tag == "header" and inside is None:
                 inside = False
-            elif said & MARKED and tag != "body":
-                inside = self.marked()
-            elif tag in ("article", "main"):
-                inside = True
-        self.open.append((tag, inside))
+            elif tag == "form" or tag != "body" and marks and not (article and not marks & FOREIGN):
+                self.end_block()
+                part = Part(part, bool(marks & FOREIGN))
+            elif article and not inside and not any(p.foreign for p in around(part)):
+                part = None  # the page's own article, whatever the elements around it are called
+            inside = inside if inside is False else inside or article or None
+        self.open.append((tag, (inside, part)))
         self.anchors += tag == "a"
 
-    def marked(self) -> bool:
-        self.end_block()
-        return False
-
     def handle_endtag(self, tag: str) -> None:
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if at is None:
             return
-        outer = self.open[at - 1][1] if at else None
-        if tag not in INLINE or self.open[-1][1] is not outer:
+        outer = self.open[at - 1][1] if at else (None, None)
+        if tag not in INLINE or self.open[-1][1] != outer:
             self.end_block()
         self.close_from(at)
 
@@ -107,20 +129,30 @@ class BlockParser(HTMLParser):
             self.linked += len("".join(data.split()))
 
 
-def decide(block: Block) -> bool | None:
-    """First pass: True for article text, False for the rest, None for a short block without a sign."""
-    if block.inside is False:
-        return False
-    if block.linked > MANY_LINKS * len(block.text.replace(" ", "")):
+def mostly_links(block: Block) -> bool:
+    return block.linked > MANY_LINKS * len(block.text.replace(" ", ""))
+
+
+def is_running_text(block: Block) -> bool:
+    """Whether a block is long and has many stop words and few links."""
+    if len(block.text) < LONG or mostly_links(block):
         return False
-    if block.inside:
-        return True
-    if len(block.text) < LONG:
-        return None
     words = block.text.lower().split()
     return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= SOME_STOP_WORDS * len(words)
 
 
+def decide(block: Block, running: bool, foreign: bool) -> bool | None:
+    """First pass: True for article text, False for the rest, None for a short block without a sign.
+
+    ``foreign`` lets running text override the marks of adverts, comments and notices too.
+    """
+    if block.inside is False or any(not p.running or p.foreign and not foreign for p in around(block.part)):
+        return False
+    if mostly_links(block):
+        return False
+    return True if block.inside else running if len(block.text) >= LONG else None
+
+
 def inherit(labels: list[bool | None]) -> list[bool]:
     """Second pass: undecided blocks take the label of the nearest decided one; text wins a tie, or if none is decided."""
     def distances(row: list[bool | None]) -> list[tuple[int, bool]]:
@@ -135,12 +167,22 @@ def inherit(labels: list[bool | None]) -> list[bool]:
 
 
 def page_text(html: str | None) -> str:
-    """Article text of a page, one line for each block; empty for a null or empty page or one without article text."""
+    """Article text of a page, one line for each block; empty for a null or empty page or one without article text.
+
+    Adverts, comments and notices are read only where the page has no other text.
+    """
     parser = BlockParser()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    labels = inherit([decide(b) for b in parser.blocks])
+    running = [b.inside is not False and is_running_text(b) for b in parser.blocks]
+    for block, runs in zip(parser.blocks, running):
+        for part in around(block.part) if runs else ():
+            part.running = True
+    for foreign in (False, True):
+        labels = inherit([decide(b, runs, foreign) for b, runs in zip(parser.blocks, running)])
+        if any(labels):
+            break
     return "\n".join(b.text for b, kept in zip(parser.blocks, labels) if kept)
 
 

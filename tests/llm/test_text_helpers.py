@@ -80,6 +80,25 @@ def test_short_blocks_follow_their_neighbours_without_an_article_element():
     assert page_text(f"<ul>{links}</ul><p>{long}</p><p>Short.</p>") == f"{long}\nShort."
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content has-sidebar">', "</div>"), ('<article class="post category-social">', "</article>"),
+    ('<form action="/page">', "</form>"), ('<div class="widget"><article>', "</article></div>"),
+    ('<div class="text-widget">', "</div>"), ('<div class="sponsored">', "</div>")])
+def test_marked_wrappers_do_not_hide_the_article(start, end):
+    long = "This is the text of a page and it goes on for a while, as the text of a page is wont to do in the end."
+    aside = '<div class="share"><p>Share this</p></div><form><label>Your mail</label></form>'
+    if "form" in start:
+        aside = '<div class="share"><p>Share this</p></div>'
+    assert page_text(f"<body>{start}<h1>Title</h1><p>{long}</p>{aside}<p>{long}</p>{end}</body>") == f"Title\n{long}\n{long}"
+
+
+def test_long_comments_and_notices_stay_out():
+    long = "This is the text of a page and it goes on for a while, as the text of a page is wont to do in the end."
+    other = '<div class="{}"><article class="comment-body"><p>I think that this is not the way it was and ' + long + "</p></article></div>"
+    page = f"<p>{long}</p>" + other.format("comments") + other.format("cookie-notice")
+    assert page_text(page) == page_text(f"<article>{page}</article>") == long
+
+
 def test_certain_spans():
     text = "Write to a@b@c.org or +1 (212) 555-0100, host 10.0.0.300 or 10.0.0.3, card 4111 1111 1111 1111."
     assert [(text[a:b], k) for a, b, k in certain_spans(text)] == [
