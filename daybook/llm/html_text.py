@@ -26,12 +26,17 @@ MARKED = FOREIGN | frozenset("banner breadcrumb breadcrumbs footer masthead menu
                              "pagination popup share sharing sidebar social toolbar widget".split())
 #: Words that make a name say what an element has or is about, as in has-sidebar, comments-open or category-social.
 ABOUT = frozenset("has with no without open closed enabled disabled category tag".split())
-#: Frequent words of running text in English, French, German and Spanish.
+#: Frequent words of running text in English, French, German, Spanish, Italian, Portuguese, Dutch, Swedish, Danish,
+#: Polish, Czech, Turkish, Indonesian, Russian, Ukrainian, Greek and Arabic.
 STOP_WORDS = frozenset(
     "the of and to in is that it was for on are as with be at by this from or an have not "
     "le la les des et est une un du que qui dans pour pas sur au avec en il "
     "der die das und ist von den mit zu nicht ein eine auf sich des dem im für als auch "
-    "el los las una por con del se su para como más de y lo no es".split())
+    "el los las una por con del se su para como más de y lo no es "
+    "il di che è per non sono della gli anche o os as um uma não do da em mais "
+    "het een van dat niet op te zijn met voor och att det som på är av för inte og til ikke af "
+    "w z na i że nie się jest jak v že se je ve bir bu için ile da yang dan ini itu dengan untuk "
+    "и в не на что с по как это к і у що та до και το να της του η ο في من على أن إلى".split())
 
 LONG, SOME_STOP_WORDS, MANY_LINKS = 80, 0.1, 0.5
 
@@ -133,14 +138,21 @@ def mostly_links(block: Block) -> bool:
     return block.linked > MANY_LINKS * len(block.text.replace(" ", ""))
 
 
-def is_running_text(block: Block) -> bool:
-    """Whether a block is long and has many stop words and few links."""
-    if len(block.text) < LONG or mostly_links(block):
-        return False
-    words = block.text.lower().split()
+def has_stop_words(text: str) -> bool:
+    words = text.lower().split()
     return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= SOME_STOP_WORDS * len(words)
 
 
+def running_text(blocks: list[Block]) -> list[bool]:
+    """Which blocks are long and have few links and many stop words.
+
+    If no such block of the page has many, its language is not in the list, and length and links decide.
+    """
+    long = [b.inside is not False and len(b.text) >= LONG and not mostly_links(b) for b in blocks]
+    listed = [is_long and has_stop_words(b.text) for b, is_long in zip(blocks, long)]
+    return listed if any(listed) else long
+
+
 def decide(block: Block, running: bool, foreign: bool) -> bool | None:
     """First pass: True for article text, False for the rest, None for a short block without a sign.
 
@@ -175,7 +187,7 @@ def page_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    running = [b.inside is not False and is_running_text(b) for b in parser.blocks]
+    running = running_text(parser.blocks)
     for block, runs in zip(parser.blocks, running):
         for part in around(block.part) if runs else ():
             part.running = True

@@ -99,6 +99,15 @@ def test_long_comments_and_notices_stay_out():
     assert page_text(page) == page_text(f"<article>{page}</article>") == long
 
 
+@pytest.mark.parametrize("long", [
+    "Questa è la pagina di un sito che non ha altro testo, e per questo la storia della città continua qui per molto tempo.",
+    "Tämä teksti kertoo kaupungista, jonka vanhat talot seisovat joen rannalla, missä ihmiset kävelevät iltaisin pitkään.",
+    "这座城市的老房子沿着河岸排列，人们晚上常常在那里散步。" * 4])
+def test_pages_in_other_languages_have_text(long):
+    links = "".join(f'<li><a href="/{i}">{i}</a></li>' for i in range(5))
+    assert page_text(f"<ul>{links}</ul><p>{long}</p><p>{long}</p>") == f"{long}\n{long}"
+
+
 def test_certain_spans():
     text = "Write to a@b@c.org or +1 (212) 555-0100, host 10.0.0.300 or 10.0.0.3, card 4111 1111 1111 1111."
     assert [(text[a:b], k) for a, b, k in certain_spans(text)] == [
