@@ -11,9 +11,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from daybook.llm.corpus import read_table
+from daybook.llm.gazetteer import (GIVEN_NAMES, NOT_PERSONS, OPENERS, STREETS_AFTER, STREETS_BEFORE, STREETS_WITHIN,
+                                   SURNAMES)
 
 #: Kinds in the order in which spans with the same start are listed. The first four are certain by their pattern.
-KINDS = ("email", "ip", "card", "phone", "secret", "local_phone", "account")
+KINDS = ("email", "ip", "card", "phone", "secret", "local_phone", "account", "name", "address")
 CERTAIN = 4
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -24,15 +26,33 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOCAL_PHONE = re.compile(r"(?<![0-9+(])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")
 SECRET = re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/-]{20,}+=*")
 
+UPPER = "A-ZÀ-ÖØ-ÞČŁŚŠŻŽ"
+#: Capitalised words in a row, with initials and particles between them.
+CAPITALISED = re.compile(rf"(?<![\w@.-])[{UPPER}][\w'’-]*+(?: (?:[{UPPER}]\.|(?:(?:de|la|del|van|von|der|den|di|da) ){{0,2}}[{UPPER}][\w'’-]*+))+")
+TITLED = re.compile(rf"\b(?:Mrs?|Ms|Miss|Dr|Prof|Herrn?|Frau|Mme|Monsieur|Madame|Señora?|Dear)\b\.? ([{UPPER}][\w'’-]++(?: [{UPPER}][\w'’-]++){{0,2}})")
+HOUSE_NUMBER = re.compile(r"(?<![\w.,:/+-])[0-9]{1,5}[a-zA-Z]?(?![\w/:-]|[.,][0-9])")
+STREET_AFTER_NUMBER = re.compile(
+    rf",? (?:(?:[{UPPER}0-9][\w'’.-]{{0,30}} ){{1,4}}(?i:{'|'.join(STREETS_AFTER)})\b"
+    rf"|(?i:{'|'.join(STREETS_BEFORE)})(?: (?:de|du|des|la|le|les|l'|d')){{0,2}}(?: ?[{UPPER}][\w'’-]{{0,30}}){{1,3}})")
+STREET_BEFORE_NUMBER = re.compile(
+    rf"(?:\b(?i:{'|'.join(STREETS_BEFORE)})(?: (?:de|del|la|las|los|el|di)){{0,2}}(?: [{UPPER}][\w'’-]{{0,30}}){{1,3}}"
+    rf"|\b[{UPPER}][\w-]{{1,30}}(?i:{'|'.join(map(re.escape, STREETS_WITHIN))})),? \Z")
+#: What may follow a street and number: a postal code with a town, or a town with a postal code.
+TOWN = re.compile(rf",? (?:[0-9]{{4,5}} [{UPPER}][\w-]{{1,30}}|(?:[{UPPER}][\w-]{{1,30}},? ){{1,3}}[0-9]{{5}}(?:-[0-9]{{4}})?)\b")
+
 #: Words before a span that speak for its kind.
 CUES = {
     "secret": re.compile(r"(?i)\b(?:token|secret|password|passwd|pwd|api_?key|apikey|key|bearer)\b"),
     "local_phone": re.compile(r"(?i)\b(?:phone|tel|call|mobile|cell|fax|whatsapp)\b"),
     "account": re.compile(r"(?i)\b(?:card|visa|mastercard|amex|iban|account|konto|compte|cuenta)\b"),
+    "name": re.compile(r"(?i)\b(?:name|mr|mrs|ms|miss|dr|dear|contact|signed|regards|sincerely|herrn?|frau|monsieur|madame|señora?)\b"),
+    "address": re.compile(r"(?i)\b(?:address|lives?|living|resides?|home|ship|deliver|adresse|wohnt|wohnhaft|habite|dirección|vive)\b"),
 }
 #: First digits of payment cards.
 ISSUERS = ("4", "51", "52", "53", "54", "55", "34", "37", "6011", "65", "35")
 CONTEXT = 30
+#: Kinds for which a missing cue says nothing, since most of them have none.
+SELDOM_CUED = ("name", "address")
 
 SPANS = "array<struct<start: long, end: long, kind: string, pattern: int>>"
 
@@ -74,6 +94,43 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def _names(text: str) -> list[tuple[int, int, int, int, int]]:
+    """Names of persons: capitalised words of which one is a listed name, or any after a title. A lone given name is none."""
+    found = []
+    for m in CAPITALISED.finditer(text):
+        words = [(w.start() + m.start(), w.end() + m.start(), w[0].lower()) for w in re.finditer(r"[^ ]+", m[0])]
+        given = next((i for i, w in enumerate(words[:-1]) if w[2] in GIVEN_NAMES), None)
+        family = next((i for i, w in enumerate(words) if i > (given or 0) and w[2].removesuffix("'s") in SURNAMES), None)
+        if given is None and (family is None or words[family - 1][2] in OPENERS):
+            continue
+        first = given if given is not None else family - 1
+        last = family if family is not None else min(first + 2, len(words) - 1) if words[first + 1][2][1:] == "." else first + 1
+        other = any(w[2] in NOT_PERSONS for w in words[first:last + 2])
+        listed = 1 if other else 2 if given is not None and family is not None else 0
+        end = words[last][1] - 2 * words[last][2].endswith(("'s", "’s"))
+        found.append((words[first][0], end, 7, 0 if other else 2 if last - first < 4 else 1, listed))
+    for m in TITLED.finditer(text):
+        known = any(w in GIVEN_NAMES or w in SURNAMES for w in m[1].lower().split())
+        found.append((*m.span(1), 7, 2, 2 if known else 0))
+    return found
+
+
+def _addresses(text: str) -> list[tuple[int, int, int, int, int]]:
+    """House numbers with a street before or after them, and the town if it follows."""
+    found = []
+    for m in HOUSE_NUMBER.finditer(text):
+        start, end = m.span()
+        if after := STREET_AFTER_NUMBER.match(text, end):
+            end = after.end()
+        elif before := STREET_BEFORE_NUMBER.search(text[max(0, start - 80):start]):
+            start -= len(before[0])
+        else:
+            continue
+        town = TOWN.match(text, end)
+        found.append((start, town.end() if town else end, 8, 2 if town else 0, 2))
+    return found
+
+
 def possible_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
     """(start, end, kind number, votes) of further spans clear of the certain ones.
 
@@ -95,13 +152,14 @@ def possible_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[i
             digits = m[0].replace(" ", "").replace("-", "")
             if 14 <= len(digits) <= 19 and not _luhn(digits):
                 found.append((*m.span(), 6, 1, 2 if digits.startswith(ISSUERS) else 1))
+    found += _names(text) + _addresses(text)
     result, starts = [], [a for a, _, _ in taken]
     ends = list(accumulate((b for _, b, _ in taken), max))
     for a, b, kind, pattern, listed in sorted(found):
         before = int(np.searchsorted(starts, b))  # certain spans that start before this one ends
         if before and ends[before - 1] > a:
             continue
-        context = 2 if CUES[KINDS[kind]].search(text, max(0, a - CONTEXT), a) else 1
+        context = 2 if CUES[KINDS[kind]].search(text, max(0, a - CONTEXT), a) else 0 if KINDS[kind] in SELDOM_CUED else 1
         result.append((a, b, kind, pattern * 9 + listed * 3 + context))
     return result
 

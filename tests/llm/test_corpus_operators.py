@@ -12,7 +12,7 @@ from daybook.llm.corpus import sampled_documents
 from daybook.llm.decontamination import contaminated
 from daybook.llm.language import fit_languages, with_language
 from daybook.llm.minhash import likeness, with_fingerprint
-from daybook.llm.personal_data import fit_spans, personal_spans
+from daybook.llm.personal_data import fit_spans, masked, personal_spans
 from daybook.llm.quality import fit_quality, score_quality
 from daybook.llm.simhash import near_duplicate_groups, near_links
 from daybook.llm.toxicity import fit_toxicity, score_toxicity
@@ -93,6 +93,20 @@ def test_pipeline_keeps_different_texts_without_an_id_or_with_a_repeated_one(spa
     assert {(r["doc_id"], r["text"]) for r in without_benchmarks(spark, single, str(tmp_path)).collect()} == kept
 
 
+def test_names_and_addresses_are_masked(spark):
+    # All persons and addresses are made up for the test.
+    texts = {"Yesterday Alice Miller went home.": "Yesterday <name> went home.",
+             "It was Peter Zorkin's idea.": "It was <name>'s idea.",
+             "Ask Dr. Quandt about it.": "Ask Dr. <name> about it.",
+             "She lives at 12 Old Mill Road, Springfield 62704 now.": "She lives at <address> now.",
+             "Er wohnt in der Lindenstraße 5, 10969 Berlin.": "Er wohnt in der <address>.",
+             "Il habite 8 rue de la Paix.": "Il habite <address>.",
+             "The Green River has 12 bridges and 3 old mills.": "The Green River has 12 bridges and 3 old mills."}
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    found = docs.select("text", masked(F.col("text"), fit_spans(docs)).alias("masked")).collect()
+    assert {r["text"]: r["masked"] for r in found} == texts
+
+
 def test_fingerprints_are_equal_for_equal_texts_and_estimate_similarity(spark):
     text = " ".join(f"w{i}" for i in range(400))
     half = " ".join(f"w{i}" for i in range(200)) + " " + " ".join(f"v{i}" for i in range(200))
