@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -68,3 +69,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared folder, so that a lost executor costs no recomputation."""
     checkpoint_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def written_table(df: DataFrame) -> DataFrame:
+    """``df`` written once as a compressed table in the shared folder, for results that several steps read in part."""
+    path = f"{checkpoint_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
