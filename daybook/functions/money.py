@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,10 +33,6 @@ def money_sum(c) -> Column:
     return _col(c).cast(SUM_TYPE)
 
 
-def money_lit(value) -> Column:
-    return F.lit(Decimal(str(value))).cast(MONEY_TYPE)
-
-
 def interest_amount(principal, rate) -> Column:
     """principal x rate, exact, rounded half up to 4 places.
 

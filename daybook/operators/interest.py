@@ -66,11 +66,15 @@ def eligibility(ledger: DataFrame, rates: DataFrame, bounds: DataFrame | None =
 
 def eligible_days(ledger: DataFrame, rates: DataFrame, bounds: DataFrame | None = None,
                   policy: InterestPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Only the user-days with eligible principal above 0: (user_id, interest_date, eligible_principal).
+    """Only the user-days with eligible principal above 0: (user_id, interest_date, eligible_principal)."""
+    return eligible_in_spans(*_spans_and_bounds(ledger, rates, bounds, policy), policy)
+
+
+def eligible_in_spans(spans: DataFrame, bounds: DataFrame, policy: InterestPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The eligible user-days of balance spans that fall within ``bounds``; see :func:`eligible_days`.
 
     Spans whose balances never exceed the threshold are dropped before expansion.
     """
-    spans, bounds = _spans_and_bounds(ledger, rates, bounds, policy)
     thr = _threshold(policy)
     spans = spans.where(
         F.col("user_id").isNotNull() & ((F.col("closing") > thr) | (F.col("opening") > thr))

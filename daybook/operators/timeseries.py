@@ -1,10 +1,4 @@
-"""Column-generic time-series operators: bounds, calendar, grids, fill and lag.
-
-These are the dense-grid building blocks. The balance jobs themselves use the
-span route in :mod:`daybook.operators.balances`, which never builds or shuffles the
-users x days grid; these operators serve callers that start from a saved
-history or balance table, and they are checked against the span route in tests.
-"""
+"""Time-series operators: date ranges, calendars, users by days, and filling gaps."""
 
 from __future__ import annotations
 
@@ -51,11 +45,6 @@ def user_day_grid(users: DataFrame, days: DataFrame, day_name: str = "date") ->
     return users.crossJoin(F.broadcast(cal))
 
 
-def left_attach(grid: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
-    """Grid rows with the matching value row, NULL where there is none (NULL keys never match)."""
-    return grid.join(values, on=keys, how="left")
-
-
 def forward_fill(df: DataFrame, partition: str, order: str, value: str, default: Column | None = None,
                  out: str | None = None) -> DataFrame:
     """Replace NULL ``value`` by the last non-NULL one before it in ``order`` within ``partition``."""
@@ -64,18 +53,3 @@ def forward_fill(df: DataFrame, partition: str, order: str, value: str, default:
     if default is not None:
         filled = F.coalesce(filled, default)
     return df.withColumn(out or value, filled)
-
-
-def lag_with_default(df: DataFrame, partition: str, order: str, value: str, default, out: str) -> DataFrame:
-    """The previous row's ``value`` within ``partition``, or ``default`` on the first row.
-
-    Only means "the previous day" on a dense panel with one row per day.
-    """
-    w = Window.partitionBy(partition).orderBy(order)
-    return df.withColumn(out, F.lag(value, 1, default).over(w))
-
-
-def latest_per_key(df: DataFrame, keys: list[str], order: list[str], keep: list[str]) -> DataFrame:
-    """The row with the greatest ``order`` tuple per key, as one aggregation (no sort of the group)."""
-    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias("_v_" + c) for c in keep])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col("_best._v_" + c).alias(c) for c in keep])

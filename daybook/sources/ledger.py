@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.parsing import parse_amount, parse_event_time
+from daybook.sources.tables import read_declared
 
 RAW_LEDGER_COLUMNS = ["txn_id", "user_id", "timestamp", "transaction_type", "amount", "loaded_at"]
 LEDGER_COLUMNS = [
@@ -26,11 +27,12 @@ REQUIRED_LEDGER_COLUMNS = ["user_id", "timestamp", "transaction_type", "amount"]
 def read_raw_ledger(spark: SparkSession, path: str, declared: bool = True) -> DataFrame:
     """The raw ledger table at ``path`` (Parquet), its columns bound by name.
 
-    With ``declared`` the reader is given the raw schema (Parquet binds it by column
-    name), so nothing is read until an action; otherwise the stored schema is used.
+    With ``declared`` the columns get the types of the raw schema; otherwise those they are
+    stored with. A ledger that lacks a required column raises an error.
     """
-    reader = spark.read.schema(RAW_LEDGER_SCHEMA) if declared else spark.read
-    return select_raw_ledger(reader.parquet(path))
+    if not declared:
+        return select_raw_ledger(spark.read.parquet(path))
+    return read_declared(spark, path, RAW_LEDGER_SCHEMA, REQUIRED_LEDGER_COLUMNS)
 
 
 def select_raw_ledger(df: DataFrame) -> DataFrame:
@@ -67,11 +69,6 @@ def type_ledger(raw: DataFrame) -> DataFrame:
     return raw.select(*_typed_columns()).where(F.col("timestamp").isNotNull())
 
 
-def load_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Read and type the ledger table at ``path``."""
-    return type_ledger(read_raw_ledger(spark, path))
-
-
 def ledger_rejects(raw: DataFrame) -> DataFrame:
     """One row per raw ledger row and reason it was dropped or damaged by typing.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.parsing import parse_day, parse_rate
+from daybook.sources.tables import read_declared
 
 RATE_COLUMNS = ["date", "rate", "published_at"]
 REQUIRED_RATE_COLUMNS = ["date", "rate"]
@@ -20,7 +21,13 @@ RAW_RATES_SCHEMA = "date string, rate string, published_at timestamp_ntz"
 
 def read_raw_rates(spark: SparkSession, path: str, declared: bool = True) -> DataFrame:
     """The raw rate table at ``path`` (Parquet), bound by name; see ``read_raw_ledger``."""
-    df = (spark.read.schema(RAW_RATES_SCHEMA) if declared else spark.read).parquet(path)
+    if declared:
+        return read_declared(spark, path, RAW_RATES_SCHEMA, REQUIRED_RATE_COLUMNS)
+    return select_raw_rates(spark.read.parquet(path))
+
+
+def select_raw_rates(df: DataFrame) -> DataFrame:
+    """Keep the raw rate columns by name; a missing ``published_at`` becomes NULL."""
     published = F.col("published_at") if "published_at" in df.columns else F.lit(None)
     return df.select(F.col("date"), F.col("rate"), published.alias("published_at"))
 
@@ -34,10 +41,6 @@ def type_rates(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_rates(spark: SparkSession, path: str) -> DataFrame:
-    return type_rates(read_raw_rates(spark, path))
-
-
 def rate_rejects(raw: DataFrame) -> DataFrame:
     """One row per raw rate row and reason it cannot pay: bad_date, bad_rate, non_positive_rate."""
     day = parse_day(F.col("date").cast("string"))

@@ -18,17 +18,51 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+#: How Spark reports a folder that is missing or holds no file yet.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 def output_root(spark: SparkSession, sub: str = "daybook") -> str:
-    """Shared folder for job outputs: the session's checkpoint folder, else its warehouse."""
+    """Shared folder for job outputs: the session's checkpoint folder, else its warehouse.
+
+    On a cluster, one of the two must have been set: the default warehouse is a folder of the
+    driver's own disk, which executors do not see.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        context = spark.sparkContext
+        local = context.master == "local" or context.master.startswith("local[")
+        if not local and context.getConf().get("spark.sql.warehouse.dir") is None:
+            raise ValueError("set spark.checkpoint.dir or spark.sql.warehouse.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/") + "/" + sub
 
 
+def read_written(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The rows of a folder with their partition columns, or None if nothing was ever written there.
+
+    Any other failure to read is raised: taking it for an empty store would pass
+    old rows again or forget earlier results.
+    """
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
+        return None
+
+
+def read_declared(spark: SparkSession, path: str, schema: str, required: list[str]) -> DataFrame:
+    """A Parquet table read with a declared schema. Raises if a required column is not stored, instead of reading NULLs."""
+    missing = sorted(set(required) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
+
+
 def new_version() -> str:
     """A version label that sorts by creation time and never repeats."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -62,14 +96,6 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     return location
 
 
-def table_location(spark: SparkSession, name: str) -> str | None:
-    """Folder the catalog table currently points at, or None if there is no such table."""
-    if not spark.catalog.tableExists(name):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else None
-
-
 def read_version(spark: SparkSession, location: str) -> DataFrame:
     """Read one table version by its folder."""
     return spark.read.parquet(location)

@@ -8,10 +8,11 @@ was interrupted is re-run with the same id and replaces its own partial output
 (see :mod:`daybook.streaming.store`). ``run`` processes what has landed and returns
 (``availableNow`` trigger); scheduling it continuously is the caller's choice.
 
-Keyed results (balances per wallet, flows per day, closings per wallet-day,
-rates per day) are logs: a batch recomputes the keys it touched from the
-accumulated typed store and appends them; the current table is each key's row
-from the latest batch that touched it (:func:`latest_rows`).
+Results by key (balances and overviews per wallet, closings of a wallet, flows and rates
+per day) are current tables (:mod:`daybook.sources.keyed`): a batch replaces the keys it
+touched, readers always find one version of each key. Interest per wallet and day is the
+exception. Most of it never changes again, so its revisions are kept beside it as a
+log (:func:`current_in_regions`) instead of rewriting whole months for a late row.
 """
 
 from __future__ import annotations
@@ -23,15 +24,17 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.balances import daily_movements, zero
+from daybook.operators.balances import balance_spans, daily_movements, zero
 from daybook.operators.timeseries import date_bounds, literal_bounds
 from daybook.policy import DEFAULT_POLICY, InterestPolicy
 from daybook.operators import interest as intr
 from daybook.functions.money import is_debit, money, money_sum, signed_amount
 from daybook.functions.parsing import parse_amount, parse_event_time
+from daybook.sources.keyed import KeyedTable, hash_bucket
 from daybook.sources.ledger import LEDGER_COLUMNS, dedup_ledger, ledger_rejects, select_raw_ledger, type_ledger
 from daybook.sources.rates import latest_rates, type_rates
-from daybook.streaming.store import BATCH, append_batch, read_store, read_written
+from daybook.sources.tables import read_written
+from daybook.streaming.store import BATCH, append_batch, read_store
 
 RAW_LEDGER_SCHEMA = ("txn_id bigint, user_id string, timestamp string, transaction_type string, amount string, "
                      "loaded_at timestamp_ntz")
@@ -88,11 +91,6 @@ def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.withColumn("_latest", latest).where(F.col(BATCH) == F.col("_latest")).drop(BATCH, "_latest")
 
 
-def read_log(spark: SparkSession, folder: str, schema: str, keys: list[str]) -> DataFrame:
-    log = read_written(spark, folder)
-    return spark.createDataFrame([], schema) if log is None else latest_rows(log, keys)
-
-
 # --------------------------------------------------------------------------- stateless
 
 def ingest(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None) -> None:
@@ -150,12 +148,33 @@ def _user_bucket(col: str = "user_id"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(KEY_BUCKETS)).cast("int")
 
 
+def balance_table(spark: SparkSession, paths: StreamPaths) -> KeyedTable:
+    return KeyedTable(spark, paths.path("balances"), "user_id string, balance decimal(18,4), transactions bigint, "
+                      "last_timestamp timestamp_ntz", ("user_id",), hash_bucket("user_id"))
+
+
+def net_flow_table(spark: SparkSession, paths: StreamPaths) -> KeyedTable:
+    return KeyedTable(spark, paths.path("net_flow"), "transaction_date date, rows bigint, active_users bigint, "
+                      "credits decimal(28,4), debits decimal(28,4), net decimal(28,4)", ("transaction_date",),
+                      F.year("transaction_date"))
+
+
+def closing_table(spark: SparkSession, paths: StreamPaths) -> KeyedTable:
+    """All closings of a wallet change together, since a late row moves every later one."""
+    return KeyedTable(spark, paths.path("closings"), "user_id string, date date, closing_balance decimal(18,4)",
+                      ("user_id",), hash_bucket("user_id"))
+
+
+def rate_table(spark: SparkSession, paths: StreamPaths) -> KeyedTable:
+    return KeyedTable(spark, paths.path("latest"), TYPED_RATES_SCHEMA, ("date",), F.year("date"))
+
+
 def wallet_balances(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None) -> None:
-    """Keep each wallet's current balance (log ``balances``) as rows land, late rows included.
+    """Keep each wallet's current balance (table ``balances``) as rows land, late rows included.
 
     Balance, row count and latest time are all additive, so this is a plain streaming
     aggregation keyed on the wallet: Spark's state store keeps one row per wallet, and
-    each batch appends the rows of the wallets it changed.
+    each batch replaces the rows of the wallets it changed.
     """
     typed = _typed_stream(spark, landing, max_files).where(F.col("user_id").isNotNull())
     totals = typed.groupBy("user_id").agg(
@@ -167,7 +186,7 @@ def wallet_balances(spark: SparkSession, landing: str, paths: StreamPaths, max_f
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("user_id", money(F.coalesce(F.col("_sum"), zero())).alias("balance"),
                             "transactions", "last_timestamp")
-        append_batch(rows, paths.path("balances"), batch_id)
+        balance_table(spark, paths).replace(rows, batch_id)
 
     run(totals, handle, paths.checkpoint, "update")
 
@@ -184,7 +203,7 @@ def _wallet_day_totals(typed: DataFrame) -> DataFrame:
 
 
 def daily_net_flow(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None) -> None:
-    """Keep money in and out per day (log ``net_flow``); a late row revises its own day.
+    """Keep money in and out per day (table ``net_flow``); a late row revises its own day.
 
     A streaming aggregation keeps totals per (day, wallet) in the state store; each
     batch logs the changed pairs (partitioned by month) and recomputes only the days
@@ -195,7 +214,8 @@ def daily_net_flow(spark: SparkSession, landing: str, paths: StreamPaths, max_fi
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, paths.path("pairs"), batch_id, ("month",))
-        touched = batch.select("month", "transaction_date").distinct()
+        touched = spark.read.parquet(paths.path("pairs")).where(F.col(BATCH) == batch_id).select(
+            "month", "transaction_date").distinct()
         log = spark.read.parquet(paths.path("pairs")).join(F.broadcast(touched), ["month", "transaction_date"],
                                                            "left_semi")
         current = latest_rows(log, ["transaction_date", "user_id"])
@@ -205,13 +225,13 @@ def daily_net_flow(spark: SparkSession, landing: str, paths: StreamPaths, max_fi
             money_sum(F.sum("credits")).alias("credits"),
             money_sum(F.sum("debits")).alias("debits"),
         ).withColumn("net", money_sum(F.col("credits") - F.col("debits")))
-        append_batch(days, paths.path("net_flow"), batch_id)
+        net_flow_table(spark, paths).replace(days, batch_id)
 
     run(pairs, handle, paths.checkpoint, "update")
 
 
 def eod_closings(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None) -> None:
-    """Keep each wallet's closing balance on its active days (log ``closings``).
+    """Keep each wallet's closing balance on its active days (table ``closings``).
 
     A streaming aggregation keeps each wallet-day's net change in the state store; a
     late row changes its day and every later active day of the wallet, so each batch
@@ -224,7 +244,8 @@ def eod_closings(spark: SparkSession, landing: str, paths: StreamPaths, max_file
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, paths.path("day_nets"), batch_id, ("user_bucket",))
-        touched = batch.select("user_bucket", F.struct("user_id").alias("_key")).distinct()
+        touched = spark.read.parquet(paths.path("day_nets")).where(F.col(BATCH) == batch_id).select(
+            "user_bucket", F.struct("user_id").alias("_key")).distinct()
         log = spark.read.parquet(paths.path("day_nets")).withColumn("_key", F.struct("user_id"))
         log = log.join(touched, ["user_bucket", "_key"], "left_semi").drop("_key")
         current = latest_rows(log, ["user_bucket", "user_id", "transaction_date"])
@@ -232,47 +253,41 @@ def eod_closings(spark: SparkSession, landing: str, paths: StreamPaths, max_file
             Window.unboundedPreceding, Window.currentRow)
         closings = current.select("user_id", F.col("transaction_date").alias("date"),
                                   money(F.sum("net").over(upto)).alias("closing_balance"))
-        append_batch(closings, paths.path("closings"), batch_id)
+        closing_table(spark, paths).replace(closings, batch_id)
 
     run(pairs, handle, paths.checkpoint, "update")
 
 
 def current_wallet_balances(spark, paths: StreamPaths) -> DataFrame:
-    return read_log(spark, paths.path("balances"), "user_id string, balance decimal(18,4), transactions bigint, "
-                    "last_timestamp timestamp_ntz", ["user_id"])
+    return balance_table(spark, paths).read()
 
 
 def current_net_flow(spark, paths: StreamPaths) -> DataFrame:
-    return read_log(spark, paths.path("net_flow"), "transaction_date date, rows bigint, active_users bigint, "
-                    "credits decimal(28,4), debits decimal(28,4), net decimal(28,4)", ["transaction_date"])
+    return net_flow_table(spark, paths).read()
 
 
 def current_closings(spark, paths: StreamPaths) -> DataFrame:
-    return read_log(spark, paths.path("closings"), "user_id string, date date, closing_balance decimal(18,4)",
-                    ["user_id", "date"])
+    return closing_table(spark, paths).read()
 
 
 def latest_rates_stream(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None) -> None:
-    """Keep one rate per day (store ``latest``) as rates and restatements are published."""
+    """Keep one rate per day (table ``latest``) as rates and restatements are published."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = type_rates(batch)
-        append_batch(typed, paths.path("rates"), batch_id)
-        touched = typed.where(F.col("date").isNotNull() & F.col("rate").isNotNull()).select("date").distinct()
+        append_batch(type_rates(batch), paths.path("rates"), batch_id)
+        touched = _batch_rows(spark, paths.path("rates"), TYPED_RATES_SCHEMA, batch_id).where(F.col("date").isNotNull() & F.col("rate").isNotNull()).select("date").distinct()
         store = read_store(spark, paths.path("rates"), TYPED_RATES_SCHEMA)
-        append_batch(latest_rates(store.join(touched, "date", "left_semi")), paths.path("latest"), batch_id)
+        rate_table(spark, paths).replace(latest_rates(store.join(touched, "date", "left_semi")), batch_id)
 
     run(rates_stream(spark, landing, max_files), handle, paths.checkpoint)
 
 
 def current_latest_rates(spark, paths: StreamPaths) -> DataFrame:
-    return read_log(spark, paths.path("latest"), TYPED_RATES_SCHEMA, ["date"])
+    return rate_table(spark, paths).read()
 
 
 # --------------------------------------------------------------------------- interest
 
-TAGGED = ("kind string, txn_id bigint, user_id string, timestamp string, transaction_type string, amount string, "
-          "loaded_at timestamp_ntz, date string, rate string, published_at timestamp_ntz")
 BOUNDS_SCHEMA = "first_day date, last_day date"
 ELIGIBLE_SCHEMA = "user_id string, interest_date date, eligible_principal decimal(18,4)"
 WALLET_STATE_SCHEMA = "user_id string, closing decimal(38,4), last_day date, moved_last boolean"
@@ -282,6 +297,21 @@ INTEREST_SCHEMA = ("user_id string, interest_date date, eligible_principal decim
 PAYOUT_SCHEMA = "user_id string, timestamp timestamp_ntz, transaction_type string, amount decimal(18,4)"
 
 
+def _both_streams(spark: SparkSession, ledger_landing: str, rates_landing: str, max_files: int | None) -> DataFrame:
+    """Raw ledger and rate rows as one stream, told apart by ``kind``, so that a batch can hold both."""
+    ledger = ledger_stream(spark, ledger_landing, max_files).select(
+        F.lit("ledger").alias("kind"), "txn_id", "user_id", "timestamp", "transaction_type", "amount", "loaded_at",
+        F.lit(None).cast("string").alias("date"), F.lit(None).cast("string").alias("rate"),
+        F.lit(None).cast("timestamp_ntz").alias("published_at"),
+    )
+    rates = rates_stream(spark, rates_landing, max_files).select(
+        F.lit("rates").alias("kind"), F.lit(None).cast("bigint").alias("txn_id"),
+        *[F.lit(None).cast("string").alias(c) for c in ("user_id", "timestamp", "transaction_type", "amount")],
+        F.lit(None).cast("timestamp_ntz").alias("loaded_at"), "date", "rate", "published_at",
+    )
+    return ledger.unionByName(rates)
+
+
 def _batch_rows(spark: SparkSession, folder: str, schema: str, batch_id: int) -> DataFrame:
     """The rows micro-batch ``batch_id`` wrote to a store (partition-pruned), or none."""
     df = read_written(spark, folder)
@@ -357,16 +387,6 @@ def daily_interest(spark: SparkSession, ledger_landing: str, rates_landing: str,
     recomputed it. Per batch the work grows with the batch, the number of wallets
     and the days touched, not with the accumulated ledger.
     """
-    ledger = ledger_stream(spark, ledger_landing, max_files).select(
-        F.lit("ledger").alias("kind"), "txn_id", "user_id", "timestamp", "transaction_type", "amount", "loaded_at",
-        F.lit(None).cast("string").alias("date"), F.lit(None).cast("string").alias("rate"),
-        F.lit(None).cast("timestamp_ntz").alias("published_at"),
-    )
-    rates = rates_stream(spark, rates_landing, max_files).select(
-        F.lit("rates").alias("kind"), F.lit(None).cast("bigint").alias("txn_id"),
-        *[F.lit(None).cast("string").alias(c) for c in ("user_id", "timestamp", "transaction_type", "amount")],
-        F.lit(None).cast("timestamp_ntz").alias("loaded_at"), "date", "rate", "published_at",
-    )
     led_path, rat_path = paths.path("ledger"), paths.path("rates")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -433,7 +453,7 @@ def daily_interest(spark: SparkSession, ledger_landing: str, rates_landing: str,
         interest_days = added_days.unionByName(spark.createDataFrame([(d,) for d in repriced], DAYS_SCHEMA))
         append_batch(interest_days.distinct(), paths.path("interest_days"), batch_id)
 
-    run(ledger.unionByName(rates), handle, paths.checkpoint)
+    run(_both_streams(spark, ledger_landing, rates_landing, max_files), handle, paths.checkpoint)
 
 
 def _day_ranges(spark: SparkSession, ranges: list) -> DataFrame:
@@ -465,6 +485,87 @@ def current_payouts(spark, paths: StreamPaths) -> DataFrame:
         *intr.PAYOUT_COLUMNS)
 
 
+# --------------------------------------------------------------------------- one row per wallet
+
+DAY_PARTS_SCHEMA = ("user_id string, date date, net decimal(38,4), moved boolean, last_timestamp timestamp_ntz, "
+                    "user_bucket int")
+
+
+def overview_table(spark: SparkSession, paths: StreamPaths) -> KeyedTable:
+    return KeyedTable(spark, paths.path("overview"), "user_id string, balance decimal(18,4), "
+                      "last_timestamp timestamp_ntz, total_interest decimal(28,4), days_paid bigint, "
+                      "last_paid_date date", ("user_id",), hash_bucket("user_id"))
+
+
+def _wallet_days(parts: DataFrame) -> DataFrame:
+    """Movements of each wallet and day, put together from what the batches brought."""
+    return parts.groupBy("user_id", "date").agg(
+        F.sum("net").alias("net"), F.max("moved").alias("moved"), F.max("last_timestamp").alias("last_timestamp"))
+
+
+def _interest_gained(days: DataFrame, rates: DataFrame, policy: InterestPolicy) -> DataFrame:
+    """What wallets earn by the rates marked ``is_new``: gained, days_gained and last_gained.
+
+    A day counts as gained if none of its other rates has paid anything yet.
+    """
+    dates = rates.where("is_new").select("date").distinct()
+    eligible = intr.eligible_in_spans(balance_spans(days), date_bounds(dates), policy)
+    paid = intr.price_interest(eligible, rates.join(dates, "date", "left_semi"), keep=("is_new",))
+    by_day = paid.groupBy("user_id", "interest_date").agg(
+        F.sum(F.when(F.col("is_new"), F.col("interest_earned"))).alias("gained"),
+        F.max(~F.col("is_new")).alias("paid_before")).where("gained IS NOT NULL")
+    return by_day.groupBy("user_id").agg(
+        F.sum("gained").alias("gained"), F.count(F.when(~F.col("paid_before"), F.lit(1))).alias("days_gained"),
+        F.max("interest_date").alias("last_gained"))
+
+
+def wallet_overview(spark: SparkSession, ledger_landing: str, rates_landing: str, paths: StreamPaths,
+                    max_files: int | None = None, policy: InterestPolicy = DEFAULT_POLICY) -> None:
+    """Keep one row per wallet with its balance and the interest it has earned, as ledger rows and rates land.
+
+    Interest of a day needs only the day's rates and the wallet's movements up to it. So a
+    wallet with new ledger rows is computed anew from its own daily movements, and all other
+    wallets change by what the new rates add to them. Raw rows are never read again: each
+    batch leaves one row per wallet and day, in folders by wallet bucket.
+    """
+    parts_path, rates_path = paths.path("wallet_days"), paths.path("rates")
+    table = overview_table(spark, paths)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        typed = type_ledger(select_raw_ledger(batch.where("kind = 'ledger'"))).where("user_id IS NOT NULL")
+        moves = daily_movements(typed, policy, F.max("timestamp").alias("last_timestamp"))
+        append_batch(moves.select("user_id", "date", F.col("net").cast("decimal(38,4)").alias("net"), "moved",
+                                  "last_timestamp", _user_bucket().alias("user_bucket")),
+                     parts_path, batch_id, ("user_bucket",))
+        append_batch(type_rates(batch.where("kind = 'rates'")), rates_path, batch_id)
+
+        parts = _log(spark, parts_path, DAY_PARTS_SCHEMA)
+        touched = parts.where(F.col(BATCH) == batch_id).select("user_bucket", "user_id").distinct()
+        buckets = [r[0] for r in touched.select("user_bucket").distinct().collect()]
+        rates = _log(spark, rates_path, TYPED_RATES_SCHEMA)
+        is_new = F.col(BATCH) == batch_id
+
+        own_days = _wallet_days(parts.where(F.col("user_bucket").isin(buckets)).join(
+            touched, ["user_bucket", "user_id"], "left_semi"))
+        balances = own_days.groupBy("user_id").agg(
+            money(F.coalesce(F.sum("net"), zero())).alias("balance"), F.max("last_timestamp").alias("last_timestamp"))
+        earned = _interest_gained(own_days, rates.withColumn("is_new", F.lit(True)), policy)
+        rows = balances.join(earned, "user_id", "left").select(
+            "user_id", "balance", "last_timestamp", money_sum(F.coalesce("gained", zero())).alias("total_interest"),
+            F.coalesce("days_gained", F.lit(0)).alias("days_paid"), F.col("last_gained").alias("last_paid_date"))
+        if not rates.where(is_new & (F.col("rate") > 0) & F.col("date").isNotNull()).isEmpty():
+            others = _wallet_days(parts.join(touched.select("user_id"), "user_id", "left_anti"))
+            gained = _interest_gained(others, rates.withColumn("is_new", is_new), policy)
+            rows = rows.unionByName(table.read(before=batch_id).join(gained, "user_id").select(
+                "user_id", "balance", "last_timestamp",
+                money_sum(F.col("total_interest") + F.col("gained")).alias("total_interest"),
+                (F.col("days_paid") + F.col("days_gained")).alias("days_paid"),
+                F.greatest("last_paid_date", "last_gained").alias("last_paid_date")))
+        table.replace(rows, batch_id)
+
+    run(_both_streams(spark, ledger_landing, rates_landing, max_files), handle, paths.checkpoint)
+
+
 # --------------------------------------------------------------------------- closed periods
 
 def _emit_closed(spark: SparkSession, paths: StreamPaths, key: str, partials_schema: str, measures: list[str],

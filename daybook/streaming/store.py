@@ -6,19 +6,18 @@ rows. Every batch writes its output into a ``batch_id=<id>`` partition with dyna
 partition overwrite, so a re-run replaces its own earlier attempt and nothing is
 lost or doubled.
 
-Upserts: a result keyed by (say) user is kept as a log; a batch recomputes only the
-keys it touched and appends them, and readers take each key's newest batch.
+Results by key, such as one row per wallet, are kept in current tables instead (see
+:mod:`daybook.sources.keyed`), with the batch id as version.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.sources.tables import read_written
+
 BATCH = "batch_id"
-#: How Spark reports a folder that is missing or holds no file yet.
-NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def append_batch(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -32,20 +31,6 @@ def append_batch(df: DataFrame, folder: str, batch_id: int, partition_by: tuple[
      .partitionBy(*partition_by, BATCH).parquet(folder))
 
 
-def read_written(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The rows of a folder with their partition columns, or None if nothing was ever written there.
-
-    Any other failure to read is raised: taking it for an empty store would pass
-    old rows again or forget earlier results.
-    """
-    try:
-        return spark.read.parquet(folder)
-    except AnalysisException as error:
-        if error.getCondition() not in NOTHING_WRITTEN:
-            raise
-        return None
-
-
 def read_store(spark: SparkSession, folder: str, schema: str, before_batch: int | None = None) -> DataFrame:
     """Rows of a batch store; only batches before ``before_batch`` when given. Empty if nothing was written."""
     df = read_written(spark, folder)
