@@ -9,6 +9,7 @@ from daybook.operators import balances as bal
 from daybook.operators import interest as intr
 from daybook.operators import payouts as pay
 from daybook.operators import quality as qa
+from daybook.operators import statements as st
 from daybook.plans.inputs import inputs
 from daybook.sources import ledger as led
 from daybook.sources import rates as rt
@@ -110,6 +111,18 @@ def user_interest_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.user_interest_statement(_interest(spark, tables_dir))
 
 
+def monthly_account_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly statement of every wallet: balances, money in and out, and interest."""
+    i = inputs(spark, tables_dir)
+    return st.monthly_statement(i.ledger, i.rates)
+
+
+def rate_restatement_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each restated rate changes in the interest of all wallets."""
+    i = inputs(spark, tables_dir)
+    return st.restatement_impact(i.ledger, i.rates)
+
+
 def top_interest_earners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 wallets that earned the most interest."""
     return an.top_interest_earners(_interest(spark, tables_dir), 100)
@@ -156,6 +169,11 @@ def duplicate_posted_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pay.duplicate_posts(inputs(spark, tables_dir).posted)
 
 
+def payout_posting_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after its interest day each payout was posted, with percentiles per day."""
+    return pay.posting_lag(inputs(spark, tables_dir).posted)
+
+
 def payout_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Computed against posted payouts per wallet and day."""
     i = inputs(spark, tables_dir)
