@@ -25,7 +25,13 @@ def row_key() -> Column:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a recognisable language, which becomes their ``lang``; the rest (no letter, null text) go."""
+    """Documents with a recognisable language, which becomes their ``lang``; the rest (no letter, null text) go.
+
+    Languages are learned from documents that name theirs. If there are documents but none does, it
+    raises an error, since all of them would go.
+    """
+    if docs.where("lang IS NOT NULL").isEmpty() and not docs.isEmpty():
+        raise ValueError("no document names its language, so none can be recognised")
     named = with_language(docs, fit_languages(docs.where(fold(F.col("doc_id"), 4) != 2)))
     return named.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
