@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -43,11 +43,17 @@ LONG, SOME_STOP_WORDS, MANY_LINKS = 80, 0.1, 0.5
 
 @dataclass(eq=False)
 class Part:
-    """A form or marked element. Its mark holds unless running text is found in it, in ``foreign`` parts even then."""
+    """A form or marked element. ``foreign`` ones are adverts, comments and notices, or stand in one.
+
+    ``size`` is the length of the article text that it seems to hold. Its mark holds, so that it
+    is ``closed``, unless that is most of the page's.
+    """
 
     outer: Part | None
     foreign: bool
-    running: bool = False
+    in_article: bool
+    size: int = 0
+    closed: bool = True
 
 
 @dataclass
@@ -60,13 +66,6 @@ class Block:
     linked: int = 0
 
 
-def around(part: Part | None) -> Iterator[Part]:
-    """A part and those that it stands in."""
-    while part:
-        yield part
-        part = part.outer
-
-
 class BlockParser(HTMLParser):
     """Splits a page into blocks and notes for each where it stands and how much of it is links."""
 
@@ -74,8 +73,11 @@ class BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, tuple[bool | None, Part | None]]] = []  # elements, and where their text stands
+        self.count: Counter[str] = Counter()  # how many of each are open
+        self.open_blocks: list[int] = []  # where block elements stand among the open ones
+        self.marked: list[Part] = []
         self.parts: list[str] = []
-        self.linked = self.anchors = 0
+        self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -84,8 +86,10 @@ class BlockParser(HTMLParser):
         self.parts, self.linked = [], 0
 
     def close_from(self, at: int) -> None:
-        self.anchors -= sum(tag == "a" for tag, _ in self.open[at:])
+        self.count.subtract(tag for tag, _ in self.open[at:])
         del self.open[at:]
+        while self.open_blocks and self.open_blocks[-1] >= at:
+            self.open_blocks.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -97,9 +101,8 @@ class BlockParser(HTMLParser):
         if tag not in INLINE:
             self.end_block()
             # A new block ends an open paragraph with its inline parts, and the body ends the head.
-            last = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] not in INLINE), None)
-            if last is not None and self.open[last][0] == "p":
-                self.close_from(last)
+            if self.open_blocks and self.open[self.open_blocks[-1]][0] == "p":
+                self.close_from(self.open_blocks[-1])
             if tag == "body":
                 self.close_from(0)
         inside, part = self.open[-1][1] if self.open else (None, None)
@@ -112,17 +115,20 @@ class BlockParser(HTMLParser):
                 inside = False
             elif tag == "form" or tag != "body" and marks and not (article and not marks & FOREIGN):
                 self.end_block()
-                part = Part(part, bool(marks & FOREIGN))
-            elif article and not inside and not any(p.foreign for p in around(part)):
+                part = Part(part, bool(marks & FOREIGN) or bool(part and part.foreign), bool(inside))
+                self.marked.append(part)
+            elif article and not inside and not (part and part.foreign):
                 part = None  # the page's own article, whatever the elements around it are called
             inside = inside if inside is False else inside or article or None
+        if tag not in INLINE:
+            self.open_blocks.append(len(self.open))
         self.open.append((tag, (inside, part)))
-        self.anchors += tag == "a"
+        self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is None:
+        if not self.count[tag]:
             return
+        at = next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag)
         outer = self.open[at - 1][1] if at else (None, None)
         if tag not in INLINE or self.open[-1][1] != outer:
             self.end_block()
@@ -130,7 +136,7 @@ class BlockParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
-        if self.anchors:
+        if self.count["a"]:
             self.linked += len("".join(data.split()))
 
 
@@ -153,16 +159,38 @@ def running_text(blocks: list[Block]) -> list[bool]:
     return listed if any(listed) else long
 
 
+def open_main_parts(blocks: list[Block], running: list[bool], marked: list[Part]) -> None:
+    """Override the marks of parts that hold most of the page's text, which are wrappers with an unlucky name.
+
+    In a page with an article, no part beside it is one.
+    """
+    total, article = 0, False
+    for block, runs in zip(blocks, running):
+        if runs or block.inside:
+            total += len(block.text)
+            if block.part:
+                block.part.size += len(block.text)
+        article |= bool(block.inside) and block.part is None
+    for part in reversed(marked):
+        if part.outer:
+            part.outer.size += part.size
+    for part in marked:
+        part.closed = 2 * part.size <= total or article and not part.in_article or bool(part.outer and part.outer.closed)
+
+
 def decide(block: Block, running: bool, foreign: bool) -> bool | None:
     """First pass: True for article text, False for the rest, None for a short block without a sign.
 
-    ``foreign`` lets running text override the marks of adverts, comments and notices too.
+    Links speak against a block outside articles only. ``foreign`` also reads adverts, comments and
+    notices that hold most of the text.
     """
-    if block.inside is False or any(not p.running or p.foreign and not foreign for p in around(block.part)):
+    if block.inside is False or block.part and (block.part.closed or block.part.foreign and not foreign):
         return False
+    if block.inside:
+        return True
     if mostly_links(block):
         return False
-    return True if block.inside else running if len(block.text) >= LONG else None
+    return running if len(block.text) >= LONG else None
 
 
 def inherit(labels: list[bool | None]) -> list[bool]:
@@ -188,9 +216,7 @@ def page_text(html: str | None) -> str:
     parser.close()
     parser.end_block()
     running = running_text(parser.blocks)
-    for block, runs in zip(parser.blocks, running):
-        for part in around(block.part) if runs else ():
-            part.running = True
+    open_main_parts(parser.blocks, running, parser.marked)
     for foreign in (False, True):
         labels = inherit([decide(b, runs, foreign) for b, runs in zip(parser.blocks, running)])
         if any(labels):
