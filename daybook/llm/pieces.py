@@ -8,15 +8,13 @@ from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from operator import add
 from pathlib import Path
-from random import Random
-from threading import Thread
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
-from sentencepiece import SentencePieceProcessor, set_random_generator_seed
+from sentencepiece import SentencePieceProcessor
 
 from daybook.llm.corpus import read_table
 
@@ -26,20 +24,29 @@ PARTS = re.compile(" *[^ ]+| +")
 #: Texts encoded at once.
 TEXTS = 200
 PLACE = (1 << 32) - 1
+#: Parts whose merges are decided at once, and decisions for each that are made ahead.
+PARTS_AT_ONCE, AHEAD = 20_000, 16
+#: Encoded parts that a worker remembers, and the longest among them.
+REMEMBERED, LONGEST = 200_000, 32
+#: Odd numbers that spread the bits of a 64-bit hash.
+SPREAD = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)
+BITS_64 = (1 << 64) - 1
 
 
 class PieceCodec:
     """Merge encoder and decoder over the vocabulary of a SentencePiece model with byte fallback.
 
-    ``dropout`` is the chance that a candidate merge is skipped, drawn anew for each merge
-    of each occurrence of a word. The draws start from a hash of the seed and the text, so
-    the same seed always gives a text the same pieces and another seed other ones. All of
-    them decode to the same text. With dropout 0 the pieces are those of the model itself.
+    ``dropout`` is the chance that a candidate merge is skipped. Whether it is depends on a hash
+    of the seed, the text, the place of the word in it and the merge's turn among those of the
+    word. So the same seed always gives a text the same pieces, another seed or text other
+    ones, and no random numbers are kept. All of them decode to the same text. With dropout 0
+    the pieces are those of the model itself.
     """
 
     def __init__(self, model: bytes, seed: int = 0, dropout: float = 0.1) -> None:
-        self.model = pieces = SentencePieceProcessor(model_proto=model)
-        self.seed, self.dropout = seed, dropout
+        pieces = SentencePieceProcessor(model_proto=model)
+        self.seed, self.limit = seed, np.uint64(round(dropout * (1 << 53)))
+        self.known: dict[tuple[str, int], list[int]] = {}
         ids = range(pieces.get_piece_size())
         self.bytes_at = {i: int(pieces.id_to_piece(i)[3:5], 16) for i in ids if pieces.is_byte(i)}
         usual = [i for i in ids if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i))]
@@ -51,8 +58,16 @@ class PieceCodec:
         self.decoded = [bytes([self.bytes_at[i]]) if i in self.bytes_at else
                         self.text_of.get(i, "").replace(SPACE, " ").encode() for i in ids]
 
-    def encode_part(self, part: str, draws: Random) -> list[int]:
-        """Ids of one part: candidate merges leave the agenda best first, then leftmost."""
+    def skipped(self, keys: np.ndarray, first: int, count: int) -> np.ndarray:
+        """For each key, whether the merges at turn ``first`` and after are skipped, ``count`` of them."""
+        turns = np.arange(first + 1, first + count + 1, dtype=np.uint64) * np.uint64(SPREAD[0])
+        x = keys[:, None] + turns
+        for shift, factor in ((30, SPREAD[1]), (27, SPREAD[2])):
+            x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+        return (x ^ (x >> np.uint64(31))) >> np.uint64(11) < self.limit
+
+    def encode_part(self, part: str, key: int) -> tuple[list[int], int]:
+        """Ids of one part, and how many merges had their turn: they leave the agenda best first, then leftmost."""
         # A literal U+2581 stays a blank-free mark of its own, which only bytes can spell.
         pieces = [SPACE if c == " " else "\0" + c if c == SPACE else c for c in part]
         rank, merged, n = self.rank, self.merged, len(pieces)
@@ -61,12 +76,19 @@ class PieceCodec:
         heapify(agenda)
         after, before = list(range(1, n + 2)), list(range(-1, n))
         pieces.append("")
+        skips: list[bool] = []
+        turn = 0
         while agenda:
             entry = heappop(agenda)
             i, two = entry & PLACE, merged[entry >> 32]
             j = after[i]
-            if pieces[i] + pieces[j] != two or draws.random() < self.dropout:
-                continue  # a half has changed since, or this merge is skipped
+            if pieces[i] + pieces[j] != two:
+                continue  # a half has changed since
+            if turn == len(skips):
+                skips += self.skipped(np.array([key], dtype=np.uint64), turn, max(AHEAD, turn))[0].tolist()
+            turn += 1
+            if skips[turn - 1]:
+                continue
             pieces[i], pieces[j] = two, ""
             k, h = after[j], before[i]
             after[i], after[j] = k, n
@@ -80,27 +102,39 @@ class PieceCodec:
             if piece:
                 known = self.id_of.get(piece)
                 ids += [known] if known is not None else [*self.spelled(piece[1:] or piece)]
-        return ids
+        return ids, turn
 
     def spelled(self, character: str) -> list[int]:
         """Ids of the bytes of a character."""
         return [self.byte_id[b] for b in character.encode("utf-8", "surrogatepass")]
 
+    def part_keys(self, text: str, first: int, count: int) -> np.ndarray:
+        """Keys of the parts at place ``first`` and after: they depend on the seed, the text and the place."""
+        start = xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), self.seed & BITS_64)
+        return np.uint64(start) + np.arange(first, first + count, dtype=np.uint64) * np.uint64(SPREAD[3])
+
     def encode_text(self, text: str) -> list[int]:
-        """Ids of a text. As the model does, a space is put before it."""
-        start = xxhash.xxh32_intdigest(text.encode("utf-8", "surrogatepass"), self.seed) >> 1
-        if SPACE in text or "\0" in text:  # the model would not give these back
-            draws = Random(start)
-            return [i for part in PARTS.findall(" " + text) for i in self.encode_part(part, draws)]
-        if self.dropout <= 0:
-            return self.model.encode(text)
-        # The model's random numbers start from the seed once in each thread, so every text has its own.
+        """Ids of a text. As the model does, a space is put before it.
+
+        The first decisions of all parts are made together. A part that had the same ones before,
+        and needed no more, has the same pieces again.
+        """
         ids: list[int] = []
-        set_random_generator_seed(start)
-        thread = Thread(target=lambda: ids.extend(
-            self.model.encode(text, enable_sampling=True, alpha=self.dropout, nbest_size=-1)))
-        thread.start()
-        thread.join()
+        parts, known = PARTS.findall(" " + text), self.known
+        for at in range(0, len(parts), PARTS_AT_ONCE):
+            some = parts[at:at + PARTS_AT_ONCE]
+            keys = self.part_keys(text, at, len(some))
+            turns = np.minimum(np.fromiter(map(len, some), dtype=np.int64, count=len(some)) + 2, AHEAD)
+            decided = self.skipped(keys, 0, AHEAD) @ (1 << np.arange(AHEAD)) & (1 << turns) - 1
+            for part, skips, key, ahead in zip(some, decided.tolist(), keys.tolist(), turns.tolist()):
+                found = known.get((part, skips))
+                if found is None:
+                    found, taken = self.encode_part(part, key)
+                    if taken <= ahead and len(part) <= LONGEST:
+                        if len(known) >= REMEMBERED:
+                            known.clear()
+                        known[part, skips] = found
+                ids += found
         return ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
