@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from dataclasses import dataclass, field
 from itertools import accumulate
 
@@ -51,10 +53,16 @@ CUES = {
 #: First digits of payment cards.
 ISSUERS = ("4", "51", "52", "53", "54", "55", "34", "37", "6011", "65", "35")
 CONTEXT = 30
+#: Words that may follow a given name up to its surname: further names, initials and particles.
+LONGEST_NAME = 4
 #: Kinds for which a missing cue says nothing, since most of them have none.
 SELDOM_CUED = ("name", "address")
 
-SPANS = "array<struct<start: long, end: long, kind: string, pattern: int>>"
+#: Signs of a span and its surroundings that the final classifier uses besides the votes: more than 20 characters, half
+#: of them digits, other marks among them, at the start of a line or sentence, and within a line of running text.
+SIGNS = 5
+BEGINNING = re.compile(r"(?:\A|[\n.!?:;,(\[\"'=])\s*\Z")
+GOES_ON = re.compile(r",? [a-z]")
 
 
 def _luhn(digits: str) -> bool:
@@ -95,20 +103,31 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _names(text: str) -> list[tuple[int, int, int, int, int]]:
-    """Names of persons: capitalised words of which one is a listed name, or any after a title. A lone given name is none."""
+    """Names of persons: capitalised words of which one is a listed name, or any after a title. A lone given name is none.
+
+    A name goes from a given name to the next surname, if that is near. Without a given name, it is
+    a surname and the word before it. Further names of the same run of words follow.
+    """
     found = []
     for m in CAPITALISED.finditer(text):
         words = [(w.start() + m.start(), w.end() + m.start(), w[0].lower()) for w in re.finditer(r"[^ ]+", m[0])]
-        given = next((i for i, w in enumerate(words[:-1]) if w[2] in GIVEN_NAMES), None)
-        family = next((i for i, w in enumerate(words) if i > (given or 0) and w[2].removesuffix("'s") in SURNAMES), None)
-        if given is None and (family is None or words[family - 1][2] in OPENERS):
-            continue
-        first = given if given is not None else family - 1
-        last = family if family is not None else min(first + 2, len(words) - 1) if words[first + 1][2][1:] == "." else first + 1
-        other = any(w[2] in NOT_PERSONS for w in words[first:last + 2])
-        listed = 1 if other else 2 if given is not None and family is not None else 0
-        end = words[last][1] - 2 * words[last][2].endswith(("'s", "’s"))
-        found.append((words[first][0], end, 7, 0 if other else 2 if last - first < 4 else 1, listed))
+        at = 0
+        while at < len(words) - 1:
+            given = words[at][2] in GIVEN_NAMES
+            ahead = range(at + 1, min(at + 1 + LONGEST_NAME if given else at + 2, len(words)))
+            family = next((i for i in ahead if words[i][2].removesuffix("'s").removesuffix("’s") in SURNAMES), None)
+            if not given and (family is None or words[at][2] in OPENERS):
+                at += 1
+                continue
+            if family is None:
+                last = min(at + 2, len(words) - 1) if words[at + 1][2][1:] == "." else at + 1
+            else:
+                last = family
+            other = any(w[2] in NOT_PERSONS for w in words[at:last + 2])
+            listed = 1 if other else 2 if given and family is not None else 0
+            end = words[last][1] - 2 * words[last][2].endswith(("'s", "’s"))
+            found.append((words[at][0], end, 7, 0 if other else 2 if last - at < 4 else 1, listed))
+            at = last + 1
     for m in TITLED.finditer(text):
         known = any(w in GIVEN_NAMES or w in SURNAMES for w in m[1].lower().split())
         found.append((*m.span(1), 7, 2, 2 if known else 0))
@@ -131,11 +150,21 @@ def _addresses(text: str) -> list[tuple[int, int, int, int, int]]:
     return found
 
 
+def _signs(text: str, start: int, end: int) -> int:
+    """The signs of a span as bits; see SIGNS."""
+    span = text[start:end]
+    digits = sum(map(str.isdigit, span))
+    bits = (len(span) > 20, 2 * digits >= len(span), digits + sum(map(str.isalpha, span)) + span.count(" ") < len(span),
+            BEGINNING.search(text, max(0, start - 3), start) is not None or start == 0, GOES_ON.match(text, end) is not None)
+    return sum(bit << i for i, bit in enumerate(bits))
+
+
 def possible_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
-    """(start, end, kind number, votes) of further spans clear of the certain ones.
+    """(start, end, kind number, evidence) of further spans clear of the certain ones.
 
-    Votes are three ternary digits: pattern, word list and context, each 0 (no opinion),
-    1 (against) or 2 (for).
+    The evidence is the votes, times the number of combinations of signs, plus the signs. Votes
+    are three ternary digits: pattern, word list and context, each 0 (no opinion), 1 (against)
+    or 2 (for).
     """
     found = []
     for m in SECRET.finditer(text):
@@ -156,24 +185,29 @@ def possible_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[i
     result, starts = [], [a for a, _, _ in taken]
     ends = list(accumulate((b for _, b, _ in taken), max))
     for a, b, kind, pattern, listed in sorted(found):
-        before = int(np.searchsorted(starts, b))  # certain spans that start before this one ends
+        before = bisect_left(starts, b)  # certain spans that start before this one ends
         if before and ends[before - 1] > a:
             continue
         context = 2 if CUES[KINDS[kind]].search(text, max(0, a - CONTEXT), a) else 0 if KINDS[kind] in SELDOM_CUED else 1
-        result.append((a, b, kind, pattern * 9 + listed * 3 + context))
+        result.append((a, b, kind, (pattern * 9 + listed * 3 + context << SIGNS) + _signs(text, a, b)))
     return result
 
 
+def _votes(evidence: int) -> tuple[int, ...]:
+    votes = evidence >> SIGNS
+    return votes // 9, votes // 3 % 3, votes % 3
+
+
 @dataclass(frozen=True)
 class SpanModel:
-    """Probability that a possible span is personal data, for each (kind number, votes)."""
+    """The (kind number, evidence) of possible spans that are probably personal data, with that probability."""
 
     accepted: dict[tuple[int, int], float] = field(default_factory=dict)
 
 
 def _find(text: str | None, model: SpanModel) -> list[tuple[int, int, int]]:
     certain = certain_spans(text or "")
-    more = [(a, b, k) for a, b, k, votes in possible_spans(text or "", certain) if model.accepted.get((k, votes), 0) >= 0.5]
+    more = [(a, b, k) for a, b, k, evidence in possible_spans(text or "", certain) if model.accepted.get((k, evidence), 0) >= 0.5]
     return sorted(certain + more, key=lambda s: (s[0], s[2], s[1]))
 
 
@@ -199,34 +233,46 @@ def estimate_reliabilities(counts: dict[tuple[int, ...], int], rounds: int = 100
     return {p: float(b) for p, b in zip(patterns, belief)}
 
 
+def _design(evidence: np.ndarray) -> np.ndarray:
+    """One row for each evidence: a constant, each vote as -1, 0 or 1, and each sign as 0 or 1."""
+    votes = np.stack([(evidence >> SIGNS) // n % 3 for n in (9, 3, 1)], axis=1)
+    signs = evidence[:, None] >> np.arange(SIGNS) & 1
+    return np.concatenate([np.ones((len(evidence), 1)), (votes == 2) * 1.0 - (votes == 1), signs], axis=1)
+
+
 def fit_spans(docs: DataFrame) -> SpanModel:
-    """Count vote patterns over all texts, estimate who is right, and train the span classifier.
+    """Count the evidence over all texts, estimate which labelers are right, and train the span classifier.
 
-    Only the counts, at most 27 for each kind, come to the driver. The classifier is a
-    logistic regression on the votes, weighted by the counts, with the estimated
-    probabilities as its targets.
+    Only the counts, at most 27 x 32 for each kind, come to the driver. The estimate sees the votes
+    alone. The classifier, a logistic regression weighted by the counts, learns it from the votes and
+    from signs of the span and its surroundings, so that these decide where the votes hardly do.
     """
+    combinations = 27 << SIGNS
 
     @F.pandas_udf("array<int>")
     def voted(texts: pd.Series) -> pd.Series:
-        return pd.Series([[k * 27 + v for _, _, k, v in possible_spans(t, certain_spans(t))] if t else []
+        return pd.Series([[k * combinations + e for _, _, k, e in possible_spans(t, certain_spans(t))] if t else []
                           for t in texts])
 
     rows = docs.select(F.explode(voted("text")).alias("vote")).groupBy("vote").count().collect()
-    accepted = {}
+    accepted, every = {}, np.arange(combinations)
     for kind in range(CERTAIN, len(KINDS)):
-        counts = {(v // 9, v // 3 % 3, v % 3): r["count"] for r in rows if (v := r["vote"] - 27 * kind) in range(27)}
-        if counts:
-            truth = estimate_reliabilities(counts)
-            patterns = list(counts)
-            design = np.array([[1.0, *((v == 2) - (v == 1) for v in p)] for p in patterns])
-            n, y, w = np.array([counts[p] for p in patterns], float), np.array([truth[p] for p in patterns]), np.zeros(4)
-            for _ in range(50):
-                p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-                hessian = (design * (n * p * (1 - p))[:, None]).T @ design + np.eye(4)
-                w += np.linalg.solve(hessian, design.T @ (n * (y - p)) - w)
-            for x, row in zip(patterns, design):
-                accepted[kind, x[0] * 9 + x[1] * 3 + x[2]] = float(1 / (1 + np.exp(-np.clip(row @ w, -30, 30))))
+        found = {r["vote"] % combinations: r["count"] for r in rows if r["vote"] // combinations == kind}
+        if not found:
+            continue
+        votes: Counter[tuple[int, ...]] = Counter()
+        for evidence, count in found.items():
+            votes[_votes(evidence)] += count
+        truth = estimate_reliabilities(votes)
+        design = _design(np.array([*found]))
+        n, y = np.array([*found.values()], float), np.array([truth[_votes(e)] for e in found])
+        w = np.zeros(design.shape[1])
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
+            hessian = (design * (n * p * (1 - p))[:, None]).T @ design + np.eye(len(w))
+            w += np.linalg.solve(hessian, design.T @ (n * (y - p)) - w)
+        chances = 1 / (1 + np.exp(-np.clip(_design(every) @ w, -30, 30)))
+        accepted |= {(kind, e): float(chance) for e, chance in enumerate(chances) if chance >= 0.5}
     return SpanModel(accepted)
 
 
