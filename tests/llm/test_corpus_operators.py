@@ -1,12 +1,13 @@
 """Corpus operators on small tables made up for the tests, with nulls, empty texts, copies and clashing columns."""
 
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import one_of_each_group, without_benchmarks
-from daybook.llm.chat import conversation_digests, format_conversations, training_examples
+from corpus_pipeline import known_language, one_of_each_group, without_benchmarks
+from daybook.llm.chat import END, conversation_digests, format_conversations, training_examples, with_context
 from daybook.llm.components import connected_components
 from daybook.llm.corpus import sampled_documents
 from daybook.llm.decontamination import contaminated
@@ -124,8 +125,40 @@ def test_chat_marks_inside_texts_survive(spark):
                                    (1, 3, "assistant", "ok")], "conv_id long, turn long, role string, text string")
     got = conversation_digests(turns).first()
     assert (got["n_turns"], got["loss_chars"]) == (4, len(odd) + 2)
-    examples = training_examples(format_conversations(turns)).orderBy("reply").collect()
+    formatted = format_conversations(turns)
+    examples = with_context(training_examples(formatted), formatted).orderBy("example").collect()
     assert examples[1]["trainable"] == "ok" and examples[1]["context"].startswith(examples[0]["context"])
+    assert formatted.first()["formatted"].startswith(examples[0]["context"] + examples[0]["trainable"] + END)
+
+
+def test_chat_digests_equal_those_of_the_plain_turns(spark):
+    # Turns made up for the test: no id, repeated rows, null roles and texts, no assistant, and one long conversation.
+    rows = [(None, 0, "user", "hi"), (None, 1, "assistant", "yes"), (2, None, None, None), (2, 0, "user", "a\nb"),
+            (2, 1, "assistant", "same"), (2, 1, "assistant", "same"), (3, 0, "a\\n\nb", "<\\\\|"),
+            *[(4, i, "assistant" if i % 2 else "user", f"<|im_end|> {i} \\") for i in range(20_000)]]
+    schema = "conv_id long, turn long, role string, text string, place string"
+    got = {r["conv_id"]: r for r in conversation_digests(spark.createDataFrame([(*r, "x") for r in rows], schema)).collect()}
+    assert set(got) == {None, 2, 3, 4}
+    for conv, r in got.items():
+        said = sorted(((t is not None, t or 0, role or "", text or "") for c, t, role, text in rows if c == conv))
+        loss = "".join(text for *_, role, text in said if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for *_, role, text in said)
+        assert (r["n_turns"], r["loss_chars"]) == (len(said), len(loss))
+        assert r["turns_sha256"] == sha256(whole.encode()).hexdigest() and r["loss_sha256"] == sha256(loss.encode()).hexdigest()
+    assert conversation_digests(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_pipeline_says_so_if_no_document_names_its_language(spark):
+    docs = spark.createDataFrame([(1, "some text", None, "x", 9)], "doc_id long, text string, lang string, source string, n_chars long")
+    with pytest.raises(ValueError, match="language"):
+        known_language(spark, docs, "")
+
+
+def test_names_in_a_row_are_all_masked_and_texts_without_data_stay(spark):
+    # All persons are made up for the test.
+    docs = spark.createDataFrame([(1, "Alice Miller Peter Smith Robert Brown", "x"), (2, None, "x"), (3, "", "x")], DOCS)
+    got = {r["doc_id"]: r["m"] for r in docs.select("doc_id", masked(F.col("text"), fit_spans(docs)).alias("m")).collect()}
+    assert got == {1: "<name> <name> <name>", 2: None, 3: ""}
 
 
 def test_models_learn_and_survive_tables_without_labels(spark):

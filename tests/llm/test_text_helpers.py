@@ -2,13 +2,15 @@
 
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from daybook.llm.html_text import page_text
-from daybook.llm.personal_data import certain_spans, estimate_reliabilities, mask
+from daybook.llm.personal_data import KINDS, certain_spans, estimate_reliabilities, mask, possible_spans
 from daybook.llm.pieces import PieceCodec
 from daybook.llm.toxicity import segments
 
@@ -43,7 +45,37 @@ def test_texts_and_single_parts_agree(model):
         codec = PieceCodec(model, 5, dropout)
         for text in (" ".join(words), " ".join(words[:5])):
             assert codec.encode([text])[0].tolist() == [
-                i for word in text.split(" ") for i in codec.encode_part(" " + word, random.Random(0))]
+                i for word in text.split(" ") for i in codec.encode_part(" " + word, 0)[0]]
+
+
+def merged_step_by_step(codec, part, key):
+    """Merge the best pair of neighbours, the leftmost on a tie, unless its turn is skipped, until none is left."""
+    pieces, refused, turn = [(i, "▁" if c == " " else c) for i, c in enumerate(part)], set(), 0
+    while True:
+        pairs = [(codec.rank[a + b], i, n) for n, ((i, a), (_, b)) in enumerate(zip(pieces, pieces[1:]))
+                 if a + b in codec.rank and (i, a + b) not in refused]
+        if not pairs:
+            return [codec.id_of[p] for _, p in pieces]
+        _, start, n = min(pairs)
+        both = pieces[n][1] + pieces[n + 1][1]
+        if codec.skipped(np.array([key], dtype=np.uint64), turn, 1)[0, 0]:
+            refused.add((start, both))
+        else:
+            pieces[n:n + 2] = [(start, both)]
+        turn += 1
+
+
+@pytest.mark.parametrize("dropout", [0.1, 0.5])
+def test_merges_are_skipped_by_hash_as_in_a_simple_merge_loop(model, dropout):
+    rng = random.Random(3)
+    words = "running international the unbelievable aaaaaaaa mississippi misunderstandings of bananas".split()
+    codec = PieceCodec(model, 7, dropout)
+    for _ in range(60):
+        text = " ".join(rng.choices(words, k=rng.randrange(1, 40)))
+        parts = (" " + text).split(" ")[1:]
+        want = [i for part, key in zip(parts, codec.part_keys(text, 0, len(parts)).tolist())
+                for i in merged_step_by_step(codec, " " + part, key)]
+        assert codec.encode([text])[0].tolist() == want
 
 
 @pytest.mark.parametrize("mark", ["", " ▁"])
@@ -108,6 +140,58 @@ def test_pages_in_other_languages_have_text(long):
     assert page_text(f"<ul>{links}</ul><p>{long}</p><p>{long}</p>") == f"{long}\n{long}"
 
 
+@pytest.mark.parametrize("mark", ['div class="notice"', 'div class="sidebar"', 'ul class="menu"', "form",
+                                  'div class="popup"', 'div class="toolbar"', 'div class="share"'])
+def test_long_marked_parts_go_and_linked_article_text_stays(mark):
+    long = "The committee said that it was not the first time and that they are to be heard in this case by the end of May."
+    part = f"<{mark}><p>{long}</p></{mark.split()[0]}>"
+    article = f'<h2><a href="x">A linked head</a></h2><p>{long}</p>{part}<p>{long}</p><ul><li><a href="y">Linked item</a></ul>'
+    assert page_text(f"{part}<article>{article}</article>{part}") == f"A linked head\n{long}\n{long}\nLinked item"
+    assert page_text(f"{part}<article><p>Short.</p></article>") == "Short."
+    assert page_text(f"{part}<p>{long}</p><p>{long}</p>") == f"{long}\n{long}"
+
+
+def test_long_pages_and_texts_take_linear_time():
+    start = time.perf_counter()
+    page_text("<b>x" * 50_000 + "</i>" * 50_000 + "<p>a" * 20_000)
+    text = "mail a@b.co and the key abcdef0123456789abcdef0123456789, or Alice Miller. " * 60_000
+    assert len(possible_spans(text, certain_spans(text))) == 120_000
+    assert time.perf_counter() - start < 60
+
+
+def test_every_name_of_a_run_is_found():
+    # All persons are made up for the test.
+    def names(text):
+        return [text[a:b] for a, b, kind, _ in possible_spans(text, []) if KINDS[kind] == "name"]
+
+    assert names("Alice Miller Peter Smith Robert Brown") == ["Alice Miller", "Peter Smith", "Robert Brown"]
+    assert names("TODAY ALICE MILLER MET PETER SMITH AND MARY ANN JONES") == ["ALICE MILLER", "PETER SMITH", "MARY ANN JONES"]
+
+
+def plain_certain_spans(text):
+    """The four kinds by their plain patterns, searched from left to right."""
+    def digits(s):
+        return [int(c) for c in s if c.isdigit()]
+
+    def card(s):
+        d = digits(s)[::-1]
+        return 14 <= len(d) <= 19 and sum(d[::2] + [sum(divmod(2 * x, 10)) for x in d[1::2]]) % 10 == 0
+
+    kinds = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(p) <= 255 for p in s.split("."))),
+             (r"[0-9]([\x20-]?[0-9])+", card),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 10 <= len(digits(s)) <= 15)]
+    return sorted((*m.span(), k) for k, (pattern, holds) in enumerate(kinds) for m in re.finditer(pattern, text) if holds(m[0]))
+
+
+def test_certain_spans_equal_those_of_the_plain_patterns():
+    rng = random.Random(11)
+    bits = ["a", "b.c", "@", ".", "-", " ", "1", "25", "4111 1111 1111 1111", "192.168.0.1", "+49 ", "(30) ", "x@y.zz", "é", "\n", "300"]
+    for _ in range(4000):
+        text = "".join(rng.choices(bits, k=rng.randrange(1, 14)))
+        assert sorted(certain_spans(text), key=lambda s: (s[0], s[1], s[2])) == plain_certain_spans(text), text
+
+
 def test_certain_spans():
     text = "Write to a@b@c.org or +1 (212) 555-0100, host 10.0.0.300 or 10.0.0.3, card 4111 1111 1111 1111."
     assert [(text[a:b], k) for a, b, k in certain_spans(text)] == [
