@@ -88,8 +88,8 @@ def eligible_in_spans(spans: DataFrame, bounds: DataFrame, policy: InterestPolic
 
 
 def price_interest(eligible: DataFrame, rates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Attach every rate row of the day and keep rounded interest above 0; ``keep`` names rate columns to carry."""
-    r = rates.where(F.col("date").isNotNull()).select(F.col("date").alias("interest_date"), "rate", *keep)
+    """Attach every rate row of the day and keep rounded interest above 0; ``keep`` names further columns to carry."""
+    r = rates.where(F.col("date").isNotNull()).select(F.col("date").alias("interest_date"), "rate", *[c for c in keep if c in rates.columns])
     priced = eligible.join(r, on="interest_date", how="inner")
     return priced.select(
         "user_id", "interest_date", "eligible_principal", "rate",

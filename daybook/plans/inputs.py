@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.sources.ledger import read_raw_ledger, type_ledger
 from daybook.sources.payouts import load_posted_payouts
 from daybook.sources.rates import read_raw_rates, type_rates
+from daybook.sources.tables import read_declared
 
 LEDGER_TABLE = "wallet_txns"
 RATES_TABLE = "cdi_rates"
 POSTED_TABLE = "posted_payouts"
+CHANGES_TABLE = "wallet_changes"
+CHANGES_SCHEMA = "change_id bigint, user_id string, changed_at timestamp_ntz, status string, tier string"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -56,5 +59,11 @@ class Inputs:
         return load_posted_payouts(self.spark, table_path(self.tables_dir, POSTED_TABLE))
 
 
+def wallet_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of wallets' status and tier."""
+    return read_declared(spark, table_path(tables_dir, CHANGES_TABLE), CHANGES_SCHEMA,
+                         ["change_id", "user_id", "changed_at", "status", "tier"])
+
+
 def inputs(spark: SparkSession, tables_dir: str) -> Inputs:
     return Inputs(spark, tables_dir)

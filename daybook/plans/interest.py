@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators import interest as intr
-from daybook.plans.inputs import inputs
+from daybook.operators.rules import compare_rules
+from daybook.operators.terms import interest_by_terms, terms_history
+from daybook.plans.inputs import inputs, wallet_changes
 from daybook.policy import DEFAULT_POLICY, MOVEMENT_EXCEPT_PAYOUTS, MOVEMENT_WITHDRAWALS
 from daybook.sources.tables import output_root, publish_table
 
@@ -74,6 +76,23 @@ def payout_feedback_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intr.payout_feedback_runs(i.ledger, i.rates)
 
 
+def interest_rule_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each reading of the 24-hour rule would pay per month."""
+    i = inputs(spark, tables_dir)
+    return compare_rules(i.ledger, i.rates)
+
+
+def wallet_terms_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status and tier of each wallet as periods."""
+    return terms_history(wallet_changes(spark, tables_dir))
+
+
+def interest_by_wallet_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily interest of open wallets, above the threshold of their tier."""
+    i = inputs(spark, tables_dir)
+    return interest_by_terms(i.ledger, i.rates, wallet_changes(spark, tables_dir))
+
+
 def eligible_without_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eligible wallet-days whose day has no usable rate."""
     i = inputs(spark, tables_dir)

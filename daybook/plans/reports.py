@@ -180,6 +180,20 @@ def payout_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pay.reconcile_payouts(intr.interest_payouts(intr.daily_interest(i.ledger, i.rates)), i.posted)
 
 
+def interest_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each wallet is still owed. Saves the interest due as table interest_due, and unreadable rows as quarantine tables.
+
+    A transaction delivered twice counts once, and a day pays its latest rate only.
+    """
+    i, root = inputs(spark, tables_dir), output_root(spark)
+    once = led.dedup_ledger(i.raw_ledger)
+    publish_table(led.ledger_rejects(once), root, "ledger_quarantine")
+    publish_table(rt.rate_rejects(i.raw_rates), root, "rate_quarantine")
+    due = intr.daily_interest(led.type_ledger(once), rt.latest_rates(i.rates))
+    written = publish_table(due.select("user_id", "interest_date", "interest_earned"), root, "interest_due")
+    return pay.settle(spark.read.parquet(written), i.posted)
+
+
 def payout_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger balance of each posted payout's wallet at the payout's moment."""
     i = inputs(spark, tables_dir)
