@@ -26,8 +26,10 @@ TEXTS = 200
 PLACE = (1 << 32) - 1
 #: Parts whose merges are decided at once, and decisions for each that are made ahead.
 PARTS_AT_ONCE, AHEAD = 20_000, 16
-#: Encoded parts that a worker remembers, and the longest among them.
-REMEMBERED, LONGEST = 200_000, 32
+#: Encoded parts that a worker remembers.
+REMEMBERED = 200_000
+#: Stands for a pair that makes no piece, or whose merge was skipped. Real ranks are smaller.
+NO_MERGE = 1 << 62
 #: Odd numbers that spread the bits of a 64-bit hash.
 SPREAD = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)
 BITS_64 = (1 << 64) - 1
@@ -66,8 +68,39 @@ class PieceCodec:
             x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
         return (x ^ (x >> np.uint64(31))) >> np.uint64(11) < self.limit
 
-    def encode_part(self, part: str, key: int) -> tuple[list[int], int]:
-        """Ids of one part, and how many merges had their turn: they leave the agenda best first, then leftmost."""
+    def encode_word(self, part: str, skips: int) -> tuple[list[int], int]:
+        """Ids of a short part, and how many merges had their turn. Merge number n is skipped if bit n is set.
+
+        The agenda is a list with the rank of each pair of neighbours, from which the best
+        is taken, then the leftmost. For so few pairs this is faster than a heap.
+        """
+        pieces, rank_of, turn = [*part.replace(" ", SPACE)], self.rank.get, 0
+        agenda = [rank_of(two, NO_MERGE) for two in map(add, pieces, pieces[1:])]
+        while agenda and (best := min(agenda)) < NO_MERGE:
+            i = agenda.index(best)
+            turn += 1
+            if skips & 1:
+                agenda[i] = NO_MERGE
+            else:
+                two = pieces[i] = pieces[i] + pieces.pop(i + 1)
+                del agenda[i]
+                if i:
+                    agenda[i - 1] = rank_of(pieces[i - 1] + two, NO_MERGE)
+                if i < len(agenda):
+                    agenda[i] = rank_of(two + pieces[i + 1], NO_MERGE)
+            skips >>= 1
+        return self.ids(pieces), turn
+
+    def ids(self, pieces: list[str]) -> list[int]:
+        """Ids of pieces; a character that is no piece is spelled in bytes."""
+        try:
+            return [self.id_of[piece] for piece in pieces]
+        except KeyError:
+            return [i for piece in pieces for i in ([self.id_of[piece]] if piece in self.id_of else
+                                                    self.spelled(piece[1:] or piece))]
+
+    def encode_part(self, part: str, key: int) -> list[int]:
+        """Ids of a part of any length: merges leave the agenda, a heap, best first, then leftmost."""
         # A literal U+2581 stays a blank-free mark of its own, which only bytes can spell.
         pieces = [SPACE if c == " " else "\0" + c if c == SPACE else c for c in part]
         rank, merged, n = self.rank, self.merged, len(pieces)
@@ -97,12 +130,7 @@ class PieceCodec:
                 heappush(agenda, rank[wide] + i)
             if h >= 0 and (wide := pieces[h] + two) in rank:
                 heappush(agenda, rank[wide] + h)
-        ids = []
-        for piece in pieces:
-            if piece:
-                known = self.id_of.get(piece)
-                ids += [known] if known is not None else [*self.spelled(piece[1:] or piece)]
-        return ids, turn
+        return self.ids([*filter(None, pieces)])
 
     def spelled(self, character: str) -> list[int]:
         """Ids of the bytes of a character."""
@@ -124,13 +152,17 @@ class PieceCodec:
         for at in range(0, len(parts), PARTS_AT_ONCE):
             some = parts[at:at + PARTS_AT_ONCE]
             keys = self.part_keys(text, at, len(some))
-            turns = np.minimum(np.fromiter(map(len, some), dtype=np.int64, count=len(some)) + 2, AHEAD)
+            turns = np.minimum(np.fromiter(map(len, some), dtype=np.int64, count=len(some)), AHEAD)
             decided = self.skipped(keys, 0, AHEAD) @ (1 << np.arange(AHEAD)) & (1 << turns) - 1
             for part, skips, key, ahead in zip(some, decided.tolist(), keys.tolist(), turns.tolist()):
                 found = known.get((part, skips))
                 if found is None:
-                    found, taken = self.encode_part(part, key)
-                    if taken <= ahead and len(part) <= LONGEST:
+                    taken = AHEAD
+                    if len(part) < AHEAD and SPACE not in part:
+                        found, taken = self.encode_word(part, skips)
+                    if taken > ahead or found is None:  # it needs more decisions than were made ahead
+                        found = self.encode_part(part, key)
+                    else:
                         if len(known) >= REMEMBERED:
                             known.clear()
                         known[part, skips] = found

@@ -45,7 +45,7 @@ def test_texts_and_single_parts_agree(model):
         codec = PieceCodec(model, 5, dropout)
         for text in (" ".join(words), " ".join(words[:5])):
             assert codec.encode([text])[0].tolist() == [
-                i for word in text.split(" ") for i in codec.encode_part(" " + word, 0)[0]]
+                i for word in text.split(" ") for i in codec.encode_part(" " + word, 0)]
 
 
 def merged_step_by_step(codec, part, key):
