@@ -55,9 +55,26 @@ def read_written(spark: SparkSession, folder: str) -> DataFrame | None:
         return None
 
 
+def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """Column names in the footer of a table's first Parquet file, or None if it has no file. Starts no Spark job."""
+    parquet, settings = spark._jvm.org.apache.parquet.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(settings).listFiles(place, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(file, settings))
+            try:
+                return [field.getName() for field in reader.getFooter().getFileMetaData().getSchema().getFields()]
+            finally:
+                reader.close()
+    return None
+
+
 def read_declared(spark: SparkSession, path: str, schema: str, required: list[str]) -> DataFrame:
     """A Parquet table read with a declared schema. Raises if a required column is not stored, instead of reading NULLs."""
-    missing = sorted(set(required) - set(spark.read.parquet(path).columns))
+    stored = stored_columns(spark, path)
+    missing = sorted(set(required) - set(required if stored is None else stored))
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
     return spark.read.schema(schema).parquet(path)
