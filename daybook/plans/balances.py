@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from daybook.operators import balances as bal
 from daybook.operators import timeseries as ts
+from daybook.operators.holding import holding_times
 from daybook.plans.inputs import inputs
+from daybook.sources.ledger import dedup_ledger, type_ledger
 from daybook.sources.tables import output_root, publish_table
 
 
@@ -114,3 +116,8 @@ def previous_day_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start-of-day balance and previous-day movement of every wallet-day."""
     i = inputs(spark, tables_dir)
     return bal.previous_day_activity(i.ledger, i.rates)
+
+
+def money_holding_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long money stays in each wallet; a transaction delivered twice counts once."""
+    return holding_times(type_ledger(dedup_ledger(inputs(spark, tables_dir).raw_ledger)))

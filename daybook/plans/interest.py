@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators import interest as intr
+from daybook.operators.outlook import explain_interest, forecast
 from daybook.operators.rules import compare_rules
 from daybook.operators.terms import interest_by_terms, terms_history
 from daybook.plans.inputs import inputs, wallet_changes
 from daybook.policy import DEFAULT_POLICY, MOVEMENT_EXCEPT_PAYOUTS, MOVEMENT_WITHDRAWALS
+from daybook.sources import rates as rt
 from daybook.sources.tables import output_root, publish_table
 
 
@@ -175,3 +177,15 @@ def input_emptiness(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
 
     return probe(i.ledger, "transactions").unionByName(probe(i.rates, "rates"))
+
+
+def interest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each wallet is expected to earn on the day after the last transaction."""
+    i = inputs(spark, tables_dir)
+    return forecast(i.ledger, rt.latest_rates(i.rates))
+
+
+def interest_explanation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each wallet earned interest, and why not on other days, as periods."""
+    i = inputs(spark, tables_dir)
+    return explain_interest(i.ledger, i.rates)
