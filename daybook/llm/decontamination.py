@@ -45,7 +45,8 @@ def template_windows(texts: DataFrame, key: str, wanted: list[int] | None = None
     own form, ``first`` those of the template; it is null where a plain window starts
     within a name. ``slots`` has a hash of the original of each placeholder and 0 for plain words.
     A text with fewer words has one window with all of them, so it only meets a text that
-    is equal to it as a whole. Null and empty texts have no window. With ``wanted``, most
+    is equal to it as a whole. A window without any plain word only meets its own originals:
+    otherwise every list of numbers would meet every other one, at each place. Null and empty texts have no window. With ``wanted``, most
     windows with other hashes are left out before they become rows.
     """
     spaced = f"regexp_replace(translate(coalesce(text, ''), '\\u0001\\u0002', '  '), r'{WIDE_SPACE}', ' ')"
@@ -61,10 +62,11 @@ def template_windows(texts: DataFrame, key: str, wanted: list[int] | None = None
     typed = tokens.select("key", "plain", "firsts", "tokens", F.size("tokens").alias("n"), F.expr(
         "transform(tokens, t -> CASE WHEN t >= 'a' THEN xxhash64(t) WHEN t < '0' THEN 1L"
         " WHEN t RLIKE '[a-z]$' THEN 2L ELSE 3L END)").alias("words"))
-    taken = ", ".join(f"words[i + {k}]" for k in range(WINDOW))
+    taken, originals = (", ".join(f"{of}[i + {k}]" for k in range(WINDOW)) for of in ("words", "tokens"))
+    only_slots = " AND ".join(f"words[i + {k}] BETWEEN 1 AND 3" for k in range(WINDOW))
     hashed = typed.select("key", "plain", "firsts", "tokens", F.expr(
         f"CASE WHEN n = 0 THEN array() WHEN n < {WINDOW} THEN array(xxhash64(words, n))"
-        f" ELSE transform(sequence(0, greatest(n - {WINDOW}, 0)), i -> xxhash64({taken})) END").alias("hashes"))
+        f" ELSE transform(sequence(0, greatest(n - {WINDOW}, 0)), i -> IF({only_slots}, xxhash64({originals}), xxhash64({taken}))) END").alias("hashes"))
     places = "transform(hashes, (h, i) -> struct(i AS at, h AS hash))"
     if wanted is not None:
         table, size = bit_table(wanted)
