@@ -58,7 +58,25 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
     return fingerprints(text)
 
 
-def near_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
+def _byte(value: str, position: int) -> str:
+    return f"(shiftright({value}, {8 * position}) & 255)"
+
+
+def _near(a: str, b: str, max_bits: int) -> str:
+    """SQL condition: two fingerprints share enough bytes in place, and differ in at most ``max_bits`` bits."""
+    tally = " + ".join(f"int({_byte(a, p)} = {_byte(b, p)})" for p in range(8))
+    return f"{tally} >= {8 - max_bits} AND bit_count({a} ^ {b}) <= {max_bits}"
+
+
+def _postings(fingerprints: DataFrame, name: str) -> DataFrame:
+    """The byte-position index: fingerprint, its ``name`` and posting, one row for each group of positions."""
+    keys = [f"{k} * 16777216L + {_byte('fingerprint', a)} * 65536 + {_byte('fingerprint', b)} * 256"
+            f" + {_byte('fingerprint', c)}" for k, (a, b, c) in enumerate(position_groups())]
+    return fingerprints.selectExpr("fingerprint", f"{name} AS name").distinct().selectExpr(
+        "fingerprint", "name", f"explode(array({', '.join(keys)})) AS posting")
+
+
+def near_links(fingerprints: DataFrame, max_bits: int = 4, name: str = "fingerprint") -> DataFrame:
     """Pairs a < b of distinct values of column ``fingerprint`` that differ in at most ``max_bits`` (up to 4) bits.
 
     Each differing bit spoils one byte at most, so a pair within the distance shares at
@@ -67,22 +85,31 @@ def near_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
     hence every such pair meets. Within a posting the shared positions are tallied and
     the distance verified as the join's own condition, so only true links leave the join.
     Single bytes would serve too, but their postings hold a 256th of all fingerprints each.
+
+    With another column as ``name``, such as a group, the pairs are of its values.
     """
     if not 0 <= max_bits <= 4:
         raise ValueError("max_bits must be from 0 to 4")
+    postings = _postings(fingerprints, name)
+    return (postings.alias("a").join(postings.alias("b"), F.expr(
+        f"a.posting = b.posting AND a.name < b.name AND {_near('a.fingerprint', 'b.fingerprint', max_bits)}"))
+        .selectExpr("a.name AS a", "b.name AS b").distinct())
 
-    def byte(value: str, position: int) -> str:
-        return f"(shiftright({value}, {8 * position}) & 255)"
 
-    keys = [f"{k} * 16777216L + {byte('fingerprint', a)} * 65536 + {byte('fingerprint', b)} * 256"
-            f" + {byte('fingerprint', c)}" for k, (a, b, c) in enumerate(position_groups())]
-    postings = fingerprints.select("fingerprint").distinct().selectExpr(
-        "fingerprint", f"explode(array({', '.join(keys)})) AS posting")
-    tally = " + ".join(f"int({byte('a.fingerprint', p)} = {byte('b.fingerprint', p)})" for p in range(8))
-    return (postings.alias("a").join(postings.alias("b"), F.expr(
-        f"a.posting = b.posting AND a.fingerprint < b.fingerprint AND {tally} >= {8 - max_bits}"
-        f" AND bit_count(a.fingerprint ^ b.fingerprint) <= {max_bits}"))
-        .selectExpr("a.fingerprint AS a", "b.fingerprint AS b").distinct())
+def connecting_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
+    """Links (a, b) with the same connected components as :func:`near_links`, in proportion to the fingerprints.
+
+    Many near copies of one text are all near each other, and would give a link for each pair.
+    So every fingerprint is first compared with the smallest one in each of its postings, which joins
+    most of them into groups. All pairs are then compared that are not in one group yet.
+    """
+    postings = _postings(fingerprints, "fingerprint").select("fingerprint", "posting")
+    smallest = postings.groupBy("posting").agg(F.min("fingerprint").alias("least"))
+    grouped = connected_components(postings.join(smallest, "posting").where(
+        f"least < fingerprint AND {_near('least', 'fingerprint', max_bits)}").selectExpr("least AS a", "fingerprint AS b"))
+    named = fingerprints.join(grouped, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"))
+    return near_links(named, max_bits, "component").union(grouped.where("component < node").select("component", "node"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -95,7 +122,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     """
     marked = cut_lineage(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")))
     firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    reached = connected_components(near_links(firsts, max_bits))
+    reached = connected_components(connecting_links(firsts, max_bits))
     roots = firsts.join(reached, firsts["fingerprint"] == reached["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root"))
     named = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -1,5 +1,6 @@
 """Corpus operators on small tables made up for the tests, with nulls, empty texts, copies and clashing columns."""
 
+import itertools
 import random
 from hashlib import sha256
 
@@ -15,7 +16,7 @@ from daybook.llm.language import fit_languages, with_language
 from daybook.llm.minhash import likeness, with_fingerprint
 from daybook.llm.personal_data import fit_spans, masked, personal_spans
 from daybook.llm.quality import fit_quality, score_quality
-from daybook.llm.simhash import near_duplicate_groups, near_links
+from daybook.llm.simhash import connecting_links, near_duplicate_groups, near_links
 from daybook.llm.toxicity import fit_toxicity, score_toxicity
 
 DOCS = "doc_id long, text string, score string"
@@ -37,6 +38,21 @@ def test_links_match_brute_force(spark):
     assert {tuple(r) for r in near_links(table).collect()} == wanted
 
 
+def test_many_near_copies_give_few_links_and_no_component_changes(spark):
+    rng = random.Random(2)
+    dense = {(1 << 40) ^ (1 << a) ^ (1 << b) for a in range(40) for b in range(a)}
+    chains = {x for _ in range(30) for x in itertools.accumulate(
+        range(6), lambda v, _: v ^ sum(1 << p for p in rng.sample(range(63), 4)), initial=rng.getrandbits(63))}
+    table = spark.createDataFrame([(v,) for v in sorted(dense | chains)], "fingerprint long")
+    links = connecting_links(table).collect()
+    assert len(links) < 2 * len(dense | chains)
+
+    def components(pairs):
+        return {tuple(r) for r in connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
+
+    assert components(links) == components(near_links(table).collect())
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40), (40, 40)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
@@ -71,6 +87,15 @@ def test_one_changed_name_or_a_number_in_two_roles_costs_only_its_own_windows(sp
     assert all(r["share"] < 1 for r in found if r["doc_id"] == 1)
 
 
+def test_lists_of_numbers_meet_only_their_own_numbers(spark):
+    def numbers(first, n):
+        return " ".join(map(str, range(first, first + n)))
+
+    rows = [(1, numbers(10**6, 100_000), ""), (2, f"{prose(3)} {numbers(5, 300)} {prose(4)}", "")]
+    items = spark.createDataFrame([(1, f"add up the numbers {numbers(5, 300)}")], "item_id long, text string")
+    assert [(r["doc_id"], r["item_id"]) for r in contaminated(spark.createDataFrame(rows, DOCS), items).collect()] == [(2, 1)]
+
+
 @pytest.mark.parametrize("changed", [str.lower, str.upper, str.title, lambda t: t.replace(" ", "\n  ")])
 def test_benchmark_item_is_found_in_other_case_and_with_other_white_space(spark, changed):
     item = ("one morning the baker met Alice Miller at the old market and later that day the tall gardener saw Robert near "
