@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from operator import add
 from pathlib import Path
 
@@ -24,12 +25,12 @@ PARTS = re.compile(" *[^ ]+| +")
 #: Texts encoded at once.
 TEXTS = 200
 PLACE = (1 << 32) - 1
-#: Parts whose merges are decided at once, and decisions for each that are made ahead.
-PARTS_AT_ONCE, AHEAD = 20_000, 16
-#: Encoded parts that a worker remembers.
-REMEMBERED = 200_000
+#: Parts of one length that are merged at once, and the longest such part. Longer ones are merged alone.
+PARTS_AT_ONCE, LONGEST = 10_000, 24
+#: Decisions that are made ahead for a part that is merged alone.
+AHEAD = 16
 #: Stands for a pair that makes no piece, or whose merge was skipped. Real ranks are smaller.
-NO_MERGE = 1 << 62
+NO_MERGE = (1 << 31) - 1
 #: Odd numbers that spread the bits of a 64-bit hash.
 SPREAD = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)
 BITS_64 = (1 << 64) - 1
@@ -48,7 +49,6 @@ class PieceCodec:
     def __init__(self, model: bytes, seed: int = 0, dropout: float = 0.1) -> None:
         pieces = SentencePieceProcessor(model_proto=model)
         self.seed, self.limit = seed, np.uint64(round(dropout * (1 << 53)))
-        self.known: dict[tuple[str, int], list[int]] = {}
         ids = range(pieces.get_piece_size())
         self.bytes_at = {i: int(pieces.id_to_piece(i)[3:5], 16) for i in ids if pieces.is_byte(i)}
         usual = [i for i in ids if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i))]
@@ -57,9 +57,30 @@ class PieceCodec:
         self.merged = sorted(self.id_of, key=lambda text: -pieces.get_score(self.id_of[text]))
         self.rank = {text: rank << 32 for rank, text in enumerate(self.merged)}
         self.byte_id = {b: i for i, b in self.bytes_at.items()}
+        # A symbol is the id of a piece, or, above all ids, a character that is no piece.
+        self.size = len(ids)
+        self.edge = self.size + 0x110000
+        self.symbol_at = np.arange(self.size, self.edge)
+        for text, i in self.id_of.items():
+            if len(text) == 1:
+                self.symbol_at[ord(" " if text == SPACE else text)] = i
+        self.symbol_at[ord(SPACE)] = self.size + ord(SPACE)
+        self.merged_id = np.array([self.id_of[text] for text in self.merged])
+        halves = [(self.symbol(text[:cut]), self.symbol(text[cut:]), rank) for rank, text in enumerate(self.merged)
+                  for cut in range(1, len(text)) if self.is_symbol(text[:cut]) and self.is_symbol(text[cut:])]
+        left, right, ranks = np.array(sorted(halves)).T
+        self.pairs = np.append(left * (self.edge + 1) + right, 1 << 62)
+        self.pair_rank = np.append(ranks, NO_MERGE).astype(np.int32)
         self.decoded = [bytes([self.bytes_at[i]]) if i in self.bytes_at else
                         self.text_of.get(i, "").replace(SPACE, " ").encode() for i in ids]
 
+    def is_symbol(self, text: str) -> bool:
+        return len(text) == 1 or text in self.id_of
+
+    def symbol(self, text: str) -> int:
+        """The symbol of a piece or of a single character."""
+        return self.id_of[text] if text in self.id_of else self.size + ord(text[-1])
+
     def skipped(self, keys: np.ndarray, first: int, count: int) -> np.ndarray:
         """For each key, whether the merges at turn ``first`` and after are skipped, ``count`` of them."""
         turns = np.arange(first + 1, first + count + 1, dtype=np.uint64) * np.uint64(SPREAD[0])
@@ -68,39 +89,63 @@ class PieceCodec:
             x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
         return (x ^ (x >> np.uint64(31))) >> np.uint64(11) < self.limit
 
-    def encode_word(self, part: str, skips: int) -> tuple[list[int], int]:
-        """Ids of a short part, and how many merges had their turn. Merge number n is skipped if bit n is set.
+    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the piece that each pair of symbols makes, or NO_MERGE."""
+        pairs = left * (self.edge + 1) + right
+        places = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[places] == pairs, self.pair_rank[places], np.int32(NO_MERGE))
 
-        The agenda is a list with the rank of each pair of neighbours, from which the best
-        is taken, then the leftmost. For so few pairs this is faster than a heap.
+    def merge_rows(self, symbols: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge many parts of one length together, each in a row of its own.
+
+        The agenda has the rank of each pair of neighbours. In each turn, every row takes its
+        best pair, the leftmost on a tie, and merges or skips it. Returns the symbols and
+        which of them are left; a merged piece stands where its left half began.
         """
-        pieces, rank_of, turn = [*part.replace(" ", SPACE)], self.rank.get, 0
-        agenda = [rank_of(two, NO_MERGE) for two in map(add, pieces, pieces[1:])]
-        while agenda and (best := min(agenda)) < NO_MERGE:
-            i = agenda.index(best)
+        count, width = symbols.shape
+        step = width + 2  # an edge, which makes no piece, stands on both sides
+        table = np.full((count, step), self.edge)
+        table[:, 1:-1] = symbols
+        ranks = np.full((count, step), NO_MERGE, dtype=np.int32)
+        ranks[:, 1:width] = self.pair_ranks(symbols[:, :-1], symbols[:, 1:])
+        line, agenda, left = table.reshape(-1), ranks.reshape(-1), np.ones(count * step, dtype=bool)
+        after, before = np.arange(1, count * step + 1), np.arange(-1, count * step - 1)
+        rows, turn = np.arange(count), 0
+        while rows.size:
+            at = rows * step + ranks[rows].argmin(1)
+            going = agenda[at] < NO_MERGE
+            rows, at = rows[going], at[going]
+            skip = self.skipped(keys[rows], turn, 1)[:, 0]
             turn += 1
-            if skips & 1:
-                agenda[i] = NO_MERGE
-            else:
-                two = pieces[i] = pieces[i] + pieces.pop(i + 1)
-                del agenda[i]
-                if i:
-                    agenda[i - 1] = rank_of(pieces[i - 1] + two, NO_MERGE)
-                if i < len(agenda):
-                    agenda[i] = rank_of(two + pieces[i + 1], NO_MERGE)
-            skips >>= 1
-        return self.ids(pieces), turn
-
-    def ids(self, pieces: list[str]) -> list[int]:
-        """Ids of pieces; a character that is no piece is spelled in bytes."""
-        try:
-            return [self.id_of[piece] for piece in pieces]
-        except KeyError:
-            return [i for piece in pieces for i in ([self.id_of[piece]] if piece in self.id_of else
-                                                    self.spelled(piece[1:] or piece))]
+            agenda[at[skip]] = NO_MERGE
+            at = at[~skip]
+            right, ahead = after[at], before[at]
+            behind = after[right]
+            line[at] = both = self.merged_id[agenda[at]]
+            left[right], agenda[right] = False, NO_MERGE
+            after[at], before[behind] = behind, at
+            agenda[ahead], agenda[at] = self.pair_ranks(line[ahead], both), self.pair_ranks(both, line[behind])
+        return table[:, 1:-1], left.reshape(count, step)[:, 1:-1]
+
+    def spelled(self, symbols: np.ndarray) -> np.ndarray:
+        """Ids of symbols; a character that is no piece is spelled in bytes."""
+        other = symbols >= self.size
+        if not other.any():
+            return symbols.astype(np.int32)
+        spelled = [[self.byte_id[b] for b in chr(s - self.size).encode("utf-8", "surrogatepass")]
+                   for s in symbols[other].tolist()]
+        counts = np.ones(len(symbols), dtype=np.int64)
+        counts[other] = [*map(len, spelled)]
+        ids = np.repeat(symbols, counts)
+        ids[np.repeat(other, counts)] = [*chain.from_iterable(spelled)]
+        return ids.astype(np.int32)
 
     def encode_part(self, part: str, key: int) -> list[int]:
-        """Ids of a part of any length: merges leave the agenda, a heap, best first, then leftmost."""
+        """Ids of a part of any length."""
+        return self.spelled(np.array(self.merge_part(part, key))).tolist()
+
+    def merge_part(self, part: str, key: int) -> list[int]:
+        """Symbols of a part of any length: merges leave the agenda, a heap, best first, then leftmost."""
         # A literal U+2581 stays a blank-free mark of its own, which only bytes can spell.
         pieces = [SPACE if c == " " else "\0" + c if c == SPACE else c for c in part]
         rank, merged, n = self.rank, self.merged, len(pieces)
@@ -130,48 +175,37 @@ class PieceCodec:
                 heappush(agenda, rank[wide] + i)
             if h >= 0 and (wide := pieces[h] + two) in rank:
                 heappush(agenda, rank[wide] + h)
-        return self.ids([*filter(None, pieces)])
-
-    def spelled(self, character: str) -> list[int]:
-        """Ids of the bytes of a character."""
-        return [self.byte_id[b] for b in character.encode("utf-8", "surrogatepass")]
+        return [self.symbol(piece) for piece in pieces if piece]
 
     def part_keys(self, text: str, first: int, count: int) -> np.ndarray:
         """Keys of the parts at place ``first`` and after: they depend on the seed, the text and the place."""
         start = xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), self.seed & BITS_64)
         return np.uint64(start) + np.arange(first, first + count, dtype=np.uint64) * np.uint64(SPREAD[3])
 
-    def encode_text(self, text: str) -> list[int]:
-        """Ids of a text. As the model does, a space is put before it.
-
-        The first decisions of all parts are made together. A part that had the same ones before,
-        and needed no more, has the same pieces again.
-        """
-        ids: list[int] = []
-        parts, known = PARTS.findall(" " + text), self.known
-        for at in range(0, len(parts), PARTS_AT_ONCE):
-            some = parts[at:at + PARTS_AT_ONCE]
-            keys = self.part_keys(text, at, len(some))
-            turns = np.minimum(np.fromiter(map(len, some), dtype=np.int64, count=len(some)), AHEAD)
-            decided = self.skipped(keys, 0, AHEAD) @ (1 << np.arange(AHEAD)) & (1 << turns) - 1
-            for part, skips, key, ahead in zip(some, decided.tolist(), keys.tolist(), turns.tolist()):
-                found = known.get((part, skips))
-                if found is None:
-                    taken = AHEAD
-                    if len(part) < AHEAD and SPACE not in part:
-                        found, taken = self.encode_word(part, skips)
-                    if taken > ahead or found is None:  # it needs more decisions than were made ahead
-                        found = self.encode_part(part, key)
-                    else:
-                        if len(known) >= REMEMBERED:
-                            known.clear()
-                        known[part, skips] = found
-                ids += found
-        return ids
-
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text."""
-        return [np.array(self.encode_text(t) if t else [], dtype=np.int32) for t in texts]
+        """Ids of each text. As the model does, a space is put before a text that is not empty."""
+        split = [PARTS.findall(" " + text) if text else [] for text in texts]
+        parts = [*chain.from_iterable(split)]
+        if not parts:
+            return [np.array([], dtype=np.int32) for _ in texts]
+        keys = np.concatenate([self.part_keys(text, 0, len(own)) for text, own in zip(texts, split)])
+        symbols = self.symbol_at[np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
+        left = np.ones(len(symbols), dtype=bool)
+        lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
+        starts = np.cumsum(lengths) - lengths
+        for length in range(2, LONGEST + 1):
+            same = np.flatnonzero(lengths == length)
+            for at in range(0, len(same), PARTS_AT_ONCE):
+                some = same[at:at + PARTS_AT_ONCE]
+                places = starts[some, None] + np.arange(length)
+                symbols[places], left[places] = self.merge_rows(symbols[places], keys[some])
+        for long in np.flatnonzero(lengths > LONGEST).tolist():
+            found, start = self.merge_part(parts[long], int(keys[long])), starts[long]
+            symbols[start:start + len(found)] = found
+            left[start + len(found):start + lengths[long]] = False
+        ends = np.cumsum([len(text) + 1 if text else 0 for text in texts])
+        return [self.spelled(symbols[end - len(text) - 1:end][left[end - len(text) - 1:end]]) if text else
+                np.array([], dtype=np.int32) for text, end in zip(texts, ends.tolist())]
 
     def decode(self, ids: list[int] | np.ndarray) -> str:
         """The text that was encoded."""
