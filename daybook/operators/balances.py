@@ -14,11 +14,10 @@ work is done at that grain and expanded to calendar days last:
    global aggregate, so it has exactly one row) and expanded with
    ``explode(sequence())``, a narrow step. The users x days panel is never shuffled.
 
-The per-transaction history is one window per wallet. Only wallets too large for one
-task are split into (user, hour) buckets: a small per-user window over bucket totals
-gives each bucket's opening balance, and the row-level running sum is partitioned by
-(user, bucket), so even a wallet holding a large share of all rows is spread over many
-tasks.
+The per-transaction history is a prefix sum over pieces of wallets. A few rows of the
+ledger, chosen by hash, are the places where wallets are cut: a wallet with few rows is
+hardly ever cut, one with a third of all rows thousands of times. Each piece is summed
+by itself, and the totals of the pieces before it are added.
 """
 
 from __future__ import annotations
@@ -36,10 +35,10 @@ from daybook.policy import (
     InterestPolicy,
 )
 
-#: Rows of a wallet that one task sorts and sums; larger wallets are split by time.
-ROWS_IN_ONE_TASK = 1_000_000
-#: Upper bound for the number of wallets that are split, so that their ids can be broadcast.
-MOST_LARGE_WALLETS = 100_000
+#: Rows between two cuts of a wallet, on average.
+ROWS_IN_A_PIECE = 1_000_000
+#: Upper bound for the number of cuts, so that they can be broadcast. Larger ledgers get longer pieces.
+MOST_CUTS = 100_000
 
 
 def zero():
@@ -53,73 +52,69 @@ def _signed(policy: InterestPolicy):
 
 # --------------------------------------------------------------------------- history
 
-def large_wallets(rows: DataFrame, max_rows: int) -> DataFrame:
-    """User ids (column ``_large``) with more than ``max_rows`` rows and over a 100,000th of all rows.
+def wallet_cuts(rows: DataFrame, order: list[str], piece_rows: int) -> DataFrame:
+    """Places at which wallets are cut: ``_cut_user`` with the sorted ``order`` values ``_cuts``.
 
-    The second condition keeps the result under 100,000 ids, however large the ledger.
+    One row in ``piece_rows`` is a cut, chosen by a hash of its first ``order`` values, so every
+    computation of the same ledger finds the same ones. Of more than ``MOST_CUTS``, those with the
+    smallest hashes are taken, which again lie evenly over all rows.
     """
-    counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg((F.sum("_n") / MOST_LARGE_WALLETS).alias("_share"))
-    return counts.crossJoin(F.broadcast(total)).where(
-        (F.col("_n") > max_rows) & (F.col("_n") > F.col("_share"))).select(F.col("user_id").alias("_large"))
+    hashed = rows.select("user_id", F.struct(*order).alias("_at"), F.xxhash64("user_id", *order[:2]).alias("_hash"))
+    return (hashed.where(F.pmod("_hash", F.lit(piece_rows)) == 0).distinct()
+            .orderBy("_hash", "user_id", "_at").limit(MOST_CUTS)
+            .groupBy(F.col("user_id").alias("_cut_user")).agg(F.array_sort(F.collect_list("_at")).alias("_cuts")))
 
 
-def running_sums(rows: DataFrame, order: list[str], values: list[str], bucket: str = "hour",
-                 time_col: str = "timestamp", max_rows: int | None = ROWS_IN_ONE_TASK) -> DataFrame:
-    """Running sums of ``values`` per user_id in ``order``, without hot tasks.
+def _cuts_before(cuts: Column, at: Column) -> Column:
+    """How many of the sorted ``cuts`` are at most ``at``, by binary search."""
+    def step(found: Column, width: Column) -> Column:
+        further = found + width
+        return F.when((further <= F.size(cuts)) & (F.get(cuts, further - 1) <= at), further).otherwise(found)
 
-    A usual wallet is one window: one shuffle and no join. Wallets with more than
-    ``max_rows`` rows are split by time buckets (see :func:`_bucketed_sums`); None
-    splits no wallet. ``order`` must agree with ``time_col``. Adds ``run_<value>``
-    columns; NULL values add nothing (a running sum is NULL while every value so far is
-    NULL). The NULL user is one group of its own.
-    """
-    def whole(some: DataFrame) -> DataFrame:
-        upto = Window.partitionBy("user_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return some.select("*", *[F.sum(v).over(upto).alias("run_" + v) for v in values])
-
-    if max_rows is None:
-        return whole(rows)
-    large = F.broadcast(large_wallets(rows, max_rows))
-    same = F.col("user_id").eqNullSafe(F.col("_large"))
-    return whole(rows.join(large, same, "left_anti")).unionByName(
-        _bucketed_sums(rows.join(large, same, "left_semi"), order, values, bucket, time_col))
+    widths = F.array(*[F.lit(1 << bit) for bit in reversed(range(MOST_CUTS.bit_length()))])
+    return F.aggregate(widths, F.lit(0), step)
 
 
-def _bucketed_sums(rows: DataFrame, order: list[str], values: list[str], bucket: str, time_col: str) -> DataFrame:
-    """Running sums within (user, time bucket), plus the opening sums of each bucket.
+def running_sums(rows: DataFrame, order: list[str], values: list[str],
+                 piece_rows: int | None = ROWS_IN_A_PIECE) -> DataFrame:
+    """Running sums of ``values`` per user_id in ``order``, whatever the number of rows of a wallet.
 
-    Bucket totals are aggregated on the same partitioning; a small window per user over
-    them gives the opening sums, joined back on the bucket. The key is
-    ``struct(user_id)`` so that the NULL user also matches itself in the join.
+    Wallets are cut into pieces of about ``piece_rows`` rows (see :func:`wallet_cuts`; None cuts
+    none). A wallet without cuts is one window. Where no wallet has any, Spark drops the part of the
+    plan for pieces as it runs, and the rows stay partitioned by wallet for what follows.
+    Adds ``run_<value>`` columns; NULL values add nothing (a running sum is NULL while every
+    value so far is NULL). The NULL user is one group of its own.
     """
-    rows = rows.select("*", F.struct("user_id").alias("_key"), F.date_trunc(bucket, time_col).alias("_bucket"))
-    within = Window.partitionBy("_key", "_bucket").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = rows.select("*", *[F.sum(v).over(within).alias("_in_" + v) for v in values])
-    totals = local.groupBy("_key", "_bucket").agg(*[F.sum(v).alias(v) for v in values])
-    before = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    openings = totals.select("_key", "_bucket", *[F.sum(v).over(before).alias("_open_" + v) for v in values])
-    joined = local.join(openings, ["_key", "_bucket"], "inner")
-    run = [
-        F.when(F.col("_open_" + v).isNull() & F.col("_in_" + v).isNull(), F.lit(None))
-        .otherwise(F.coalesce(F.col("_open_" + v), F.lit(0)) + F.coalesce(F.col("_in_" + v), F.lit(0)))
-        .alias("run_" + v)
-        for v in values
-    ]
-    keep = [c for c in rows.columns if c not in ("_key", "_bucket")]
-    return joined.select(*keep, *run)
-
-
-def wallet_history(ledger: DataFrame, policy: InterestPolicy = DEFAULT_POLICY, bucket: str = "hour",
-                   keep: tuple[str, ...] = (), max_rows: int | None = ROWS_IN_ONE_TASK) -> DataFrame:
+    def summed(some: DataFrame, *keys: str) -> DataFrame:
+        upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return some.select("*", *[F.sum(v).over(upto).alias("run_" + v) for v in values])
+
+    if piece_rows is None:
+        return summed(rows, "user_id")
+    cuts = F.broadcast(wallet_cuts(rows, order, piece_rows))
+    same = F.col("user_id").eqNullSafe(F.col("_cut_user"))
+    whole = summed(rows.join(cuts, same, "left_anti"), "user_id")
+    pieces = rows.join(cuts, same).select(*rows.columns, _cuts_before(F.col("_cuts"), F.struct(*order)).alias("_piece"))
+    totals = pieces.groupBy("user_id", "_piece").agg(*[F.sum(v).alias(v) for v in values])
+    earlier = Window.partitionBy("user_id").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    openings = F.broadcast(totals.select(  # at most two rows for each cut
+        F.col("user_id").alias("_open_user"), F.col("_piece").alias("_open_piece"),
+        *[F.sum(v).over(earlier).alias("_open_" + v) for v in values]))
+    joined = summed(pieces, "user_id", "_piece").join(
+        openings, F.col("user_id").eqNullSafe(F.col("_open_user")) & (F.col("_piece") == F.col("_open_piece")))
+    return whole.unionByName(joined.select(*rows.columns, *[
+        F.when(F.col("_open_" + v).isNull(), F.col("run_" + v))
+        .otherwise(F.col("_open_" + v) + F.coalesce(F.col("run_" + v), F.lit(0))).alias("run_" + v) for v in values]))
+
+
+def wallet_history(ledger: DataFrame, policy: InterestPolicy = DEFAULT_POLICY, keep: tuple[str, ...] = (),
+                   piece_rows: int | None = ROWS_IN_A_PIECE) -> DataFrame:
     """Balance after each ledger row, per user, ordered by timestamp then txn_id.
 
     Ties in (timestamp, txn_id) are broken by load time, type and signed amount.
     ``balance_after_transaction`` is NULL while every amount so far is NULL. The NULL
-    user is one group of its own. ``bucket`` is the ``date_trunc`` unit that splits the
-    rows of wallets with more than ``max_rows`` rows across tasks; any setting gives the same result.
+    user is one group of its own. Wallets are cut into pieces of about ``piece_rows`` rows,
+    one task each; any setting gives the same result.
     ``keep`` names extra ledger columns to carry through (e.g. type and amount).
     """
     rows = ledger.select(
@@ -130,7 +125,7 @@ def wallet_history(ledger: DataFrame, policy: InterestPolicy = DEFAULT_POLICY, b
     # Rows equal in (user, timestamp, txn_id) should be identical copies; when a feed
     # breaks that, the earlier-loaded row goes first so every run gives one answer.
     order = ["timestamp", "txn_id", "_tie_loaded", "_tie_type", "change"]
-    out = running_sums(rows, order, ["change"], bucket, max_rows=max_rows)
+    out = running_sums(rows, order, ["change"], piece_rows)
     return out.select(
         "txn_id", "user_id", "timestamp", "transaction_date", *keep,
         money(F.col("run_change")).alias("balance_after_transaction"),

@@ -119,7 +119,7 @@ def preview_history(spark: SparkSession, tables_dir: str, n: int = 30) -> DataFr
     order = [F.col("user_id").asc_nulls_first(), "timestamp", "txn_id"]
     # No later row of a wallet counts for the balance after an earlier one, so the first rows suffice.
     first = inputs(spark, tables_dir).ledger.orderBy(*order, "loaded_at", "transaction_type", "amount").limit(n)
-    h = wallet_history(first, keep=("transaction_type", "amount"), max_rows=None)
+    h = wallet_history(first, keep=("transaction_type", "amount"), piece_rows=None)
     return h.orderBy(*order).select(
         "user_id", "timestamp", "transaction_type", "amount", "balance_after_transaction"
     )

@@ -91,8 +91,8 @@ def test_history_is_partitioning_independent(spark, ledger_rows):
     ledger, typed_rates, _, _ = _inputs(spark, ledger_rows, [])
     # No wallet is split, those with more than 2 rows are, all are.
     whole = Counter(bal.wallet_history(ledger).collect())
-    some = Counter(bal.wallet_history(ledger, bucket="hour", max_rows=2).collect())
-    every = Counter(bal.wallet_history(ledger.repartition(3), bucket="day", max_rows=0).collect())
+    some = Counter(bal.wallet_history(ledger, piece_rows=3).collect())
+    every = Counter(bal.wallet_history(ledger.repartition(3), piece_rows=1).collect())
     assert whole == some == every
     last = {}
     for r in sorted(bal.wallet_history(ledger).collect(), key=lambda r: (r.timestamp, r.txn_id)):
