@@ -16,7 +16,7 @@ import sys
 from decimal import Decimal
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -195,56 +195,75 @@ def parcel_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame | Non
 # --------------------------------------------------------------------------- path-dependent runs
 
 _SCALE_MONEY = 10 ** 4
-_SCALE_RATE = 10 ** 8
-_SCALE_PRODUCT = _SCALE_RATE  # money x rate has 12 places; interest keeps 4
+_SCALE_RATE = 10 ** 8  # money x rate has 12 places; interest keeps 4, so this is the scale of the product too
+#: Wallets times days that are computed together.
+_CELLS = 1_000_000
 
 
-def _round_interest(principal_units: int, rate_units: int) -> int:
-    """round-half-up(principal x rate) in 1/10000 units, from scaled integers."""
-    prod = principal_units * rate_units
-    q, r = divmod(abs(prod), _SCALE_PRODUCT)
-    if 2 * r >= _SCALE_PRODUCT:
-        q += 1
-    return q if prod >= 0 else -q
+def _rounded_interest(principal: np.ndarray, rate: int) -> np.ndarray:
+    """round-half-up(principal x rate) in 1/10^4 units, from scaled integers; 0 where it would be negative.
+
+    The principal is multiplied in two parts, so that no product passes 64 bits unless the interest does.
+    """
+    high, low = np.divmod(np.abs(principal), _SCALE_RATE)
+    if int(high.max(initial=0)) * abs(rate) >= 1 << 62:
+        raise OverflowError("interest of one day is too large")
+    amount = high * abs(rate) + (low * abs(rate) + _SCALE_RATE // 2) // _SCALE_RATE
+    return np.where((principal < 0) == (rate < 0), amount, 0)
+
+
+def _decimals(units: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """Scaled integers as decimals: 128 bits each, of which the upper half repeats the sign."""
+    return pa.Array.from_buffers(kind, len(units), [None, pa.py_buffer(np.column_stack([units, units >> 63]).tobytes())])
 
 
 def _credited_run(threshold: Decimal, credit_is_movement: bool):
-    """The per-user day loop, on scaled integers (money in 1/10^4, rates in 1/10^8)."""
+    """The day loop over many wallets at once, on scaled integers (money in 1/10^4, rates in 1/10^8)."""
     thr = int(Decimal(threshold) * _SCALE_MONEY)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day_num")
-        out_day, out_principal, out_rate, out_interest = [], [], [], []
-        credited = 0
-        paid_prev = False
-        prev_day = None
-        for day, sod, moved, rates in zip(pdf["day_num"].tolist(), pdf["sod_units"].tolist(),
-                                          pdf["moved_prev_day"].tolist(), pdf["rate_units"].tolist()):
-            if prev_day is not None and day - prev_day != 1:
-                paid_prev = False
-            prev_day = day
-            principal = sod + credited
-            paid_today = 0
-            if principal > thr and not moved and not (credit_is_movement and paid_prev) and rates is not None:
-                for rate in rates:
-                    if rate is None:
-                        continue
-                    amount = _round_interest(principal, int(rate))
-                    if amount > 0:
-                        out_day.append(day)
-                        out_principal.append(principal)
-                        out_rate.append(int(rate))
-                        out_interest.append(amount)
-                        paid_today += amount
-            credited += paid_today
-            paid_prev = paid_today > 0
-        return pd.DataFrame({
-            "user_id": pd.Series([pdf["user_id"].iloc[0]] * len(out_day), dtype=object),
-            "day_num": np.asarray(out_day, dtype=np.int32),
-            "principal_units": np.asarray(out_principal, dtype=np.int64),
-            "rate_units": np.asarray(out_rate, dtype=np.int64),
-            "interest_units": np.asarray(out_interest, dtype=np.int64),
-        })
+    def paid(periods: pa.ListArray, days: np.ndarray, rates: list[np.ndarray]):
+        """Day, wallet, principal, rate and interest of all that ``periods`` of some wallets earn."""
+        n, of = len(periods), periods.flatten()
+        first, last, units = (of.field(name).to_numpy() for name in ("first", "last", "units"))
+        begin, end = np.searchsorted(days, first), np.searchsorted(days, last, "right")
+        length = end - begin
+        day = np.arange(length.sum()) + np.repeat(begin - np.cumsum(length) + length, length)
+        wallet = np.repeat(np.repeat(np.arange(n), periods.value_lengths().to_numpy()), length)
+        own, open_ = np.zeros((len(days), n), np.int64), np.zeros((len(days), n), bool)
+        own[day, wallet], open_[day, wallet] = np.repeat(units, length), True
+        credited, today = np.zeros(n, np.int64), np.zeros(n, np.int64)
+        for i in range(len(days)):
+            principal = own[i] + credited
+            earns = open_[i] & (principal > thr)
+            if credit_is_movement and i and days[i] - days[i - 1] == 1:
+                earns &= today == 0
+            today = np.zeros(n, np.int64)
+            for rate in rates[i].tolist():
+                amount = np.where(earns, _rounded_interest(principal, rate), 0)
+                today += amount
+                who = np.flatnonzero(amount)
+                yield np.full(len(who), days[i]), who, principal[who], np.full(len(who), rate), amount[who]
+            credited += today
+
+    def run(batches):
+        days = rates = None
+        for batch in batches:
+            if days is None:  # the first row of a partition brings the rates
+                feed = batch.column("feed")[0].values
+                day, units = (feed.field(name).to_numpy() for name in ("day", "units")) if feed is not None else ([], [])
+                order = np.argsort(day, kind="stable")
+                days, starts = np.unique(np.asarray(day, np.int32)[order], return_index=True)
+                rates = np.split(np.asarray(units, np.int64)[order], starts[1:])
+            if not len(days):
+                continue
+            step = max(1, _CELLS // len(days))
+            for at in range(0, batch.num_rows, step):
+                some = batch.slice(at, step)
+                day, who, principal, rate, amount = map(np.concatenate, zip(*paid(some.column("periods"), days, rates)))
+                yield pa.RecordBatch.from_arrays(
+                    [some.column("user_id").take(pa.array(who)), pa.array(day, pa.int32()).cast(pa.date32()),
+                     _decimals(principal, pa.decimal128(18, 4)), _decimals(rate, pa.decimal128(10, 8)),
+                     _decimals(amount, pa.decimal128(18, 4))], names=INTEREST_COLUMNS)
 
     return run
 
@@ -256,55 +275,34 @@ def credited_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame | N
     With ``credit_is_movement`` a credit also counts as movement on its day, which is
     what posting every payout back to the ledger before the next daily run does.
 
-    Each user's days form one sequence whose length is the calendar's, however
-    many rows the wallet has, so the per-user step (a pandas function over that
-    user's days) is bounded. Users who are never eligible on their own balances can
-    never earn (credits only start from an eligible day) and are skipped, and each
-    user's days start at their first eligible day.
+    Each day depends on the day before, but no wallet on another. So each wallet becomes one row
+    with the periods in which it may earn, at most two for each active day, and the days
+    are gone through once for many wallets together. Wallets that are never above the threshold on
+    their own balances can never earn (credits only start from an eligible day) and are skipped.
     """
     spans, bounds = _spans_and_bounds(ledger, rates, bounds, policy)
-    thr = _threshold(policy)
     d = F.col("active_day")
-    # First day each span could earn on its own balances; credits only start from there.
-    first_eligible = (
-        F.when((F.col("opening") > thr)
-               & ~(F.coalesce(F.col("prev_day") == F.date_sub(d, 1), F.lit(False))
-                   & F.coalesce(F.col("prev_moved"), F.lit(False))), d)
-        .when((F.col("closing") > thr) & ~F.col("moved"), F.date_add(d, 1))
-        .when(F.col("closing") > thr, F.date_add(d, 2))
-    )
-    spans = spans.where(F.col("user_id").isNotNull()).select(
-        "*", F.min(first_eligible).over(Window.partitionBy("user_id")).alias("start_day")
-    ).where(F.col("start_day").isNotNull())
-    epoch = F.lit("1970-01-01").cast("date")
-    p = expand_spans(spans, bounds, carry=("start_day",)).where(F.col("date") >= F.col("start_day")).select(
-        "user_id", F.col("date").alias("interest_date"),
-        (F.col("sod") * _SCALE_MONEY).cast("bigint").alias("sod_units"), "moved_prev_day",
-    )
-    # Rates of each day as integer units; the rate feed is calendar-sized and joined by day.
-    day_rates = rates.where(F.col("date").isNotNull()).groupBy(F.col("date").alias("interest_date")).agg(
-        F.collect_list(F.coalesce((F.col("rate") * _SCALE_RATE).cast("bigint"), F.lit(None))).alias("rate_units")
-    )
-    # Days blocked by movement or without a rate can never pay; the loop reads a gap in
-    # days as "nothing paid", so they are dropped before the per-user shuffle.
-    p = p.where(~F.col("moved_prev_day")).join(day_rates, "interest_date", "inner").select(
-        "user_id", F.datediff("interest_date", epoch).alias("day_num"), "sod_units", "moved_prev_day", "rate_units"
-    )
-    schema = "user_id string, day_num int, principal_units bigint, rate_units bigint, interest_units bigint"
-    # Ship the per-user step by value so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    fn = _credited_run(policy.threshold, credit_is_movement)
-    out = p.groupBy("user_id").applyInPandas(fn, schema)
 
-    def scaled(col, scale, typ):
-        return (F.col(col).cast("decimal(20,0)") / F.lit(scale)).cast(typ)
-
-    return out.select(
-        "user_id", F.date_add(epoch, F.col("day_num")).alias("interest_date"),
-        scaled("principal_units", _SCALE_MONEY, "decimal(18,4)").alias("eligible_principal"),
-        scaled("rate_units", _SCALE_RATE, "decimal(10,8)").alias("rate"),
-        scaled("interest_units", _SCALE_MONEY, "decimal(18,4)").alias("interest_earned"),
-    )
+    def period(first, last, balance):
+        return F.struct(F.unix_date(F.greatest(first, "first_day")).alias("first"), F.unix_date(F.least(last, "last_day")).alias("last"),
+                        (F.col(balance) * _SCALE_MONEY).cast("bigint").alias("units"))
+
+    moved_before = F.coalesce((F.col("prev_day") == F.date_sub(d, 1)) & F.col("prev_moved"), F.lit(False))
+    on_the_day = F.when(~moved_before, period(d, d, "opening"))
+    after = period(F.date_add(d, F.when(F.col("moved"), 2).otherwise(1)), F.coalesce(F.date_sub("next_day", 1), "last_day"), "closing")
+    in_range = F.filter(F.array_compact(F.array(on_the_day, after)), lambda p: p["first"] <= p["last"])
+    wallets = spans.where(F.col("user_id").isNotNull()).crossJoin(F.broadcast(bounds.select("first_day", "last_day"))).groupBy(
+        "user_id").agg(F.flatten(F.collect_list(in_range)).alias("periods"), F.max(F.greatest("opening", "closing")).alias("most"))
+    # The rate feed is calendar-sized. It goes along with the first row of each partition only.
+    feed = rates.where("date IS NOT NULL AND rate IS NOT NULL").agg(F.collect_list(F.struct(
+        F.unix_date("date").alias("day"), (F.col("rate") * _SCALE_RATE).cast("bigint").alias("units"))).alias("feed"))
+    row_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    given = wallets.where(F.col("most") > _threshold(policy)).crossJoin(F.broadcast(feed)).select(
+        "user_id", "periods", F.when(row_in_partition == 0, F.col("feed")).alias("feed"))
+    # Ship the step by value so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return given.mapInArrow(_credited_run(policy.threshold, credit_is_movement), (
+        "user_id string, interest_date date, eligible_principal decimal(18,4), rate decimal(10,8), interest_earned decimal(18,4)"))
 
 
 def compounded_daily_interest(ledger, rates, bounds=None, policy: InterestPolicy = DEFAULT_POLICY) -> DataFrame:

@@ -31,3 +31,9 @@ def test_building_starts_no_job(spark, tables_dir):
     intr.interest_payouts(intr.daily_interest(i.ledger, i.rates))
     bal.wallet_history(i.ledger)
     assert len(tracker.getJobIdsForGroup()) == before
+
+
+def test_compounding_calls_python_for_many_wallets_at_once(spark, tables_dir):
+    i = inputs(spark, tables_dir)
+    plan = _plan(intr.compounded_daily_interest(i.ledger, i.rates))
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan
