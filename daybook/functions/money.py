@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daybook.policy import MONEY_SCALE, MONEY_TYPE, SUM_TYPE
+from daybook.policy import MONEY_SCALE, MONEY_TYPE, RATE_SCALE, SUM_TYPE
 
 
 def _col(c) -> Column:
@@ -42,6 +42,20 @@ def interest_amount(principal, rate) -> Column:
     return money(F.round(money(principal) * _col(rate), MONEY_SCALE))
 
 
+def units(amount, scale: int = MONEY_SCALE) -> Column:
+    """An amount as a whole number of 1/10^scale, for arithmetic on very many rows."""
+    return (_col(amount) * 10 ** scale).cast("bigint")
+
+
+def interest_units(principal: str, rate: str) -> Column:
+    """Columns in 1/10^4 and 1/10^8: the :func:`interest_amount` in 1/10^4 where that is above 0, else 0 or less.
+
+    The principal is multiplied in two parts, so that no product passes 64 bits unless the interest does.
+    """
+    one = 10 ** RATE_SCALE
+    return F.expr(f"({principal} div {one}) * {rate} + (({principal} % {one}) * {rate} + {one // 2}) div {one}")
+
+
 def end_of_day(day, time_of_day: str = "23:59:59") -> Column:
     """Day -> timestamp_ntz at the given wall-clock time of that day."""
     hours, minutes, seconds = map(int, time_of_day.split(":"))

@@ -1,7 +1,10 @@
 """Plan shape: no Python in the core path, rates broadcast, nothing runs while building."""
 
+import re
+
 from daybook.operators import balances as bal
 from daybook.operators import interest as intr
+from daybook.operators.rules import compare_rules
 from daybook.plans.inputs import inputs
 
 
@@ -37,3 +40,9 @@ def test_compounding_calls_python_for_many_wallets_at_once(spark, tables_dir):
     i = inputs(spark, tables_dir)
     plan = _plan(intr.compounded_daily_interest(i.ledger, i.rates))
     assert "MapInArrow" in plan and "FlatMapGroups" not in plan
+
+
+def test_compared_rules_shuffle_no_wallet_days(spark, tables_dir):
+    i = inputs(spark, tables_dir)
+    plan = _plan(compare_rules(i.ledger, i.rates))
+    assert "Exchange hashpartitioning" in plan and not re.search(r"Exchange hashpartitioning\(user_id#\d+, (interest_)?date#", plan)
