@@ -156,6 +156,17 @@ def test_chat_marks_inside_texts_survive(spark):
     assert formatted.first()["formatted"].startswith(examples[0]["context"] + examples[0]["trainable"] + END)
 
 
+def test_each_training_example_holds_all_turns_before_its_reply(spark):
+    # Turns made up for the test.
+    said = [("user", "hé"), ("assistant", "yes"), ("user", "why?"), ("assistant", "so")]
+    turns = spark.createDataFrame([(1, i, *t) for i, t in enumerate(said)], "conv_id long, turn long, role string, text string")
+    before = "<|im_start|>user\nhé<|im_end|>\n<|im_start|>assistant\n"
+    wanted = [(before, "yes"), (before + "yes<|im_end|>\n<|im_start|>user\nwhy?<|im_end|>\n<|im_start|>assistant\n", "so")]
+    got = training_examples(format_conversations(turns)).orderBy("example").collect()
+    assert [(r["context"], r["trainable"]) for r in got] == wanted
+    assert conversation_digests(turns).first()["example_bytes"] == sum(len((c + t).encode()) for c, t in wanted)
+
+
 def test_chat_digests_equal_those_of_the_plain_turns(spark):
     # Turns made up for the test: no id, repeated rows, null roles and texts, no assistant, and one long conversation.
     rows = [(None, 0, "user", "hi"), (None, 1, "assistant", "yes"), (2, None, None, None), (2, 0, "user", "a\nb"),
