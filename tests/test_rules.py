@@ -31,6 +31,13 @@ def test_compared_rules_pay_what_each_pays_by_itself(spark, tables_dir):
     assert not want
 
 
+def test_wallets_computed_together_or_alone_get_the_same_payouts(spark, tables_dir, monkeypatch):
+    i = inputs(spark, tables_dir)
+    together = Counter(map(tuple, intr.payout_feedback_runs(i.ledger, i.rates).collect()))
+    monkeypatch.setattr(intr, "_CELLS", 1)
+    assert Counter(map(tuple, intr.payout_feedback_runs(i.ledger, i.rates).collect())) == together != Counter()
+
+
 def test_terms_with_equal_thresholds_pay_open_wallets_only(spark, tables_dir):
     i, changes = inputs(spark, tables_dir), wallet_changes(spark, tables_dir)
     got = interest_by_terms(i.ledger, i.rates, changes, {"plus": 100})
