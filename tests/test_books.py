@@ -49,3 +49,22 @@ def test_a_finished_close_books_nothing_again_and_corrections_come_later(spark,
     for month, time in ((february, dt.datetime(2024, 3, 5)), (january, dt.datetime(2024, 2, 5))):
         books.close_month(table, ledger, rates, month, time)
         assert booked() == after
+
+
+def test_closes_that_compute_only_changes_book_what_full_closes_book(spark, tmp_path):
+    rows = [("a", "2024-01-03", "1000", "2024-01-03"), ("b", "2024-01-20", "700", "2024-01-21"), ("a", "2024-02-10", "300", "2024-02-10"),
+            ("b", "2024-01-05", "900", "2024-03-15"), ("c", "2024-03-02", "500", "2024-03-02"), ("b", "2024-04-01", "50", "2024-04-02")]
+    rows = [(i, u, f"{day} 08:00:00", "deposit", amount, dt.datetime.fromisoformat(landed)) for i, (u, day, amount, landed) in enumerate(rows)]
+    rows.append((0, "a", "2024-01-03 08:00:00", "deposit", "1000", dt.datetime(2024, 3, 20)))  # delivered again
+    ledger = spark.createDataFrame(rows, "txn_id long, user_id string, timestamp string, transaction_type string, amount string, loaded_at timestamp_ntz")
+    days = [dt.datetime(2024, 1, 4) + dt.timedelta(days=9 * i) for i in range(13)]
+    rates = [(str(day.date()), "0.001", day) for day in days] + [(str(days[1].date()), "0.003", dt.datetime(2024, 4, 20))]
+    rates = spark.createDataFrame(rates, "date string, rate string, published_at timestamp_ntz")
+    closes = [(dt.date(2024, m, 1), dt.datetime(2024, m + 1, 5)) for m in range(1, 5)]
+    together, alone = (books.interest_books(spark, str(tmp_path / name)) for name in ("together", "alone"))
+    books.close_months(together, ledger, rates, closes)
+    for month, time in closes:
+        books.close_month(alone, ledger, rates, month, time)
+    booked = Counter(map(tuple, together.read().collect()))
+    assert booked == Counter(map(tuple, alone.read().collect()))
+    assert {(r[0].month, r[1], r[2].month) for r in booked} >= {(3, "b", 1), (4, "a", 1), (4, "b", 1)}
