@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from daybook.operators import analytics as an
@@ -186,12 +187,15 @@ def interest_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
     A transaction delivered twice counts once, and a day pays its latest rate only.
     """
     i, root = inputs(spark, tables_dir), output_root(spark)
-    once = led.dedup_ledger(i.raw_ledger)
-    publish_table(led.ledger_rejects(once), root, "ledger_quarantine")
-    publish_table(rt.rate_rejects(i.raw_rates), root, "rate_quarantine")
-    due = intr.daily_interest(led.type_ledger(once), rt.latest_rates(i.rates))
-    written = publish_table(due.select("user_id", "interest_date", "interest_earned"), root, "interest_due")
-    return pay.settle(spark.read.parquet(written), i.posted)
+    once = led.dedup_ledger(i.raw_ledger).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish_table(led.ledger_rejects(once), root, "ledger_quarantine")
+        publish_table(rt.rate_rejects(i.raw_rates), root, "rate_quarantine")
+        due = intr.daily_interest(led.type_ledger(once), rt.latest_rates(i.rates))
+        written = publish_table(due.select("user_id", "interest_date", "interest_earned"), root, "interest_due")
+    finally:
+        once.unpersist()
+    return pay.settle(spark.read.parquet(written), i.posted, one_row_a_day=True)
 
 
 def payout_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:

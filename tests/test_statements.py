@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from daybook.operators.payouts import exact_percentiles
+from daybook.operators.payouts import exact_percentiles, settle
 from daybook.operators.statements import monthly_statement
 from daybook.plans.inputs import inputs
 from daybook.plans.job import RESULT_TABLES, run_interest_job, run_interest_job_from_csv
@@ -92,3 +93,13 @@ def test_a_ledger_without_amounts_raises(spark, tmp_path):
     spark.createDataFrame(sample_ledger_rows(), RAW_LEDGER_SCHEMA).drop("amount").write.parquet(str(tmp_path / "wallet_txns.parquet"))
     with pytest.raises(ValueError, match="amount"):
         inputs(spark, str(tmp_path)).ledger
+
+
+def test_settling_one_row_a_day_gives_the_same_without_grouping_by_day(spark):
+    interest = spark.createDataFrame([("a", 1, 2.0), ("a", 2, 3.0), ("b", 1, 1.0)], "user_id string, day int, earned double").select(
+        "user_id", F.date_add(F.lit("2024-01-01").cast("date"), "day").alias("interest_date"), F.col("earned").cast("decimal(18,4)").alias("interest_earned"))
+    posted = spark.createDataFrame([("a", 4.0), ("c", 1.0)], "user_id string, amount double")
+    by_day, directly = settle(interest, posted), settle(interest, posted, one_row_a_day=True)
+    assert sorted(map(tuple, directly.collect())) == sorted(map(tuple, by_day.collect())) != []
+    aggregates = [frame._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") for frame in (by_day, directly)]
+    assert aggregates[0] == aggregates[1] + 1
