@@ -30,6 +30,7 @@ from daybook.operators.balances import (
     processing_bounds,
     wallet_history,
 )
+from daybook.operators.timeseries import date_bounds
 from daybook.policy import DEFAULT_POLICY, MOVEMENT_ANY, InterestPolicy
 
 INTEREST_COLUMNS = ["user_id", "interest_date", "eligible_principal", "rate", "interest_earned"]
@@ -114,7 +115,12 @@ def price_interest(eligible: DataFrame, rates: DataFrame, keep: tuple[str, ...]
 
 def daily_interest(ledger: DataFrame, rates: DataFrame, bounds: DataFrame | None = None,
                    policy: InterestPolicy = DEFAULT_POLICY, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Daily interest of each eligible user-day at each of that day's rate rows; see ``price_interest``."""
+    """Daily interest of each eligible user-day at each of that day's rate rows; see ``price_interest``.
+
+    Only days with a rate pay, so without ``bounds`` the days from the first to the last rate are enough.
+    """
+    if bounds is None:
+        bounds = date_bounds(rates.select("date"))
     return price_interest(eligible_days(ledger, rates, bounds, policy), rates, keep)
 
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.operators.interest import daily_interest
 from daybook.operators.payouts import exact_percentiles, settle
 from daybook.operators.statements import monthly_statement
 from daybook.plans.inputs import inputs
@@ -103,3 +104,9 @@ def test_settling_one_row_a_day_gives_the_same_without_grouping_by_day(spark):
     assert sorted(map(tuple, directly.collect())) == sorted(map(tuple, by_day.collect())) != []
     aggregates = [frame._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") for frame in (by_day, directly)]
     assert aggregates[0] == aggregates[1] + 1
+
+
+def test_daily_interest_reads_the_ledger_once(spark, tables_dir):
+    i = inputs(spark, tables_dir)
+    plan = daily_interest(i.ledger, i.rates)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("transaction_type#") > 0 and sum("Relation [txn_id" in line for line in plan.splitlines()) == 1
