@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators.interest import daily_interest
+from daybook.operators.outlook import explain_interest
 from daybook.operators.payouts import exact_percentiles, settle
 from daybook.operators.statements import monthly_statement
 from daybook.plans.inputs import inputs
@@ -110,3 +111,12 @@ def test_daily_interest_reads_the_ledger_once(spark, tables_dir):
     i = inputs(spark, tables_dir)
     plan = daily_interest(i.ledger, i.rates)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("transaction_type#") > 0 and sum("Relation [txn_id" in line for line in plan.splitlines()) == 1
+
+
+def test_explained_periods_add_up_all_rates_of_a_day_without_sorting_days_again(spark):
+    rates = [("2024-01-02", "0.001"), ("2024-01-03", "0.001"), ("2024-01-03", "0.002"), ("2024-01-03", "0.002"), ("2024-01-05", "0.00000001")]
+    ledger, rates = frames(spark, [(1, "a", "2024-01-01 08:00:00", "deposit", "1000", None)], [(*r, None) for r in rates])
+    periods = explain_interest(ledger, rates)
+    assert [(r.first_day.day, r.last_day.day, r.reason, float(r.interest_earned)) for r in periods.orderBy("first_day").collect()] == [
+        (1, 1, "low_balance", 0), (2, 2, "moved", 0), (3, 3, "paid", 5), (4, 4, "no_rate", 0), (5, 5, "too_small", 0)]
+    assert "SortAggregate" not in periods._jdf.queryExecution().executedPlan().toString()
