@@ -21,6 +21,7 @@ import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -289,7 +290,8 @@ def current_latest_rates(spark, paths: StreamPaths) -> DataFrame:
 # --------------------------------------------------------------------------- interest
 
 BOUNDS_SCHEMA = "first_day date, last_day date"
-ELIGIBLE_SCHEMA = "user_id string, interest_date date, eligible_principal decimal(18,4)"
+#: Eligible days lie in the store as periods with one principal, of which a quiet wallet has one, not one a day.
+ELIGIBLE_SCHEMA = "user_id string, first date, last date, eligible_principal decimal(18,4)"
 WALLET_STATE_SCHEMA = "user_id string, closing decimal(38,4), last_day date, moved_last boolean"
 DAYS_SCHEMA = "interest_date date"
 INTEREST_SCHEMA = ("user_id string, interest_date date, eligible_principal decimal(18,4), rate decimal(10,8), "
@@ -337,35 +339,46 @@ def current_in_regions(rows: DataFrame, user_log: DataFrame, day_log: DataFrame)
     current when it comes from the latest of those batches; a row an earlier batch
     wrote and a later recompute no longer produces is dropped, so revisions that
     remove interest are kept too. ``day_log`` is calendar-sized, so it is broadcast.
+    Nothing came after the last batch, so its rows are taken as they are.
     """
+    last = user_log.select(BATCH).union(day_log.select(BATCH)).agg(F.max(BATCH)).first()[0]
+    if last is None:
+        return rows.drop(BATCH)
     by_user = user_log.groupBy("user_id").agg(F.max(BATCH).alias("_u"))
     by_day = day_log.groupBy("interest_date").agg(F.max(BATCH).alias("_d"))
     newest = F.greatest(F.col("_u"), F.col("_d"))
-    return (rows.join(by_user, "user_id", "left").join(F.broadcast(by_day), "interest_date", "left")
-            .where(F.col(BATCH) == newest).drop(BATCH, "_u", "_d"))
+    earlier = (rows.where(F.col(BATCH) < last).join(by_user, "user_id", "left")
+               .join(F.broadcast(by_day), "interest_date", "left").where(F.col(BATCH) == newest))
+    return rows.where(F.col(BATCH) >= last).drop(BATCH).unionByName(earlier.drop(BATCH, "_u", "_d"))
 
 
-def _wallet_states(ledger: DataFrame, policy: InterestPolicy) -> DataFrame:
-    """Per wallet: balance after all its rows, its last active day, and whether it moved that day."""
+def _wallet_states(moves: DataFrame) -> DataFrame:
+    """Per wallet: balance after all its daily movements, its last active day, and whether it moved that day."""
     last = F.max(F.struct(F.col("date"), F.col("moved")))
-    return daily_movements(ledger.where(F.col("user_id").isNotNull()), policy).groupBy("user_id").agg(
+    return moves.groupBy("user_id").agg(
         F.coalesce(F.sum("net"), zero()).cast("decimal(38,4)").alias("closing"), last.alias("_last")
     ).select("user_id", "closing", F.col("_last.date").alias("last_day"), F.col("_last.moved").alias("moved_last"))
 
 
 def _eligible_after_last_activity(states: DataFrame, lo, hi, policy: InterestPolicy) -> DataFrame:
-    """Eligible principal on days [lo, hi], all after each wallet's last active day.
+    """Eligible periods within days [lo, hi], all after each wallet's last active day.
 
     On such a day the start-of-day balance is the wallet's closing balance, and the
     day before is a movement day only when it is the last active day itself.
     """
     thr = F.lit(Decimal(str(policy.threshold))).cast("decimal(20,4)")
-    days = states.where(F.col("closing") > thr).select(
-        "user_id", "closing", "last_day", "moved_last",
-        F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("interest_date"),
-    )
-    moved_prev = (F.col("interest_date") == F.date_add("last_day", 1)) & F.col("moved_last")
-    return days.where(~moved_prev).select("user_id", "interest_date", money("closing").alias("eligible_principal"))
+    free = F.date_add("last_day", F.when(F.col("moved_last"), 2).otherwise(1))
+    return states.where(F.col("closing") > thr).select(
+        "user_id", F.greatest(F.lit(lo), free).alias("first"), F.lit(hi).alias("last"),
+        money("closing").alias("eligible_principal")).where("first <= last")
+
+
+def _days_of_log(log: DataFrame, first=None, last=None) -> DataFrame:
+    """The days of logged eligible periods, with their batch; only from ``first`` to ``last``, if given."""
+    begin = F.col("first") if first is None else F.greatest("first", F.lit(first))
+    end = F.col("last") if last is None else F.least("last", F.lit(last))
+    return log.where(begin <= end).select(
+        "user_id", F.explode(F.sequence(begin, end)).alias("interest_date"), "eligible_principal", BATCH)
 
 
 def daily_interest(spark: SparkSession, ledger_landing: str, rates_landing: str, paths: StreamPaths,
@@ -408,28 +421,33 @@ def daily_interest(spark: SparkSession, ledger_landing: str, rates_landing: str,
         # wallets with new rows: every day, from their own rows
         touched = new_led.where(F.col("user_id").isNotNull()).select("user_bucket", "user_id").distinct()
         buckets = [r.user_bucket for r in touched.select("user_bucket").distinct().collect()]
-        their_rows = (spark.read.parquet(led_path).where(F.col("user_bucket").isin(buckets)).drop(BATCH)
-                      .join(touched, ["user_bucket", "user_id"], "left_semi"))
-        bounds = literal_bounds(spark, new.first_day, new.last_day)
-        eligible = intr.eligible_days(their_rows, all_rates, bounds, policy)
-        append_batch(_wallet_states(their_rows, policy), paths.path("wallets"), batch_id)
         wallets = touched.select("user_id")
-
-        # days the calendar gained: every other wallet, from its state
-        added = []
-        if old.first_day is None:
-            added.append((new.first_day, new.last_day))
-        else:
-            if new.first_day < old.first_day:
-                added.append((new.first_day, old.first_day - dt.timedelta(days=1)))
-            if new.last_day > old.last_day:
-                tail = (old.last_day + dt.timedelta(days=1), new.last_day)
-                added.append(tail)
-                states = latest_rows(_log(spark, paths.path("wallets"), WALLET_STATE_SCHEMA, batch_id), ["user_id"])
-                others = states.join(wallets, "user_id", "left_anti")
-                eligible = eligible.unionByName(_eligible_after_last_activity(others, *tail, policy))
-        added_days = _day_ranges(spark, added)
-        append_batch(eligible.sortWithinPartitions("interest_date"), paths.path("eligible"), batch_id)
+        stored = spark.read.parquet(led_path).where(F.col("user_bucket").isin(buckets))
+        # Kept for this batch, as both the wallets' states and their eligible periods come from it.
+        moves = daily_movements(stored, policy).select("user_id", "date", "net", "moved").join(
+            wallets, "user_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bounds = literal_bounds(spark, new.first_day, new.last_day)
+            eligible = intr.eligible_periods(balance_spans(moves), bounds, policy)
+            append_batch(_wallet_states(moves), paths.path("wallets"), batch_id)
+
+            # days the calendar gained: every other wallet, from its state
+            added = []
+            if old.first_day is None:
+                added.append((new.first_day, new.last_day))
+            else:
+                if new.first_day < old.first_day:
+                    added.append((new.first_day, old.first_day - dt.timedelta(days=1)))
+                if new.last_day > old.last_day:
+                    tail = (old.last_day + dt.timedelta(days=1), new.last_day)
+                    added.append(tail)
+                    states = latest_rows(_log(spark, paths.path("wallets"), WALLET_STATE_SCHEMA, batch_id), ["user_id"])
+                    others = states.join(wallets, "user_id", "left_anti")
+                    eligible = eligible.unionByName(_eligible_after_last_activity(others, *tail, policy))
+            added_days = _day_ranges(spark, added)
+            append_batch(eligible, paths.path("eligible"), batch_id)
+        finally:
+            moves.unpersist()
         append_batch(added_days, paths.path("eligible_days"), batch_id)
 
         # days with new or restated rates inside the old calendar: every other wallet, repriced
@@ -437,17 +455,17 @@ def daily_interest(spark: SparkSession, ledger_landing: str, rates_landing: str,
         if old.first_day is not None:
             repriced = [r.interest_date for r in new_rat.where(F.col("date").between(old.first_day, old.last_day))
                         .select(F.col("date").alias("interest_date")).distinct().collect()]
-        region = _batch_rows(spark, paths.path("eligible"), ELIGIBLE_SCHEMA, batch_id)
+        region = intr.days_of_periods(_batch_rows(spark, paths.path("eligible"), ELIGIBLE_SCHEMA, batch_id))
         if repriced:
             stored = current_in_regions(
-                _log(spark, paths.path("eligible"), ELIGIBLE_SCHEMA, batch_id).where(
-                    F.col("interest_date").isin(repriced)),
+                _days_of_log(_log(spark, paths.path("eligible"), ELIGIBLE_SCHEMA, batch_id), min(repriced),
+                             max(repriced)).where(F.col("interest_date").isin(repriced)),
                 _log(spark, paths.path("wallets"), WALLET_STATE_SCHEMA, batch_id),
                 _log(spark, paths.path("eligible_days"), DAYS_SCHEMA, batch_id),
             ).join(wallets, "user_id", "left_anti")
             region = region.unionByName(stored)
         interest = intr.price_interest(region, all_rates)
-        append_batch(interest.sortWithinPartitions("interest_date"), paths.path("interest"), batch_id)
+        append_batch(interest, paths.path("interest"), batch_id)
         priced = _batch_rows(spark, paths.path("interest"), INTEREST_SCHEMA, batch_id)
         append_batch(intr.interest_payouts(priced, policy, keep=("interest_date",)), paths.path("payouts"), batch_id)
         interest_days = added_days.unionByName(spark.createDataFrame([(d,) for d in repriced], DAYS_SCHEMA))
@@ -464,25 +482,26 @@ def _day_ranges(spark: SparkSession, ranges: list) -> DataFrame:
     return frame.select(F.explode(F.sequence("lo", "hi")).alias("interest_date"))
 
 
-def _current(spark, paths: StreamPaths, log: str, schema: str, day_log: str) -> DataFrame:
+def _current(spark, paths: StreamPaths, rows: DataFrame, day_log: str) -> DataFrame:
     return current_in_regions(
-        _log(spark, paths.path(log), schema),
+        rows,
         _log(spark, paths.path("wallets"), WALLET_STATE_SCHEMA),
         _log(spark, paths.path(day_log), DAYS_SCHEMA),
     )
 
 
 def current_eligible(spark, paths: StreamPaths) -> DataFrame:
-    return _current(spark, paths, "eligible", ELIGIBLE_SCHEMA, "eligible_days")
+    return _current(spark, paths, _days_of_log(_log(spark, paths.path("eligible"), ELIGIBLE_SCHEMA)), "eligible_days")
 
 
 def current_interest(spark, paths: StreamPaths) -> DataFrame:
-    return _current(spark, paths, "interest", INTEREST_SCHEMA, "interest_days").select(*intr.INTEREST_COLUMNS)
+    return _current(spark, paths, _log(spark, paths.path("interest"), INTEREST_SCHEMA), "interest_days").select(
+        *intr.INTEREST_COLUMNS)
 
 
 def current_payouts(spark, paths: StreamPaths) -> DataFrame:
-    return _current(spark, paths, "payouts", PAYOUT_SCHEMA + ", interest_date date", "interest_days").select(
-        *intr.PAYOUT_COLUMNS)
+    log = _log(spark, paths.path("payouts"), PAYOUT_SCHEMA + ", interest_date date")
+    return _current(spark, paths, log, "interest_days").select(*intr.PAYOUT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- one row per wallet

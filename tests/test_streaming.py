@@ -141,6 +141,10 @@ def test_interest_revised_incrementally(spark):
     # the last run touched one wallet and added one day before all others: nothing else was recomputed
     last = spark.read.parquet(paths.path("eligible")).where("batch_id = 3")
     assert {r.user_id for r in last.select("user_id").distinct().collect()} == {"w6"}
+    # a wallet is stored with its periods, not with its days
+    assert last.count() < jobs.current_eligible(spark, paths).where("user_id = 'w6'").count()
+    assert _bag(jobs.current_eligible(spark, paths)) == _bag(intr.eligible_days(
+        typed, type_rates(spark.createDataFrame(all_rates, RAW_RATES_SCHEMA))))
 
 
 def test_an_unreadable_store_raises_and_a_missing_one_is_empty(spark, tmp_path):
