@@ -48,3 +48,17 @@ def test_csv_columns_are_bound_by_the_header_of_each_file(spark):
     with open(f"{rates}/a.csv", "w") as file:
         file.write("rate,date\n0.0005,2024-01-01\n")
     assert read_rates_csv(spark, rates).first()[:2] == ("2024-01-01", "0.0005")
+
+
+def test_staged_rows_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = _payouts(spark, ["2024-06-01", "2024-06-02"])
+    folder = tempfile.mkdtemp(prefix="staged-") + "/payouts"
+    stage_payouts(rows.mapInArrow(count, rows.schema), folder, "2024-06-01", "2024-06-30")
+    assert seen.value == 2 and spark.read.parquet(folder).count() == 2
