@@ -97,3 +97,10 @@ def test_overview_has_one_row_per_wallet_after_every_restart(spark, tmp_path):
         want = _overview(type_ledger(select_raw_ledger(spark.createDataFrame(all_ledger, RAW_LEDGER_SCHEMA))),
                          type_rates(spark.createDataFrame(all_rates, RAW_RATES_SCHEMA)))
         assert _bag(jobs.overview_table(spark, paths).read()) == _bag(want)
+
+
+def test_changed_rows_are_written_once(spark, table):
+    table.replace(spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], SCHEMA), 0)
+    table.replace(spark.createDataFrame([("a", 2)], SCHEMA), 1)
+    stored = spark.read.option("recursiveFileLookup", True).schema(SCHEMA).parquet(f"{table.folder}/rows")
+    assert stored.where("name = 'a'").count() == 2 and _bag(table.read()) == Counter([("a", 2), ("b", 1), ("c", 1)])
