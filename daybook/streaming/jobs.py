@@ -138,6 +138,9 @@ def _typed_store(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 KEY_BUCKETS = 64
+DAY_FLOWS_SCHEMA = ("transaction_date date, user_id string, rows bigint, net decimal(28,4), credits decimal(28,4), "
+                    "debits decimal(28,4), month date")
+DAY_CHANGES_SCHEMA = "user_id string, transaction_date date, net decimal(28,4), user_bucket int"
 
 
 def _typed_stream(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
@@ -206,21 +209,18 @@ def _wallet_day_totals(typed: DataFrame) -> DataFrame:
 def daily_net_flow(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None) -> None:
     """Keep money in and out per day (table ``net_flow``); a late row revises its own day.
 
-    A streaming aggregation keeps totals per (day, wallet) in the state store; each
-    batch logs the changed pairs (partitioned by month) and recomputes only the days
-    it touched from that log, so a batch reads a few month partitions, not the ledger.
+    Each batch leaves what it adds to each (day, wallet) in folders by month, and adds up
+    only the days it touched, so it reads a few months of such sums, not the ledger.
     """
-    pairs = _wallet_day_totals(_typed_stream(spark, landing, max_files)).withColumn(
-        "month", F.trunc("transaction_date", "month"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, paths.path("pairs"), batch_id, ("month",))
-        touched = spark.read.parquet(paths.path("pairs")).where(F.col(BATCH) == batch_id).select(
-            "month", "transaction_date").distinct()
-        log = spark.read.parquet(paths.path("pairs")).join(F.broadcast(touched), ["month", "transaction_date"],
-                                                           "left_semi")
-        current = latest_rows(log, ["transaction_date", "user_id"])
-        days = current.groupBy("transaction_date").agg(
+        added = _wallet_day_totals(type_ledger(select_raw_ledger(batch))).withColumn("month", F.trunc("transaction_date", "month"))
+        append_batch(added.hint("rebalance", "month"), paths.path("day_flows"), batch_id, ("month",))
+        parts = _log(spark, paths.path("day_flows"), DAY_FLOWS_SCHEMA)
+        touched = parts.where(F.col(BATCH) == batch_id).select("month", "transaction_date").distinct()
+        pairs = parts.join(F.broadcast(touched), ["month", "transaction_date"], "left_semi").groupBy(
+            "transaction_date", "user_id").agg(*[F.sum(c).alias(c) for c in ("rows", "credits", "debits")])
+        days = pairs.groupBy("transaction_date").agg(
             F.sum("rows").alias("rows"),
             F.count("user_id").alias("active_users"),
             money_sum(F.sum("credits")).alias("credits"),
@@ -228,7 +228,7 @@ def daily_net_flow(spark: SparkSession, landing: str, paths: StreamPaths, max_fi
         ).withColumn("net", money_sum(F.col("credits") - F.col("debits")))
         net_flow_table(spark, paths).replace(days, batch_id)
 
-    run(pairs, handle, paths.checkpoint, "update")
+    run(ledger_stream(spark, landing, max_files), handle, paths.checkpoint)
 
 
 def eod_closings(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None) -> None:
