@@ -234,29 +234,25 @@ def daily_net_flow(spark: SparkSession, landing: str, paths: StreamPaths, max_fi
 def eod_closings(spark: SparkSession, landing: str, paths: StreamPaths, max_files: int | None = None) -> None:
     """Keep each wallet's closing balance on its active days (table ``closings``).
 
-    A streaming aggregation keeps each wallet-day's net change in the state store; a
-    late row changes its day and every later active day of the wallet, so each batch
-    recomputes the running balance of the wallets it touched from the logged day
-    totals (partitioned by a hash bucket of the wallet), never from raw rows.
+    A late row changes its day and every later active day of the wallet. So each batch
+    leaves what it adds to each wallet and day in folders by wallet bucket, and computes the
+    running balance of the wallets it touched from these sums, never from raw rows.
     """
-    pairs = _wallet_day_totals(_typed_stream(spark, landing, max_files)).select(
-        "user_id", "transaction_date", "net", _user_bucket().alias("user_bucket")
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, paths.path("day_nets"), batch_id, ("user_bucket",))
-        touched = spark.read.parquet(paths.path("day_nets")).where(F.col(BATCH) == batch_id).select(
-            "user_bucket", F.struct("user_id").alias("_key")).distinct()
-        log = spark.read.parquet(paths.path("day_nets")).withColumn("_key", F.struct("user_id"))
-        log = log.join(touched, ["user_bucket", "_key"], "left_semi").drop("_key")
-        current = latest_rows(log, ["user_bucket", "user_id", "transaction_date"])
+        added = _wallet_day_totals(type_ledger(select_raw_ledger(batch))).select(
+            "user_id", "transaction_date", "net", _user_bucket().alias("user_bucket"))
+        append_batch(added.hint("rebalance", "user_bucket"), paths.path("day_changes"), batch_id, ("user_bucket",))
+        parts = _log(spark, paths.path("day_changes"), DAY_CHANGES_SCHEMA).withColumn("_key", F.struct("user_id"))
+        touched = parts.where(F.col(BATCH) == batch_id).select("_key").distinct()
+        current = parts.join(touched, "_key", "left_semi").groupBy("user_id", "transaction_date").agg(F.sum("net").alias("net"))
         upto = Window.partitionBy("user_id").orderBy("transaction_date").rowsBetween(
             Window.unboundedPreceding, Window.currentRow)
         closings = current.select("user_id", F.col("transaction_date").alias("date"),
                                   money(F.sum("net").over(upto)).alias("closing_balance"))
         closing_table(spark, paths).replace(closings, batch_id)
 
-    run(pairs, handle, paths.checkpoint, "update")
+    run(ledger_stream(spark, landing, max_files), handle, paths.checkpoint)
 
 
 def current_wallet_balances(spark, paths: StreamPaths) -> DataFrame:

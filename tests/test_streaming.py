@@ -1,6 +1,7 @@
 """Streaming jobs over landing files the test writes, across a stop and a restart."""
 
 import datetime as dt
+import os
 import tempfile
 from collections import Counter
 
@@ -154,3 +155,8 @@ def test_an_unreadable_store_raises_and_a_missing_one_is_empty(spark, tmp_path):
     (broken / "part-0.parquet").write_bytes(b"damaged on purpose for this test")
     with pytest.raises(Exception, match="(?i)parquet|footer|read"):
         read_store(spark, str(broken), "txn_id long")
+
+
+@pytest.mark.parametrize("job", [jobs.eod_closings, jobs.daily_net_flow])
+def test_sums_by_wallet_and_day_are_kept_in_files_alone(spark, job):
+    assert not os.path.exists(f"{_run_twice(spark, job).checkpoint}/state")
