@@ -550,7 +550,7 @@ def wallet_overview(spark: SparkSession, ledger_landing: str, rates_landing: str
         typed = type_ledger(select_raw_ledger(batch.where("kind = 'ledger'"))).where("user_id IS NOT NULL")
         moves = daily_movements(typed, policy, F.max("timestamp").alias("last_timestamp"))
         append_batch(moves.select("user_id", "date", F.col("net").cast("decimal(38,4)").alias("net"), "moved",
-                                  "last_timestamp", _user_bucket().alias("user_bucket")),
+                                  "last_timestamp", _user_bucket().alias("user_bucket")).hint("rebalance", "user_bucket"),
                      parts_path, batch_id, ("user_bucket",))
         append_batch(type_rates(batch.where("kind = 'rates'")), rates_path, batch_id)
 
