Streaming daily interest: revise only the days that new rows can change

Symptom: With each new row of a wallet, streaming_daily_interest wrote the interest of all its days again, then read it back to write payouts.
Evidence: On a ledger of 567,000 rows it read 18.5 million rows for a result of 4.0 million. On ten times that it was stopped at its disk limit of 0.72 GB, after 126 million rows.
Fix: A wallet is revised from the day after its first new row. A payout is stored with its day, principal and rate, and interest is read from there. Only late rows are looked up to tell which earlier results still hold. Jobs started before this change need new folders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3481 -> 3457 s, shuffle 4.20 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 10.08 GB, longest task 57 -> 51 s, peak JVM execution memory of a task 573 -> 503 MB; at 6 GB of input CPU 20349 -> 14841 s, shuffle 26.06 -> 12.76 GB, spill 0.00 -> 0.00 GB, read 72.76 -> 59.82 GB, longest task 245 -> 268 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 3271 -> 2455 s, shuffle 3.77 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 11.61 -> 9.66 GB, longest task 51 -> 41 s, peak JVM execution memory of a task 539 -> 470 MB.

@@ -289,10 +289,12 @@ BOUNDS_SCHEMA = "first_day date, last_day date"
 #: Eligible days lie in the store as periods with one principal, of which a quiet wallet has one, not one a day.
 ELIGIBLE_SCHEMA = "user_id string, first date, last date, eligible_principal decimal(18,4)"
 WALLET_STATE_SCHEMA = "user_id string, closing decimal(38,4), last_day date, moved_last boolean"
+#: Wallets for which late rows revised days of an earlier batch, and the first such day.
+REVISED_SCHEMA = "user_id string, revised_from date"
 DAYS_SCHEMA = "interest_date date"
-INTEREST_SCHEMA = ("user_id string, interest_date date, eligible_principal decimal(18,4), rate decimal(10,8), "
-                   "interest_earned decimal(18,4)")
-PAYOUT_SCHEMA = "user_id string, timestamp timestamp_ntz, transaction_type string, amount decimal(18,4)"
+#: Each payout lies beside what it was computed from. Its amount is the interest earned.
+PAYOUT_SCHEMA = ("user_id string, timestamp timestamp_ntz, transaction_type string, amount decimal(18,4), "
+                 "interest_date date, eligible_principal decimal(18,4), rate decimal(10,8)")
 
 
 def _both_streams(spark: SparkSession, ledger_landing: str, rates_landing: str, max_files: int | None) -> DataFrame:
@@ -326,26 +328,25 @@ def _log(spark: SparkSession, folder: str, schema: str, before_batch: int | None
     return df if before_batch is None else df.where(F.col(BATCH) < F.lit(int(before_batch)))
 
 
-def current_in_regions(rows: DataFrame, user_log: DataFrame, day_log: DataFrame) -> DataFrame:
-    """Rows of a region log that are current: from the latest batch whose region covered them.
+def current_in_regions(rows: DataFrame, revised: DataFrame, day_log: DataFrame) -> DataFrame:
+    """Rows of a region log that are current: no later batch recomputed their wallet and day.
 
-    A batch recomputes a region made of whole wallets (``user_log`` holds the
-    batch ids that recomputed each wallet) and whole days (``day_log`` holds the
-    batch ids that recomputed each day, for every wallet). A (wallet, day) row is
-    current when it comes from the latest of those batches; a row an earlier batch
-    wrote and a later recompute no longer produces is dropped, so revisions that
-    remove interest are kept too. ``day_log`` is calendar-sized, so it is broadcast.
-    Nothing came after the last batch, so its rows are taken as they are.
+    A batch recomputes whole days (``day_log`` has each day that it computed for every wallet)
+    and the later days of some wallets (``revised`` has those with late rows, and the first
+    such day). A row that a later recompute no longer produces is dropped too, so
+    revisions that remove interest are kept. ``day_log`` is calendar-sized, so it is broadcast.
+    Nothing was recomputed after the last batch in them, so its rows are taken as they are.
     """
-    last = user_log.select(BATCH).union(day_log.select(BATCH)).agg(F.max(BATCH)).first()[0]
+    last = revised.select(BATCH).union(day_log.select(BATCH)).agg(F.max(BATCH)).first()[0]
     if last is None:
         return rows.drop(BATCH)
-    by_user = user_log.groupBy("user_id").agg(F.max(BATCH).alias("_u"))
-    by_day = day_log.groupBy("interest_date").agg(F.max(BATCH).alias("_d"))
-    newest = F.greatest(F.col("_u"), F.col("_d"))
-    earlier = (rows.where(F.col(BATCH) < last).join(by_user, "user_id", "left")
-               .join(F.broadcast(by_day), "interest_date", "left").where(F.col(BATCH) == newest))
-    return rows.where(F.col(BATCH) >= last).drop(BATCH).unionByName(earlier.drop(BATCH, "_u", "_d"))
+    days = day_log.groupBy(F.col("interest_date").alias("_day")).agg(F.max(BATCH).alias("_later"))
+    wallets = revised.select(F.col("user_id").alias("_user"), "revised_from", F.col(BATCH).alias("_later"))
+    later = F.col("_later") > F.col(BATCH)
+    earlier = rows.where(F.col(BATCH) < last).join(
+        F.broadcast(days), (F.col("interest_date") == F.col("_day")) & later, "left_anti").join(
+        wallets, (F.col("user_id") == F.col("_user")) & (F.col("interest_date") >= F.col("revised_from")) & later, "left_anti")
+    return rows.where(F.col(BATCH) >= last).unionByName(earlier).drop(BATCH)
 
 
 def _wallet_states(moves: DataFrame) -> DataFrame:
@@ -384,17 +385,17 @@ def daily_interest(spark: SparkSession, ledger_landing: str, rates_landing: str,
     Both landing folders feed one query (a union of the two streams), so one batch
     sees both kinds of rows. A batch recomputes only the region its rows can change:
 
-    * wallets with new ledger rows: all their days, from their own rows (the typed
-      ledger store is partitioned by a wallet hash bucket, so only their buckets are read);
+    * wallets with new ledger rows: the days after the first new row, from their own rows (the
+      typed ledger store is partitioned by a wallet hash bucket, so only their buckets are read);
     * days the calendar gained: every other wallet, from a one-row-per-wallet state
       (closing balance, last active day, movement on it), never from the ledger;
-    * days whose rates were published or restated: every other wallet, repriced from
-      the stored eligible principal of those days.
+    * days whose rates were published or restated: all other wallets and earlier days, repriced
+      from the stored eligible principal.
 
-    Eligibility, interest and payouts are logs of those regions;
-    :func:`current_in_regions` keeps each (wallet, day) from the latest batch that
-    recomputed it. Per batch the work grows with the batch, the number of wallets
-    and the days touched, not with the accumulated ledger.
+    Eligibility and payouts are logs of those regions; :func:`current_in_regions` keeps
+    each (wallet, day) from the latest batch that recomputed it. Interest has no store of its
+    own, as each payout is kept with its day, principal and rate. Per batch the work grows
+    with the batch, the number of wallets and the days touched, not with the accumulated ledger.
     """
     led_path, rat_path = paths.path("ledger"), paths.path("rates")
 
@@ -414,17 +415,27 @@ def daily_interest(spark: SparkSession, ledger_landing: str, rates_landing: str,
             return
         all_rates = read_store(spark, rat_path, TYPED_RATES_SCHEMA)
 
-        # wallets with new rows: every day, from their own rows
+        if old.last_day is not None:
+            late = new_led.where(F.col("user_id").isNotNull() & (F.col("transaction_date") < F.lit(old.last_day)))
+            append_batch(late.groupBy("user_id").agg(F.date_add(F.min("transaction_date"), 1).alias("revised_from")),
+                         paths.path("revised"), batch_id)
+
+        # wallets with new rows: the days that these can change, from their own rows
         touched = new_led.where(F.col("user_id").isNotNull()).select("user_bucket", "user_id").distinct()
         buckets = [r.user_bucket for r in touched.select("user_bucket").distinct().collect()]
         wallets = touched.select("user_id")
         stored = spark.read.parquet(led_path).where(F.col("user_bucket").isin(buckets))
+        moves = daily_movements(stored, policy, F.max(F.col(BATCH) == batch_id).alias("is_new")).join(wallets, "user_id", "left_semi")
+        # A row counts from the next day on. Days that the calendar gained are new for every wallet.
+        first_new = F.min(F.when(F.col("is_new"), F.col("date"))).over(Window.partitionBy("user_id"))
+        gained = None if old.last_day is None else old.last_day + dt.timedelta(days=1)
+        revised_from = F.least(F.date_add(first_new, 1), F.lit(gained).cast("date")).alias("revised_from")
         # Kept for this batch, as both the wallets' states and their eligible periods come from it.
-        moves = daily_movements(stored, policy).select("user_id", "date", "net", "moved").join(
-            wallets, "user_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        moves = moves.select("user_id", "date", "net", "moved", revised_from).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             bounds = literal_bounds(spark, new.first_day, new.last_day)
-            eligible = intr.eligible_periods(balance_spans(moves), bounds, policy)
+            periods = intr.eligible_periods(balance_spans(moves, carry=("revised_from",)), bounds, policy, carry=("revised_from",))
+            eligible = periods.withColumn("first", F.greatest("first", "revised_from")).where("first <= last").drop("revised_from")
             append_batch(_wallet_states(moves), paths.path("wallets"), batch_id)
 
             # days the calendar gained: every other wallet, from its state
@@ -446,7 +457,7 @@ def daily_interest(spark: SparkSession, ledger_landing: str, rates_landing: str,
             moves.unpersist()
         append_batch(added_days, paths.path("eligible_days"), batch_id)
 
-        # days with new or restated rates inside the old calendar: every other wallet, repriced
+        # days with new or restated rates inside the old calendar: all that was not computed above, repriced
         repriced = []
         if old.first_day is not None:
             repriced = [r.interest_date for r in new_rat.where(F.col("date").between(old.first_day, old.last_day))
@@ -456,14 +467,13 @@ def daily_interest(spark: SparkSession, ledger_landing: str, rates_landing: str,
             stored = current_in_regions(
                 _days_of_log(_log(spark, paths.path("eligible"), ELIGIBLE_SCHEMA, batch_id), min(repriced),
                              max(repriced)).where(F.col("interest_date").isin(repriced)),
-                _log(spark, paths.path("wallets"), WALLET_STATE_SCHEMA, batch_id),
+                _log(spark, paths.path("revised"), REVISED_SCHEMA),
                 _log(spark, paths.path("eligible_days"), DAYS_SCHEMA, batch_id),
-            ).join(wallets, "user_id", "left_anti")
+            )
             region = region.unionByName(stored)
-        interest = intr.price_interest(region, all_rates)
-        append_batch(interest, paths.path("interest"), batch_id)
-        priced = _batch_rows(spark, paths.path("interest"), INTEREST_SCHEMA, batch_id)
-        append_batch(intr.interest_payouts(priced, policy, keep=("interest_date",)), paths.path("payouts"), batch_id)
+        payouts = intr.interest_payouts(intr.price_interest(region, all_rates), policy,
+                                        keep=("interest_date", "eligible_principal", "rate"))
+        append_batch(payouts, paths.path("payouts"), batch_id)
         interest_days = added_days.unionByName(spark.createDataFrame([(d,) for d in repriced], DAYS_SCHEMA))
         append_batch(interest_days.distinct(), paths.path("interest_days"), batch_id)
 
@@ -481,7 +491,7 @@ def _day_ranges(spark: SparkSession, ranges: list) -> DataFrame:
 def _current(spark, paths: StreamPaths, rows: DataFrame, day_log: str) -> DataFrame:
     return current_in_regions(
         rows,
-        _log(spark, paths.path("wallets"), WALLET_STATE_SCHEMA),
+        _log(spark, paths.path("revised"), REVISED_SCHEMA),
         _log(spark, paths.path(day_log), DAYS_SCHEMA),
     )
 
@@ -490,14 +500,16 @@ def current_eligible(spark, paths: StreamPaths) -> DataFrame:
     return _current(spark, paths, _days_of_log(_log(spark, paths.path("eligible"), ELIGIBLE_SCHEMA)), "eligible_days")
 
 
+def _current_paid(spark, paths: StreamPaths) -> DataFrame:
+    return _current(spark, paths, _log(spark, paths.path("payouts"), PAYOUT_SCHEMA), "interest_days")
+
+
 def current_interest(spark, paths: StreamPaths) -> DataFrame:
-    return _current(spark, paths, _log(spark, paths.path("interest"), INTEREST_SCHEMA), "interest_days").select(
-        *intr.INTEREST_COLUMNS)
+    return _current_paid(spark, paths).withColumnRenamed("amount", "interest_earned").select(*intr.INTEREST_COLUMNS)
 
 
 def current_payouts(spark, paths: StreamPaths) -> DataFrame:
-    log = _log(spark, paths.path("payouts"), PAYOUT_SCHEMA + ", interest_date date")
-    return _current(spark, paths, log, "interest_days").select(*intr.PAYOUT_COLUMNS)
+    return _current_paid(spark, paths).select(*intr.PAYOUT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- one row per wallet

@@ -148,6 +148,35 @@ def test_interest_revised_incrementally(spark):
         typed, type_rates(spark.createDataFrame(all_rates, RAW_RATES_SCHEMA))))
 
 
+def test_new_rows_revise_only_the_days_after_them(spark):
+    """A deposit, a correction in time order, then a late row: each leaves the days before it as they are."""
+    from daybook.operators import interest as intr
+
+    root = tempfile.mkdtemp(prefix="stream-")
+    paths = jobs.StreamPaths(f"{root}/job")
+    rates = [(f"2025-05-{d:02d}", "0.00050000", dt.datetime(2025, 5, 20)) for d in range(1, 13)]
+    restated = [("2025-05-04", "0.00090000", dt.datetime(2025, 5, 21))]
+    landed = [([(1, "w1", "2025-05-01 09:00:00", "deposit", "1000.00", None), (2, "w2", "2025-05-01 09:00:00", "deposit", "300.00", None)], rates),
+              ([(3, "w1", "2025-05-09 09:00:00", "deposit", "50.00", None)], restated),
+              ([(4, "w1", "2025-05-06 09:00:00", "withdrawal", "20.00", None), (4, "w1", "2025-05-06 09:00:00", "withdrawal", "20.00", None)], []),
+              ([(5, "w1", "2025-05-15 09:00:00", "deposit", None, None)], [("2025-05-14", "0.00050000", None), ("2025-05-16", "0.00050000", None)])]
+    for n in range(len(landed)):
+        _land(spark, landed[n][0], RAW_LEDGER_SCHEMA, f"{root}/ledger", 1)
+        _land(spark, landed[n][1], RAW_RATES_SCHEMA, f"{root}/rates", 1)
+        jobs.daily_interest(spark, f"{root}/ledger", f"{root}/rates", paths)
+        ledger, feed = (sum((part[k] for part in landed[:n + 1]), []) for k in (0, 1))
+        typed = type_ledger(select_raw_ledger(spark.createDataFrame(ledger, RAW_LEDGER_SCHEMA)))
+        want = intr.daily_interest(typed, type_rates(spark.createDataFrame(feed, RAW_RATES_SCHEMA)))
+        assert _bag(jobs.current_interest(spark, paths)) == _bag(want)
+        assert _bag(jobs.current_payouts(spark, paths)) == _bag(intr.interest_payouts(want))
+    paid = Counter((r.batch_id, r.user_id, r.interest_date.day) for r in spark.read.parquet(paths.path("payouts")).collect())
+    assert {day for batch, user, day in paid if (batch, user) == (1, "w1")} == {4, 11, 12}
+    assert {day for batch, user, day in paid if (batch, user) == (1, "w2")} == {4}
+    assert {day for batch, user, day in paid if batch == 2} == {8, 9, 11, 12}
+    assert {(user, day) for batch, user, day in paid if batch == 3} == {("w1", 14), ("w2", 14), ("w2", 16)}
+    assert not os.path.exists(paths.path("interest"))
+
+
 def test_an_unreadable_store_raises_and_a_missing_one_is_empty(spark, tmp_path):
     assert read_store(spark, str(tmp_path / "missing"), "txn_id long").count() == 0
     broken = tmp_path / "broken"
