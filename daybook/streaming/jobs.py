Wallet overview: move the daily movements of all wallets once per batch

Symptom: streaming_wallet_overview read and shuffled the stored daily movements several times in each batch, for balances, for wallets with new rows and for all others.
Evidence: On a ledger of 567,000 rows it read 6.3 million rows and shuffled 86 MB. On ten times that it was stopped at its disk limit of 0.72 GB, with 769 MB shuffled.
Fix: When new rates concern every wallet, all movements go to their wallets in one shuffle, and both kinds of wallets are computed from it. Without new rates, only wallets with new rows are read, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2644 -> 1500 s, shuffle 8.21 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 7.66 -> 6.99 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1194 -> 766 MB; at 6 GB of input CPU 16167 -> 8480 s, shuffle 53.31 -> 16.71 GB, spill 68.30 -> 0.00 GB, read 49.50 -> 43.55 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 4138 -> 1685 MB; with hot keys, at 1 GB of input CPU 2471 -> 1707 s, shuffle 7.05 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 6.76 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 1186 -> 757 MB.

@@ -525,18 +525,21 @@ def overview_table(spark: SparkSession, paths: StreamPaths) -> KeyedTable:
 
 
 def _wallet_days(parts: DataFrame) -> DataFrame:
-    """Movements of each wallet and day, put together from what the batches brought."""
-    return parts.groupBy("user_id", "date").agg(
-        F.sum("net").alias("net"), F.max("moved").alias("moved"), F.max("last_timestamp").alias("last_timestamp"))
+    """Movements of each wallet and day, put together from what the batches brought, with the last of these batches.
+
+    A batch brings one row at most for each, so rows are moved to their wallet once, for this sum and for all that follows.
+    """
+    return parts.repartition("user_id").groupBy("user_id", "date").agg(
+        F.sum("net").alias("net"), F.max("moved").alias("moved"), F.max(BATCH).alias("last_batch"))
 
 
-def _interest_gained(days: DataFrame, rates: DataFrame, policy: InterestPolicy) -> DataFrame:
+def _interest_gained(spans: DataFrame, rates: DataFrame, policy: InterestPolicy) -> DataFrame:
     """What wallets earn by the rates marked ``is_new``: gained, days_gained and last_gained.
 
     A day counts as gained if none of its other rates has paid anything yet.
     """
     dates = rates.where("is_new").select("date").distinct()
-    eligible = intr.eligible_in_spans(balance_spans(days), date_bounds(dates), policy)
+    eligible = intr.eligible_in_spans(spans, date_bounds(dates), policy)
     paid = intr.price_interest(eligible, rates.join(dates, "date", "left_semi"), keep=("is_new",))
     by_day = paid.groupBy("user_id", "interest_date").agg(
         F.sum(F.when(F.col("is_new"), F.col("interest_earned"))).alias("gained"),
@@ -546,6 +549,31 @@ def _interest_gained(days: DataFrame, rates: DataFrame, policy: InterestPolicy)
         F.max("interest_date").alias("last_gained"))
 
 
+def _overview_changes(parts: DataFrame, rates: DataFrame, stored: DataFrame | None, batch_id: int,
+                      policy: InterestPolicy) -> DataFrame:
+    """Overview rows that a batch changes: wallets with new rows in ``parts`` anew, others with what new rates add to ``stored``.
+
+    Both come from the same daily movements, which are moved to their wallets once. Without new rates, ``stored`` is None.
+    """
+    balances = parts.groupBy("user_id").agg(
+        money(F.coalesce(F.sum("net"), zero())).alias("balance"), F.max("last_timestamp").alias("last_timestamp"),
+        F.max(BATCH).alias("last_batch")).where(F.col("last_batch") == batch_id)
+    last_batch = F.max("last_batch").over(Window.partitionBy("user_id"))
+    spans = balance_spans(_wallet_days(parts), carry=("last_batch",)).withColumn("has_new_rows", last_batch == batch_id)
+    earned = _interest_gained(spans.where("has_new_rows"), rates.withColumn("is_new", F.lit(True)), policy)
+    anew = balances.join(earned, "user_id", "left").select(
+        "user_id", "balance", "last_timestamp", money_sum(F.coalesce("gained", zero())).alias("total_interest"),
+        F.coalesce("days_gained", F.lit(0)).alias("days_paid"), F.col("last_gained").alias("last_paid_date"))
+    if stored is None:
+        return anew
+    gained = _interest_gained(spans.where("NOT has_new_rows"), rates.withColumn("is_new", F.col(BATCH) == batch_id), policy)
+    return anew.unionByName(stored.join(gained, "user_id").select(
+        "user_id", "balance", "last_timestamp",
+        money_sum(F.col("total_interest") + F.col("gained")).alias("total_interest"),
+        (F.col("days_paid") + F.col("days_gained")).alias("days_paid"),
+        F.greatest("last_paid_date", "last_gained").alias("last_paid_date")))
+
+
 def wallet_overview(spark: SparkSession, ledger_landing: str, rates_landing: str, paths: StreamPaths,
                     max_files: int | None = None, policy: InterestPolicy = DEFAULT_POLICY) -> None:
     """Keep one row per wallet with its balance and the interest it has earned, as ledger rows and rates land.
@@ -567,28 +595,15 @@ def wallet_overview(spark: SparkSession, ledger_landing: str, rates_landing: str
         append_batch(type_rates(batch.where("kind = 'rates'")), rates_path, batch_id)
 
         parts = _log(spark, parts_path, DAY_PARTS_SCHEMA)
-        touched = parts.where(F.col(BATCH) == batch_id).select("user_bucket", "user_id").distinct()
-        buckets = [r[0] for r in touched.select("user_bucket").distinct().collect()]
         rates = _log(spark, rates_path, TYPED_RATES_SCHEMA)
         is_new = F.col(BATCH) == batch_id
-
-        own_days = _wallet_days(parts.where(F.col("user_bucket").isin(buckets)).join(
-            touched, ["user_bucket", "user_id"], "left_semi"))
-        balances = own_days.groupBy("user_id").agg(
-            money(F.coalesce(F.sum("net"), zero())).alias("balance"), F.max("last_timestamp").alias("last_timestamp"))
-        earned = _interest_gained(own_days, rates.withColumn("is_new", F.lit(True)), policy)
-        rows = balances.join(earned, "user_id", "left").select(
-            "user_id", "balance", "last_timestamp", money_sum(F.coalesce("gained", zero())).alias("total_interest"),
-            F.coalesce("days_gained", F.lit(0)).alias("days_paid"), F.col("last_gained").alias("last_paid_date"))
-        if not rates.where(is_new & (F.col("rate") > 0) & F.col("date").isNotNull()).isEmpty():
-            others = _wallet_days(parts.join(touched.select("user_id"), "user_id", "left_anti"))
-            gained = _interest_gained(others, rates.withColumn("is_new", is_new), policy)
-            rows = rows.unionByName(table.read(before=batch_id).join(gained, "user_id").select(
-                "user_id", "balance", "last_timestamp",
-                money_sum(F.col("total_interest") + F.col("gained")).alias("total_interest"),
-                (F.col("days_paid") + F.col("days_gained")).alias("days_paid"),
-                F.greatest("last_paid_date", "last_gained").alias("last_paid_date")))
-        table.replace(rows, batch_id)
+        new_rates = not rates.where(is_new & (F.col("rate") > 0) & F.col("date").isNotNull()).isEmpty()
+        if not new_rates:  # only wallets with new rows change
+            touched = parts.where(is_new).select("user_bucket", "user_id").distinct()
+            buckets = [r[0] for r in touched.select("user_bucket").distinct().collect()]
+            parts = parts.where(F.col("user_bucket").isin(buckets)).join(touched, ["user_bucket", "user_id"], "left_semi")
+        table.replace(_overview_changes(
+            parts, rates, table.read(before=batch_id) if new_rates else None, batch_id, policy), batch_id)
 
     run(_both_streams(spark, ledger_landing, rates_landing, max_files), handle, paths.checkpoint)
 

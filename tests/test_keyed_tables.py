@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from daybook.operators import balances as bal
 from daybook.operators import interest as intr
 from daybook.plans.runs import pay_into, payout_target
+from daybook.policy import DEFAULT_POLICY
 from daybook.sources.keyed import KeyedTable, TableChanged, hash_bucket
 from daybook.sources.ledger import select_raw_ledger, type_ledger
 from daybook.sources.rates import type_rates
@@ -99,6 +100,28 @@ def test_overview_has_one_row_per_wallet_after_every_restart(spark, tmp_path):
         assert _bag(jobs.overview_table(spark, paths).read()) == _bag(want)
 
 
+def test_overview_moves_the_days_of_all_wallets_once(spark, tmp_path):
+    parts = [("a", dt.date(2025, 5, 1), 500, True, None, 1, 0), ("b", dt.date(2025, 5, 1), 300, True, None, 2, 0),
+             ("a", dt.date(2025, 5, 3), 100, True, None, 1, 1)]
+    spark.createDataFrame(parts, f"{jobs.DAY_PARTS_SCHEMA.replace('decimal(38,4)', 'int')}, batch_id int").withColumn(
+        "net", F.col("net").cast("decimal(38,4)")).write.parquet(str(tmp_path / "parts"))
+    rates = spark.createDataFrame([(dt.date(2025, 5, 3), 0), (dt.date(2025, 5, 5), 1)], "date date, batch_id int").withColumn(
+        "rate", F.lit("0.001").cast("decimal(10,8)"))
+    stored = spark.createDataFrame([(w, 1, 1, dt.date(2025, 5, 3)) for w in "ab"], "user_id string, total_interest int, days_paid int, last_paid_date date")
+    stored = stored.withColumns({"balance": F.lit(300).cast("decimal(18,4)"), "last_timestamp": F.lit(None).cast("timestamp_ntz")})
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows what is reused before it runs
+    try:
+        changes = jobs._overview_changes(spark.read.parquet(str(tmp_path / "parts")), rates, stored, 1, DEFAULT_POLICY)
+        plan = changes._jdf.queryExecution().executedPlan().toString().splitlines()
+        got = {r.user_id: (float(r.balance), float(r.total_interest), r.days_paid) for r in changes.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    moved = [line for line in plan if "REPARTITION_BY_COL" in line]
+    assert len([line for line in moved if "ReusedExchange" not in line]) == 1 < len(moved)
+    assert got == {"a": (600.0, 1.1, 2), "b": (300.0, 1.3, 2)}
+
+
 def test_changed_rows_are_written_once(spark, table):
     table.replace(spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], SCHEMA), 0)
     table.replace(spark.createDataFrame([("a", 2)], SCHEMA), 1)
