Wallet overview: group paid days by month instead of by day

Symptom: streaming_wallet_overview kept one group in memory for each wallet and paid day, and spilled them to disk.
Evidence: On a ledger of 5.67 million rows, the stage that adds up interest spilled 891 MB.
Fix: The paid days of a month are bits of one number, so a wallet has one group for each month. Days with several rates still count once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2644 -> 1500 s, shuffle 8.21 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 7.66 -> 6.99 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1194 -> 766 MB; at 6 GB of input CPU 16167 -> 8480 s, shuffle 53.31 -> 16.71 GB, spill 68.30 -> 0.00 GB, read 49.50 -> 43.55 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 4138 -> 1685 MB; with hot keys, at 1 GB of input CPU 2471 -> 1707 s, shuffle 7.05 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 6.76 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 1186 -> 757 MB.

@@ -536,17 +536,21 @@ def _wallet_days(parts: DataFrame) -> DataFrame:
 def _interest_gained(spans: DataFrame, rates: DataFrame, policy: InterestPolicy) -> DataFrame:
     """What wallets earn by the rates marked ``is_new``: gained, days_gained and last_gained.
 
-    A day counts as gained if none of its other rates has paid anything yet.
+    A day counts as gained if none of its other rates has paid anything yet. The days of a month are
+    bits of one number, so that a wallet has one group for each month, not for each day.
     """
     dates = rates.where("is_new").select("date").distinct()
     eligible = intr.eligible_in_spans(spans, date_bounds(dates), policy)
     paid = intr.price_interest(eligible, rates.join(dates, "date", "left_semi"), keep=("is_new",))
-    by_day = paid.groupBy("user_id", "interest_date").agg(
-        F.sum(F.when(F.col("is_new"), F.col("interest_earned"))).alias("gained"),
-        F.max(~F.col("is_new")).alias("paid_before")).where("gained IS NOT NULL")
-    return by_day.groupBy("user_id").agg(
-        F.sum("gained").alias("gained"), F.count(F.when(~F.col("paid_before"), F.lit(1))).alias("days_gained"),
-        F.max("interest_date").alias("last_gained"))
+    is_new, day = F.col("is_new"), F.call_function("shiftleft", F.lit(1), F.day("interest_date") - 1)
+    by_month = paid.groupBy("user_id", F.trunc("interest_date", "month").alias("month")).agg(
+        F.sum(F.when(is_new, F.col("interest_earned"))).alias("gained"),
+        F.bit_or(F.when(is_new, day)).alias("days"),
+        F.coalesce(F.bit_or(F.when(~is_new, day)), F.lit(0)).alias("paid_before"),
+        F.max(F.when(is_new, F.col("interest_date"))).alias("last_gained")).where("gained IS NOT NULL")
+    return by_month.groupBy("user_id").agg(
+        F.sum("gained").alias("gained"), F.sum(F.expr("bit_count(days & ~paid_before)")).alias("days_gained"),
+        F.max("last_gained").alias("last_gained"))
 
 
 def _overview_changes(parts: DataFrame, rates: DataFrame, stored: DataFrame | None, batch_id: int,

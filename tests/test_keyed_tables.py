@@ -1,6 +1,7 @@
 """Current tables by key, payout runs into one target, and the wallet overview. All rows are made up."""
 
 import datetime as dt
+import re
 from collections import Counter
 
 import pytest
@@ -122,6 +123,19 @@ def test_overview_moves_the_days_of_all_wallets_once(spark, tmp_path):
     assert got == {"a": (600.0, 1.1, 2), "b": (300.0, 1.3, 2)}
 
 
+def test_overview_groups_paid_days_by_month(spark):
+    spans = bal.balance_spans(spark.createDataFrame([("a", dt.date(2025, 1, 1), 1000, True)], "user_id string, date date, net int, moved boolean")
+                              .withColumn("net", F.col("net").cast("decimal(38,4)")))
+    # the 31st had a rate before and gets two more, the 30th had one that paid nothing, and February gets its first
+    feed = [("2025-01-31", 1, False), ("2025-01-31", 2, True), ("2025-01-31", 3, True), ("2025-01-30", 0, False),
+            ("2025-01-30", 1, True), ("2025-02-01", 1, True), ("2025-01-20", 1, False), ("2025-02-02", None, True)]
+    rates = spark.createDataFrame(feed, "date string, rate int, is_new boolean").select(
+        F.col("date").cast("date"), (F.col("rate") / 1000).cast("decimal(10,8)").alias("rate"), "is_new")
+    got = jobs._interest_gained(spans, rates, DEFAULT_POLICY)
+    assert [(r.user_id, float(r.gained), r.days_gained, r.last_gained) for r in got.collect()] == [("a", 7.0, 2, dt.date(2025, 2, 1))]
+    assert not re.search(r"Aggregate \[user_id#\d+, interest_date#", got._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_changed_rows_are_written_once(spark, table):
     table.replace(spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], SCHEMA), 0)
     table.replace(spark.createDataFrame([("a", 2)], SCHEMA), 1)
